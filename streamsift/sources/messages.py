@@ -48,13 +48,17 @@ def read_stream(
     path: str,
     topics: str | Iterable[str] | None = None,
     max_files_per_trigger: int | None = None,
+    file_glob: str | None = None,
 ) -> DataFrame:
     """Read a landed message log folder as a stream with the declared schema.
 
     New files landed in the folder are picked up by later micro-batches;
-    the stream's checkpoint records which files were consumed.
+    the stream's checkpoint records which files were consumed.  ``file_glob``
+    narrows the folder to matching file names.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(path)
