@@ -51,13 +51,17 @@ def current_positions(commits: DataFrame) -> DataFrame:
     )
 
 
-def resume_positions(commits: DataFrame, partition_bounds: DataFrame) -> DataFrame:
+def resume_positions(
+    commits: DataFrame, partition_bounds: DataFrame, groups: DataFrame | None = None
+) -> DataFrame:
     """Resume offset per group and partition of each topic the group committed on.
 
-    Columns: group_id, topic, partition, earliest, end_offset, saved_offset,
-    resume_offset, reason.
+    ``groups`` (group_id, topic) overrides which groups get rows, for a
+    group that has never committed.  Columns: group_id, topic, partition,
+    earliest, end_offset, saved_offset, resume_offset, reason.
     """
-    groups = commits.select("group_id", "topic").distinct()
+    if groups is None:
+        groups = commits.select("group_id", "topic").distinct()
     grid = groups.join(F.broadcast(partition_bounds.select("topic", "partition", "earliest", "end_offset")), "topic")
     saved = current_positions(commits)
     rows = grid.join(saved, ["group_id", "topic", "partition"], "left")
