@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from streamsift.functions.text import utf16_units
-from streamsift.functions.times import format_epoch_millis
+from streamsift.functions.times import epoch_millis, epoch_seconds, format_epoch_millis, parse_datetime
 from streamsift.operators import articles as art
 from streamsift.operators import language as lang_ops
 from streamsift.operators import offsets as off
@@ -57,6 +57,15 @@ def format_epoch_millis_job(spark: SparkSession, base: str, tz: str = "Asia/Shan
     )
 
 
+def parse_datetime_epoch(spark: SparkSession, base: str, tz: str = "UTC") -> DataFrame:
+    """Stored publication times read in zone ``tz`` as epoch seconds and milliseconds."""
+    store = read_table(spark, base, "article_index")
+    instant = parse_datetime("timestamp", tz)
+    return store.select(
+        "doc_id", "timestamp", epoch_seconds(instant).alias("epoch_seconds"), epoch_millis(instant).alias("epoch_millis")
+    )
+
+
 def filter_content_length(spark: SparkSession, base: str, min_len: int = MIN_CONTENT_UNITS) -> DataFrame:
     measured = accepted_articles(spark, base).select(
         "partition", "offset", "id", utf16_units("content").alias("content_units")
@@ -111,7 +120,7 @@ def articles_by_source_day(spark: SparkSession, base: str, min_len: int = MIN_CO
     )
 
 
-def _docs_with_order(articles: DataFrame, tz: str = "UTC") -> DataFrame:
+def docs_with_order(articles: DataFrame, tz: str = "UTC") -> DataFrame:
     return articles.select(
         F.col("id").alias("doc_id"),
         "url",
@@ -129,7 +138,7 @@ def documents_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Every accepted revision upserted by id into the article store."""
     out = run_dir(spark, "documents_upsert")
     stored = read_table(spark, base, "article_index").select(*stores.DOC_COLUMNS)
-    updates = _docs_with_order(accepted_articles(spark, base))
+    updates = docs_with_order(accepted_articles(spark, base))
     result = stores.upsert(stored, updates, "doc_id", ["offset", "partition"], stores.DOC_COLUMNS)
     result.write.parquet(f"{out}/store")
     return spark.read.parquet(f"{out}/store")
@@ -192,7 +201,7 @@ def ingest_articles(
     detected = lang_ops.detect(long_enough, ["partition", "offset"], "content", prof).where(F.col("lang") == target)
     kept = long_enough.join(detected, ["partition", "offset"], "left_semi")
     updated = stores.upsert(
-        store.select(*stores.DOC_COLUMNS), _docs_with_order(kept, tz), "doc_id", ["offset", "partition"], stores.DOC_COLUMNS
+        store.select(*stores.DOC_COLUMNS), docs_with_order(kept, tz), "doc_id", ["offset", "partition"], stores.DOC_COLUMNS
     )
     updated.write.parquet(f"{out}/store")
 

@@ -1 +1,384 @@
-"""Streaming jobs (placeholder during build)."""
+"""Structured Streaming jobs over the landed message log and the flow log.
+
+Each job has two layers.  The ``run_*`` functions take an input folder (plus
+an optional file-name glob), any static tables they join with, and an output
+folder that holds the stream checkpoint and every table the job writes; a
+second call with the same output folder resumes from the checkpoint.  The
+short functions named after the jobs take a session and a folder of landed
+tables, stream the table found there, and return the job's final table.
+
+Message jobs land each batch's distinct messages first (``Landing``), so
+copies of a message count once whether they arrive together or apart, and
+every sink is written per batch id, so a replayed batch changes nothing.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from streamsift.operators import articles as art
+from streamsift.operators import cells as cellops
+from streamsift.operators import counters as ctr
+from streamsift.operators import language as lang_ops
+from streamsift.operators import lookup
+from streamsift.operators import offsets as off
+from streamsift.operators import traffic as tr
+from streamsift.operators import words
+from streamsift.plans.articles import INDEXER_GROUP, MIN_CONTENT_UNITS, TARGET_LANGUAGE, docs_with_order
+from streamsift.plans.cells import ARTICLE_FAMILY, ARTICLE_TABLE
+from streamsift.session import run_dir
+from streamsift.sources import messages as msg
+from streamsift.sources import stores
+from streamsift.sources.tables import FLOW_SCHEMA, OFFSET_SCHEMA, read_table
+from streamsift.streaming.intake import BatchCounts, BatchTable, Landing, RunningTotals, run_to_end
+
+MESSAGE_FILES = "topic_messages.parquet"
+FLOW_FILES = "traffic_flows.parquet"
+TAIL_GROUP, TAIL_TOPIC = "article-audit", art.ARTICLE_TOPIC
+SUBSCRIBED_TOPICS = (art.ARTICLE_TOPIC, ctr.ORDER_TOPIC)
+RESUME_TRIGGER_SECONDS = 1
+
+# Stream jobs ---------------------------------------------------------------
+
+
+def run_message_read(
+    spark: SparkSession, source: str, out: str, topics: Iterable[str], file_glob: str | None = None
+) -> DataFrame:
+    """Subscribe to ``topics`` from the earliest input; every message once, as read."""
+    landing = Landing(f"{out}/landed")
+    landing.prepare(spark)
+    stream = msg.read_stream(spark, source, list(topics), file_glob=file_glob)
+    writer = stream.writeStream.foreachBatch(lambda batch, bid: landing.land(batch, bid))
+    run_to_end(writer, f"{out}/checkpoint")
+    return landing.read(spark)
+
+
+def run_batch_counts(spark: SparkSession, source: str, out: str, file_glob: str | None = None) -> DataFrame:
+    """Copy the log per batch, recording each batch's input rows as it goes."""
+    counts, copy = BatchCounts(f"{out}/counts"), BatchTable(f"{out}/copy")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        counts.counting(batch, batch_id, lambda observed: copy.write(observed, batch_id))
+
+    run_to_end(msg.read_stream(spark, source, file_glob=file_glob).writeStream.foreachBatch(each), f"{out}/checkpoint")
+    return counts.read(spark)
+
+
+def run_resume_copy(
+    spark: SparkSession, source: str, out: str, file_glob: str | None = None, trigger_seconds: int = RESUME_TRIGGER_SECONDS
+) -> DataFrame:
+    """Copy every row of the log, repeats kept, decoded to text, on a fixed trigger.
+
+    Each batch overwrites its own folder of the target, so a batch replayed
+    after a failure leaves no extra rows, and a restart reads only files the
+    checkpoint has not recorded.
+    """
+    target = BatchTable(f"{out}/target")
+    target.prepare(spark, "topic string, partition int, offset bigint, msg_key string, value string, msg_ts timestamp")
+    stream = msg.read_stream(spark, source, file_glob=file_glob)
+    writer = stream.writeStream.foreachBatch(lambda batch, bid: target.write(msg.decode(batch), bid))
+    run_to_end(writer, f"{out}/checkpoint", trigger_seconds)
+    return target.read(spark)
+
+
+def run_topic_tail(
+    spark: SparkSession,
+    source: str,
+    out: str,
+    starts: DataFrame,
+    group_id: str,
+    topic: str,
+    file_glob: str | None = None,
+) -> DataFrame:
+    """Tail ``topic`` from per-partition start offsets, committing after each batch.
+
+    ``starts`` (partition, start) is the group's resume position, fixed when
+    the stream is first started; a partition without a start is read from
+    its earliest message.  After landing a batch, the group's next offset
+    per partition read (largest offset + 1) is written to ``commits``.
+    """
+    starts_path = f"{out}/starts"
+    starts.select("partition", "start").write.mode("ignore").parquet(starts_path)
+    fixed = spark.read.parquet(starts_path)
+    landing = Landing(f"{out}/landed")
+    landing.prepare(spark)
+    counts, commits = BatchCounts(f"{out}/counts"), BatchTable(f"{out}/commits")
+    commits.prepare(spark, OFFSET_SCHEMA)
+
+    # The start table has one row per partition of the topic.
+    stream = (
+        msg.read_stream(spark, source, topic, file_glob=file_glob)
+        .join(F.broadcast(fixed), "partition", "left")
+        .where(F.col("start").isNull() | (F.col("offset") >= F.col("start")))
+        .drop("start")
+    )
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        landed: list[DataFrame] = []
+        counts.counting(batch, batch_id, lambda observed: landed.append(landing.land(observed, batch_id)))
+        commits.write(off.next_offsets(landed[0], group_id), batch_id)
+
+    run_to_end(stream.writeStream.foreachBatch(each), f"{out}/checkpoint")
+    return msg.decode(landing.read(spark)).select("partition", "offset", "msg_key", "value")
+
+
+def run_word_count(spark: SparkSession, source: str, out: str, file_glob: str | None = None) -> DataFrame:
+    """Running token counts of the chat lines; every batch writes the complete table."""
+    landing = Landing(f"{out}/landed")
+    landing.prepare(spark)
+    totals = RunningTotals(f"{out}/totals", ["word"], ["count"], "word string, count bigint")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        new = landing.land(batch, batch_id)
+        totals.update(words.count_words(words.tokens(new)), batch_id)
+
+    stream = msg.read_stream(spark, source, words.CHAT_TOPIC, file_glob=file_glob)
+    run_to_end(stream.writeStream.foreachBatch(each), f"{out}/checkpoint")
+    return totals.current(spark)
+
+
+def run_traffic_totals(spark: SparkSession, source: str, out: str, file_glob: str | None = None) -> DataFrame:
+    """Per-source flow totals as a stateful streaming aggregation.
+
+    The aggregation state (one entry per source address) lives in the
+    checkpoint; complete output mode hands every trigger the whole table,
+    which is kept as that batch's snapshot.
+    """
+    snapshots = BatchTable(f"{out}/snapshots")
+    reader = spark.readStream.schema(FLOW_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    totals = tr.per_source_totals(reader.parquet(source))
+    writer = totals.writeStream.outputMode("complete").foreachBatch(lambda batch, bid: snapshots.write(batch, bid))
+    run_to_end(writer, f"{out}/checkpoint")
+    every = snapshots.read(spark, keep_batch_id=True)
+    newest = every.agg(F.max("batch_id").alias("batch_id"))
+    return every.join(F.broadcast(newest), "batch_id", "left_semi").select("srcip", "flows", "downflow", "upflow")
+
+
+def _profiles_table(samples: DataFrame, path: str) -> DataFrame:
+    """Train the language profiles once, before the stream starts."""
+    lang_ops.profiles_from_samples(samples).write.mode("ignore").parquet(path)
+    return samples.sparkSession.read.parquet(path)
+
+
+def run_language_counts(
+    spark: SparkSession, source: str, out: str, samples: DataFrame, file_glob: str | None = None
+) -> DataFrame:
+    """Running count of detected languages over accepted articles."""
+    profiles = _profiles_table(samples, f"{out}/profiles")
+    landing = Landing(f"{out}/landed")
+    landing.prepare(spark)
+    totals = RunningTotals(f"{out}/totals", ["lang"], ["articles"], "lang string, articles bigint")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        accepted = art.accepted(art.classify(landing.land(batch, batch_id)))
+        detected = lang_ops.detect(accepted, ["partition", "offset"], "content", profiles)
+        totals.update(detected.groupBy("lang").agg(F.count("*").alias("articles")), batch_id)
+
+    stream = msg.read_stream(spark, source, art.ARTICLE_TOPIC, file_glob=file_glob)
+    run_to_end(stream.writeStream.foreachBatch(each), f"{out}/checkpoint")
+    return totals.current(spark)
+
+
+def run_counters(
+    spark: SparkSession, source: str, out: str, cells: DataFrame, file_glob: str | None = None
+) -> DataFrame:
+    """Add order deltas to existing products' counters, 64-bit, once per message.
+
+    State is a keyed table of totals: the opening counters as batch -1 and,
+    per batch, the new totals of the products it touched.  A batch reads
+    the newest totals of earlier batches for its own products only, writes
+    its totals and the same values as new 8-byte counter cells.
+    """
+    state = BatchTable(f"{out}/totals")
+    opening = ctr.opening(cells).select(
+        "product_id", F.col("o_account").alias("account_num"), F.col("o_amount").alias("amount_num")
+    )
+    opening.write.mode("ignore").parquet(f"{state.path}/batch_id=-1")
+    cell_out = f"{out}/counter_cells"
+    landing = Landing(f"{out}/landed")
+    landing.prepare(spark)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        sums = ctr.delta_sums(ctr.deltas(landing.land(batch, batch_id)))
+        earlier = state.read(spark, keep_batch_id=True).where(F.col("batch_id") < batch_id)
+        touched = earlier.join(sums.select("product_id"), "product_id", "left_semi")
+        current = touched.groupBy("product_id").agg(
+            F.max_by(F.struct("account_num", "amount_num"), F.col("batch_id")).alias("c")
+        ).select(
+            "product_id", F.col("c.account_num").alias("o_account"), F.col("c.amount_num").alias("o_amount")
+        )
+        updated = ctr.apply(current, sums).drop("is_new")
+        state.write(updated, batch_id)
+        written = spark.read.parquet(f"{state.path}/batch_id={batch_id}")
+        cellops.write(ctr.as_cells(written, F.unix_millis(F.current_timestamp())), cell_out, batch_id)
+
+    stream = msg.read_stream(spark, source, ctr.ORDER_TOPIC, file_glob=file_glob)
+    run_to_end(stream.writeStream.foreachBatch(each), f"{out}/checkpoint")
+    every = state.read(spark, keep_batch_id=True)
+    return every.groupBy("product_id").agg(
+        F.max_by(F.struct("account_num", "amount_num"), F.col("batch_id")).alias("c")
+    ).select("product_id", F.col("c.account_num").alias("account_num"), F.col("c.amount_num").alias("amount_num"))
+
+
+def run_lookup(spark: SparkSession, source: str, out: str, cells: DataFrame, file_glob: str | None = None) -> DataFrame:
+    """Join each order delta with its product's counter row, hit or miss."""
+    rows_path = f"{out}/counter_rows"
+    cellops.current(cells.where(F.col("table_name") == ctr.COUNTER_TABLE)).write.mode("ignore").parquet(rows_path)
+    table_cells = spark.read.parquet(rows_path)
+    landing = Landing(f"{out}/landed")
+    landing.prepare(spark)
+    found = BatchTable(f"{out}/lookups")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        new = landing.land(batch, batch_id)
+        found.write(lookup.joined_counters(new, table_cells, ctr.COUNTER_TABLE, ctr.COUNTER_QUALIFIERS), batch_id)
+
+    stream = msg.read_stream(spark, source, ctr.ORDER_TOPIC, file_glob=file_glob)
+    run_to_end(stream.writeStream.foreachBatch(each), f"{out}/checkpoint")
+    return found.read(spark)
+
+
+def run_to_cells(spark: SparkSession, source: str, out: str, file_glob: str | None = None, tz: str = "UTC") -> DataFrame:
+    """Put accepted articles into the wide-column 'articles' table as they stream in.
+
+    Each cell's version is its message offset and carries its partition;
+    the current value of a cell is the one with the highest (offset,
+    partition), so later revisions overwrite only the fields they carry.
+    """
+    table = f"{out}/{ARTICLE_TABLE}"
+    landing = Landing(f"{out}/landed")
+    landing.prepare(spark)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        accepted = art.accepted(art.classify(landing.land(batch, batch_id)))
+        rows = art.with_formatted_time(accepted, tz).select("id", *art.STORE_FIELDS, "offset", "partition")
+        puts = cellops.from_rows(
+            rows.withColumn("_version", F.col("offset")), "id", art.STORE_FIELDS, ARTICLE_TABLE, ARTICLE_FAMILY,
+            "_version", extra=["partition"],
+        )
+        puts.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+
+    stream = msg.read_stream(spark, source, art.ARTICLE_TOPIC, file_glob=file_glob)
+    run_to_end(stream.writeStream.foreachBatch(each), f"{out}/checkpoint")
+    try:
+        cells = spark.read.parquet(table)
+    except Exception:
+        return spark.createDataFrame([], "row_key string, qualifier string, value string")
+    newest = cells.groupBy("row_key", "qualifier").agg(
+        F.max_by(F.col("value"), F.struct("version", "partition")).alias("value")
+    )
+    return newest.select("row_key", "qualifier", F.col("value").cast("string").alias("value"))
+
+
+def run_article_ingest(
+    spark: SparkSession,
+    source: str,
+    out: str,
+    store: DataFrame,
+    samples: DataFrame,
+    file_glob: str | None = None,
+    target: str = TARGET_LANGUAGE,
+    min_len: int = MIN_CONTENT_UNITS,
+    group_id: str = INDEXER_GROUP,
+    tz: str = "UTC",
+) -> DataFrame:
+    """The article ingest rules applied micro-batch by micro-batch.
+
+    Per batch: count the input while landing its distinct messages; write
+    the rejects; keep accepted articles longer than ``min_len`` UTF-16 units
+    in language ``target``; write their newest revision per id as the
+    batch's delta of the keyed store; then write the group's next offset per
+    partition.  A later batch's revision wins; within a batch the highest
+    (offset, partition) wins.  Returns the store after the last batch.
+    """
+    profiles = _profiles_table(samples, f"{out}/profiles")
+    lang_ops.require_language(profiles, target)
+    keyed = stores.KeyedStore(f"{out}/store")
+    try:
+        spark.read.parquet(keyed.base_path)
+    except Exception:
+        keyed.create(store.select(*stores.DOC_COLUMNS), "offset bigint, partition int")
+    landing = Landing(f"{out}/landed")
+    landing.prepare(spark)
+    counts, rejects, commits = BatchCounts(f"{out}/counts"), BatchTable(f"{out}/rejects"), BatchTable(f"{out}/commits")
+    commits.prepare(spark, OFFSET_SCHEMA)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        landed: list[DataFrame] = []
+        counts.counting(batch, batch_id, lambda observed: landed.append(landing.land(observed, batch_id)))
+        new = landed[0]
+        classified = art.classify(new)
+        rejects.write(art.rejected(classified).select("partition", "offset", "reason"), batch_id)
+        long_enough = art.accepted(classified).where(art.content_longer_than(min_len))
+        detected = lang_ops.detect(long_enough, ["partition", "offset"], "content", profiles).where(
+            F.col("lang") == target
+        )
+        kept = long_enough.join(detected, ["partition", "offset"], "left_semi")
+        keyed.write_batch(docs_with_order(kept, tz), batch_id, ["offset", "partition"])
+        # Commit only after the store holds the batch: a crash in between
+        # replays the batch, which rewrites the same delta folder.
+        commits.write(off.next_offsets(new, group_id), batch_id)
+
+    stream = msg.read_stream(spark, source, art.ARTICLE_TOPIC, file_glob=file_glob)
+    run_to_end(stream.writeStream.foreachBatch(each), f"{out}/checkpoint")
+    return keyed.read(spark, ["offset", "partition"])
+
+
+# Jobs over a folder of landed tables ----------------------------------------
+
+
+def message_stream_read(spark: SparkSession, base: str) -> DataFrame:
+    return run_message_read(spark, base, run_dir(spark, "message_stream_read"), SUBSCRIBED_TOPICS, MESSAGE_FILES)
+
+
+def stream_batch_counts(spark: SparkSession, base: str) -> DataFrame:
+    return run_batch_counts(spark, base, run_dir(spark, "stream_batch_counts"), MESSAGE_FILES)
+
+
+def stream_resume(spark: SparkSession, base: str) -> DataFrame:
+    return run_resume_copy(spark, base, run_dir(spark, "stream_resume"), MESSAGE_FILES)
+
+
+def stream_topic_tail(spark: SparkSession, base: str, group_id: str = TAIL_GROUP, topic: str = TAIL_TOPIC) -> DataFrame:
+    log = read_table(spark, base, "topic_messages")
+    resume = off.resume_positions(read_table(spark, base, "consumer_offsets"), off.bounds(msg.for_topics(log, topic)))
+    starts = off.group_starts(resume, group_id, topic)
+    return run_topic_tail(spark, base, run_dir(spark, "stream_topic_tail"), starts, group_id, topic, MESSAGE_FILES)
+
+
+def stream_word_count(spark: SparkSession, base: str) -> DataFrame:
+    return run_word_count(spark, base, run_dir(spark, "stream_word_count"), MESSAGE_FILES)
+
+
+def stream_traffic_totals(spark: SparkSession, base: str) -> DataFrame:
+    return run_traffic_totals(spark, base, run_dir(spark, "stream_traffic_totals"), FLOW_FILES)
+
+
+def stream_language_counts(spark: SparkSession, base: str) -> DataFrame:
+    samples = read_table(spark, base, "lang_samples")
+    return run_language_counts(spark, base, run_dir(spark, "stream_language_counts"), samples, MESSAGE_FILES)
+
+
+def stream_counters(spark: SparkSession, base: str) -> DataFrame:
+    cells = read_table(spark, base, "cell_store")
+    return run_counters(spark, base, run_dir(spark, "stream_counters"), cells, MESSAGE_FILES)
+
+
+def stream_lookup(spark: SparkSession, base: str) -> DataFrame:
+    cells = read_table(spark, base, "cell_store")
+    return run_lookup(spark, base, run_dir(spark, "stream_lookup"), cells, MESSAGE_FILES)
+
+
+def stream_to_cells(spark: SparkSession, base: str) -> DataFrame:
+    return run_to_cells(spark, base, run_dir(spark, "stream_to_cells"), MESSAGE_FILES)
+
+
+def stream_article_ingest(spark: SparkSession, base: str) -> DataFrame:
+    store = read_table(spark, base, "article_index")
+    samples = read_table(spark, base, "lang_samples")
+    return run_article_ingest(spark, base, run_dir(spark, "stream_article_ingest"), store, samples, MESSAGE_FILES)
