@@ -217,3 +217,17 @@ def article_ingest(spark: SparkSession, base: str) -> DataFrame:
     return ingest_articles(
         spark, messages, read_table(spark, base, "article_index"), read_table(spark, base, "lang_samples"), out
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their own names).
+
+STORED_TIMES_AS_EPOCH_SQL = """
+WITH parsed AS (
+    SELECT doc_id, "timestamp",
+           CASE WHEN regexp_full_match("timestamp", '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                THEN try_strptime("timestamp", '%Y-%m-%d %H:%M:%S') END AS ts
+    FROM article_index
+)
+SELECT doc_id, "timestamp", epoch_ms(ts) // 1000 AS epoch_seconds, epoch_ms(ts) AS epoch_millis
+FROM parsed
+"""

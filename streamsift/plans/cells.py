@@ -130,3 +130,50 @@ def lookup_hits(spark: SparkSession, base: str) -> DataFrame:
 
 def lookup_misses(spark: SparkSession, base: str) -> DataFrame:
     return lookup.misses(topic(spark, base, ctr.ORDER_TOPIC), cell_store(spark, base), ctr.COUNTER_TABLE)
+
+
+# Reference SQL (DuckDB, tables registered as views under their own names).
+
+NEWEST_CELL_VERSIONS_SQL = """
+SELECT table_name, row_key, family, qualifier,
+       max(version) AS version, arg_max(value, version) AS value, count(DISTINCT version) AS versions
+FROM cell_store
+GROUP BY table_name, row_key, family, qualifier
+"""
+
+COUNTER_CELLS_AS_INT32_SQL = """
+WITH current AS (
+    SELECT row_key, qualifier, arg_max(value, version) AS value
+    FROM cell_store WHERE table_name = 'product_counters'
+    GROUP BY row_key, qualifier
+),
+decoded AS (
+    SELECT row_key, qualifier,
+           CASE WHEN octet_length(value) >= 4 THEN substr(hex(value), 1, 8) END AS hex8
+    FROM current
+),
+numbers AS (
+    SELECT row_key, qualifier, hex8,
+           CAST(CASE WHEN hex8 IS NULL THEN NULL
+                     WHEN CAST('0x' || hex8 AS BIGINT) >= 2147483648 THEN CAST('0x' || hex8 AS BIGINT) - 4294967296
+                     ELSE CAST('0x' || hex8 AS BIGINT) END AS INTEGER) AS number
+    FROM decoded
+)
+SELECT k.row_key AS product_id,
+       max(number) FILTER (WHERE qualifier = 'accountNum') AS account_num,
+       max(number) FILTER (WHERE qualifier = 'amountNum') AS amount_num,
+       max(hex8) FILTER (WHERE qualifier = 'accountNum') AS account_hex,
+       max(hex8) FILTER (WHERE qualifier = 'amountNum') AS amount_hex
+FROM (SELECT DISTINCT row_key FROM cell_store WHERE table_name = 'product_counters') k
+LEFT JOIN numbers n ON n.row_key = k.row_key
+GROUP BY k.row_key
+"""
+
+STORE_ROWS_AS_CELLS_SQL = """
+SELECT doc_id AS row_key, 'd' AS family, qualifier, epoch_ms(indexed_at) AS version, encode(text) AS value
+FROM (
+    UNPIVOT (SELECT doc_id, indexed_at, url, title, content, "timestamp", source_name, types FROM article_index)
+    ON url, title, content, "timestamp", source_name, types
+    INTO NAME qualifier VALUE text
+)
+"""

@@ -147,3 +147,78 @@ def backfill(
 def offset_backfill(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "offset_backfill")
     return backfill(spark, log(spark, base), commits(spark, base), BACKFILL_GROUP, BACKFILL_TOPIC, BACKFILL_SLICE, out)
+
+
+# Reference SQL (DuckDB, tables registered as views under their own names).
+
+PARTITION_BOUNDS_SQL = """
+SELECT topic, partition, min("offset") AS earliest, max("offset") + 1 AS end_offset,
+       count(DISTINCT "offset") AS messages, count(*) AS rows
+FROM topic_messages
+GROUP BY topic, partition
+"""
+
+RESUME_POSITIONS_SQL = """
+WITH bounds AS (
+    SELECT topic, partition, min("offset") AS earliest, max("offset") + 1 AS end_offset
+    FROM topic_messages GROUP BY topic, partition
+),
+newest AS (
+    SELECT group_id, topic, partition, saved_offset
+    FROM consumer_offsets
+    QUALIFY row_number() OVER (
+        PARTITION BY group_id, topic, partition
+        ORDER BY committed_at DESC, TRY_CAST(saved_offset AS BIGINT) DESC NULLS LAST) = 1
+),
+grid AS (
+    SELECT g.group_id, g.topic, b.partition, b.earliest, b.end_offset, n.saved_offset
+    FROM (SELECT DISTINCT group_id, topic FROM consumer_offsets) g
+    JOIN bounds b ON b.topic = g.topic
+    LEFT JOIN newest n ON n.group_id = g.group_id AND n.topic = g.topic AND n.partition = b.partition
+),
+reasoned AS (
+    SELECT *, CASE
+        WHEN saved_offset IS NULL OR regexp_full_match(saved_offset, '\\s*') THEN 'no_saved_offset'
+        WHEN NOT regexp_full_match(saved_offset, '[+-]?[0-9]+') THEN error('unreadable saved offset')
+        WHEN CAST(saved_offset AS BIGINT) < earliest THEN 'below_earliest'
+        WHEN CAST(saved_offset AS BIGINT) > end_offset THEN 'above_end'
+        ELSE 'saved' END AS reason
+    FROM grid
+)
+SELECT group_id, topic, partition, earliest, end_offset, saved_offset,
+       CASE WHEN reason = 'saved' THEN CAST(saved_offset AS BIGINT) ELSE earliest END AS resume_offset,
+       reason
+FROM reasoned
+"""
+
+CONSUMER_LAG_SQL = (
+    "WITH resume AS (" + RESUME_POSITIONS_SQL + """),
+offsets AS (SELECT DISTINCT topic, partition, "offset" FROM topic_messages)
+SELECT r.group_id, r.topic, r.partition, r.resume_offset, r.end_offset,
+       r.end_offset - r.resume_offset AS lag,
+       count(o."offset") AS pending
+FROM resume r
+LEFT JOIN offsets o ON o.topic = r.topic AND o.partition = r.partition AND o."offset" >= r.resume_offset
+GROUP BY ALL
+"""
+)
+
+OFFSET_GAP_RUNS_SQL = """
+WITH present AS (SELECT DISTINCT topic, partition, "offset" FROM topic_messages),
+following AS (
+    SELECT topic, partition, "offset",
+           lead("offset") OVER (PARTITION BY topic, partition ORDER BY "offset") AS next_offset
+    FROM present
+)
+SELECT topic, partition, "offset" + 1 AS gap_from, next_offset - 1 AS gap_to,
+       next_offset - "offset" - 1 AS missing
+FROM following
+WHERE next_offset > "offset" + 1
+"""
+
+REPEATED_POSITIONS_SQL = """
+SELECT topic, partition, "offset", count(*) AS copies
+FROM topic_messages
+GROUP BY topic, partition, "offset"
+HAVING count(*) > 1
+"""

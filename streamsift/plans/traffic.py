@@ -74,3 +74,105 @@ def traffic_distinct_sources_approx(spark: SparkSession, base: str) -> DataFrame
 
 def traffic_flow_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
     return tr.flow_quantiles_approx(flows(spark, base))
+
+
+# Reference SQL (DuckDB, tables registered as views under their own names).
+# Each states what the job of the same subject returns, for tests.
+
+PER_SOURCE_REPORT_SQL = """
+SELECT srcip,
+       count(srcip) AS flows,
+       CAST(sum(downflow) AS BIGINT) AS downflow,
+       CAST(sum(upflow) AS BIGINT) AS upflow,
+       strftime(epoch_ms(min(starttime) * 1000), '%Y-%m-%d %H:%M:%S') AS first_seen
+FROM traffic_flows
+WHERE starttime > 1773014400 AND starttime < 1773018000
+GROUP BY srcip
+"""
+
+PER_SOURCE_DAY_TOTALS_SQL = """
+SELECT srcip, count(srcip) AS flows,
+       CAST(sum(downflow) AS BIGINT) AS downflow, CAST(sum(upflow) AS BIGINT) AS upflow
+FROM traffic_flows
+WHERE starttime > 1773014400 AND starttime < 1773100800
+GROUP BY srcip
+"""
+
+PER_SOURCE_HOUR_TOTALS_SQL = """
+SELECT srcip, count(srcip) AS flows,
+       CAST(sum(downflow) AS BIGINT) AS downflow, CAST(sum(upflow) AS BIGINT) AS upflow
+FROM traffic_flows
+WHERE starttime > 1773014400 AND starttime < 1773018000
+GROUP BY srcip
+"""
+
+PER_SOURCE_ALL_TOTALS_SQL = """
+SELECT srcip, count(srcip) AS flows,
+       CAST(sum(downflow) AS BIGINT) AS downflow, CAST(sum(upflow) AS BIGINT) AS upflow
+FROM traffic_flows
+GROUP BY srcip
+"""
+
+FLOWS_IN_HOUR_SQL = """
+SELECT srcip, downflow, upflow
+FROM traffic_flows
+WHERE starttime > 1773014400 AND starttime < 1773018000
+"""
+
+START_TIMES_IN_HOUR_SQL = """
+SELECT srcip,
+       list(DISTINCT starttime ORDER BY starttime) AS start_times,
+       array_to_string(list(DISTINCT starttime ORDER BY starttime), ',') AS start_times_text
+FROM traffic_flows
+WHERE starttime > 1773014400 AND starttime < 1773018000
+GROUP BY srcip
+"""
+
+FORMATTED_STARTS_IN_HOUR_SQL = """
+SELECT doc_id, index_name, starttime,
+       strftime(epoch_ms(starttime * 1000), '%Y-%m-%d %H:%M:%S') AS start_text
+FROM traffic_flows
+WHERE starttime > 1773014400 AND starttime < 1773018000
+"""
+
+DAY_INDEX_PORT_SCAN_SQL = """
+SELECT * FROM traffic_flows
+WHERE index_name = 'flowlog-2026.03.09' AND dstport = 443
+"""
+
+INDEX_SOURCE_TOTALS_SQL = """
+SELECT index_name, srcip, count(*) AS flows,
+       CAST(sum(downflow) AS BIGINT) AS downflow, CAST(sum(upflow) AS BIGINT) AS upflow
+FROM traffic_flows
+GROUP BY index_name, srcip
+"""
+
+TOP_TEN_SOURCES_BY_BYTES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY bytes DESC, srcip) AS INTEGER) AS rank, srcip, bytes, flows
+FROM (
+    SELECT srcip, CAST(sum(coalesce(downflow, 0) + coalesce(upflow, 0)) AS BIGINT) AS bytes, count(*) AS flows
+    FROM traffic_flows
+    WHERE srcip IS NOT NULL
+    GROUP BY srcip
+)
+QUALIFY rank <= 10
+"""
+
+HOUR_OF_DAY_PROFILE_SQL = """
+SELECT CAST(hour(epoch_ms(starttime * 1000)) AS INTEGER) AS hour,
+       count(*) AS flows,
+       CAST(sum(downflow) AS BIGINT) AS downflow, CAST(sum(upflow) AS BIGINT) AS upflow,
+       count(DISTINCT srcip) AS sources
+FROM traffic_flows
+WHERE starttime IS NOT NULL
+GROUP BY 1
+"""
+
+LATE_FILED_FLOWS_SQL = """
+SELECT doc_id, index_name, starttime,
+       CAST(strptime(right(index_name, 10), '%Y.%m.%d')::DATE - CAST(epoch_ms(starttime * 1000) AS DATE) AS INTEGER)
+           AS days_late
+FROM traffic_flows
+WHERE starttime IS NOT NULL
+  AND strptime(right(index_name, 10), '%Y.%m.%d')::DATE <> CAST(epoch_ms(starttime * 1000) AS DATE)
+"""
