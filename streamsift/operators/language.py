@@ -40,33 +40,45 @@ def normalise_label(col: Column | str) -> Column:
     return F.substring_index(F.lower(c), "-", 1)
 
 
-def gram_array(text: Column | str) -> Column:
-    """Array of struct(n, gram) for every gram of the text, repeats kept."""
-    t = F.col(text) if isinstance(text, str) else text
-    words = F.regexp_extract_all(F.lower(F.substring(t, 1, MAX_CHARS)), F.lit(r"\p{L}+"), 0)
-    lengths = F.array(*[F.lit(n) for n in GRAM_LENGTHS])
-
-    def grams_of(word: Column) -> Column:
-        padded = F.concat(F.lit(" "), word, F.lit(" "))
-        return F.flatten(
-            F.transform(
-                lengths,
-                lambda n: F.transform(
-                    F.sequence(F.lit(1), F.length(padded) - n + 1),
-                    lambda i: F.struct(n.alias("n"), F.substring(padded, i, n).alias("gram")),
-                ),
-            )
-        )
+def padded_letters(text: Column | str) -> Column:
+    """The first ``MAX_CHARS`` code points, lower-cased, as ' word word ... '.
 
-    every = F.flatten(F.transform(words, grams_of))
-    return F.filter(every, lambda g: g["gram"] != F.lit(" "))
+    Every maximal run of letters becomes a word and words are joined by one
+    space, with one more at each end; text without letters gives ''.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    letters = F.trim(F.regexp_replace(F.lower(F.substring(t, 1, MAX_CHARS)), r"\P{L}+", " "))
+    return F.when(letters != "", F.concat(F.lit(" "), letters, F.lit(" "))).otherwise(F.lit(""))
 
 
 def gram_rows(df: DataFrame, keys: list[str], text: str) -> DataFrame:
-    """One row per gram occurrence: ``keys``, n, gram."""
-    return df.select(*keys, F.explode(gram_array(text)).alias("g")).select(
-        *keys, F.col("g.n").alias("n"), F.col("g.gram").alias("gram")
+    """One row per gram occurrence: ``keys``, n, gram.
+
+    The grams of the padded words are the substrings of the joined, padded
+    string (see ``padded_letters``) except the lone space and those with a
+    space inside, which span two words.  Built from ``explode`` and
+    ``substr`` so the whole step stays in generated code.
+    """
+    padded = df.select(*keys, padded_letters(text).alias("_p")).where(F.length("_p") > 0)
+    starts = padded.select(*keys, "_p", F.explode(F.sequence(F.lit(1), F.length("_p"))).alias("_i"))
+    candidates = starts.select(
+        *keys,
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(n).alias("n"), F.substr(F.col("_p"), F.col("_i"), F.lit(n)).alias("gram"))
+                    for n in GRAM_LENGTHS
+                ]
+            )
+        ),
+    )
+    inside = F.substr(F.col("gram"), F.lit(2), F.col("n") - F.lit(2))
+    keep = (
+        (F.length("gram") == F.col("n"))
+        & (F.col("gram") != F.lit(" "))
+        & ~((F.col("n") > 2) & F.contains(inside, F.lit(" ")))
     )
+    return candidates.where(keep)
 
 
 def ngrams(samples: DataFrame, key: str = "sample_id", text: str = "text") -> DataFrame:
@@ -99,6 +111,15 @@ def profiles_from_samples(samples: DataFrame, folds: int = 5) -> DataFrame:
     return train_profiles(training)
 
 
+def trained_profiles(samples: DataFrame, folds: int = 5) -> DataFrame:
+    """Profiles trained once and checkpointed to the session's checkpoint folder.
+
+    The language check, the size check and the scoring join then read one
+    stored copy instead of re-training from the samples each time.
+    """
+    return profiles_from_samples(samples, folds).checkpoint()
+
+
 def require_language(profiles: DataFrame, lang: str) -> None:
     """Fail when the target language has no training rows."""
     if profiles.where(F.col("lang") == lang).limit(1).count() == 0:
@@ -111,6 +132,13 @@ def _profile_side(profiles: DataFrame) -> DataFrame:
     return F.broadcast(side) if rows <= BROADCAST_PROFILE_ROWS else side
 
 
+def _partitions(spark) -> int:
+    setting = spark.conf.get("spark.sql.shuffle.partitions", None)
+    if setting and setting.isdigit():
+        return int(setting)
+    return spark.sparkContext.defaultParallelism
+
+
 def detect(
     docs: DataFrame,
     keys: list[str],
@@ -122,10 +150,18 @@ def detect(
 
     ``keys`` must identify a row.  Texts without letters, or whose best
     language does not lead by ``margin``, get null.
+
+    The scored prefix of each text is spread over a fixed number of tasks by
+    key first: gram extraction is the costly step, and input files may be
+    few and large.  Scores per (keys, lang) and the pick per key then reuse
+    that partitioning, so only the short prefixes are shuffled, never grams.
     """
     profile_side = _profile_side(profiles)
+    spread = docs.select(*keys, F.substring(F.col(text), 1, MAX_CHARS).alias("_t")).repartition(
+        _partitions(docs.sparkSession), *keys
+    )
     scores = (
-        gram_rows(docs, keys, text)
+        gram_rows(spread, keys, "_t")
         .join(profile_side, ["n", "gram"])
         .groupBy(*keys, "lang")
         .agg(F.sum("weight").alias("score"))
@@ -143,7 +179,7 @@ def detect(
 def evaluate(samples: DataFrame, folds: int = 5, margin: int = DEFAULT_MARGIN) -> DataFrame:
     """Held-out accuracy per true label: lang, samples, correct, accuracy."""
     training, held_out = training_split(samples, folds)
-    profiles = train_profiles(training)
+    profiles = train_profiles(training).checkpoint()
     predicted = detect(held_out, ["sample_id"], "text", profiles, margin).withColumnRenamed("lang", "predicted")
     scored = held_out.select("sample_id", "lang").join(predicted, "sample_id")
     return scored.groupBy("lang").agg(

@@ -30,7 +30,7 @@ def accepted_articles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def profiles(spark: SparkSession, base: str) -> DataFrame:
-    return lang_ops.profiles_from_samples(read_table(spark, base, "lang_samples"))
+    return lang_ops.trained_profiles(read_table(spark, base, "lang_samples"))
 
 
 def articles_parse(spark: SparkSession, base: str) -> DataFrame:
@@ -172,7 +172,7 @@ def ingest_articles(
     (offset, partition) per id replaces the document whole); and only then
     record the group's next offset per partition.  Returns the new store.
     """
-    prof = lang_ops.profiles_from_samples(samples)
+    prof = lang_ops.trained_profiles(samples)
     lang_ops.require_language(prof, target)
 
     seen = Observation("article_ingest_input")
