@@ -100,3 +100,20 @@ def kafka_stream(
         F.col("value").alias("payload"),
         F.col("timestamp").alias("msg_ts"),
     )
+
+
+def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """A text stream from a socket server, one row per line in column ``value``.
+
+    Socket sources keep no replayable position, so use them for trials only;
+    ``text_lines`` reads landed text files with the same schema.
+    """
+    return spark.readStream.format("socket").option("host", host).option("port", str(port)).load()
+
+
+def text_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed text files read as a stream, one row per line in column ``value``."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.text(path)

@@ -174,3 +174,20 @@ class RunningTotals:
             return spark.createDataFrame([], self.schema)
         newest = snapshots.agg(F.max("batch_id").alias("batch_id"))
         return snapshots.join(F.broadcast(newest), "batch_id", "left_semi").select(*self.keys, *self.sums)
+
+
+def to_console(
+    stream: DataFrame,
+    checkpoint: str,
+    output_mode: str = "append",
+    rows: int = 20,
+    trigger_seconds: int | None = None,
+) -> None:
+    """Print each micro-batch of ``stream`` to standard output, for trials and debugging."""
+    writer = (
+        stream.writeStream.format("console")
+        .outputMode(output_mode)
+        .option("numRows", str(rows))
+        .option("truncate", "false")
+    )
+    run_to_end(writer, checkpoint, trigger_seconds)
