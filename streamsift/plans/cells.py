@@ -177,3 +177,22 @@ FROM (
     INTO NAME qualifier VALUE text
 )
 """
+
+ORDER_KEYS_FOUND_SQL = """
+WITH orders AS (
+    SELECT DISTINCT partition, "offset", decode(msg_key) AS product_id
+    FROM topic_messages WHERE topic = 'order-deltas'
+)
+SELECT partition, "offset", product_id FROM orders
+WHERE product_id IN (SELECT row_key FROM cell_store WHERE table_name = 'product_counters')
+"""
+
+ORDER_KEYS_MISSING_SQL = """
+WITH orders AS (
+    SELECT DISTINCT partition, "offset", decode(msg_key) AS product_id
+    FROM topic_messages WHERE topic = 'order-deltas'
+)
+SELECT partition, "offset", product_id FROM orders
+WHERE product_id IS NULL
+   OR product_id NOT IN (SELECT row_key FROM cell_store WHERE table_name = 'product_counters')
+"""
