@@ -139,41 +139,64 @@ def _partitions(spark) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def detect(
+def _decided(prefixes: DataFrame, keys: list[str], profiles: DataFrame, margin: int, name: str) -> DataFrame:
+    """keys and the winning language of every row of ``prefixes`` (keys, _t) that has a gram."""
+    scores = (
+        gram_rows(prefixes, keys, "_t")
+        .join(_profile_side(profiles), ["n", "gram"])
+        .groupBy(*keys, "lang")
+        .agg(F.sum("weight").alias("score"))
+    )
+    # At most one entry per trained language per row, so the list is small.
+    ranked = scores.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("neg"), F.col("lang")))).alias("r")
+    )
+    best = -F.col("r")[0]["neg"]
+    second = F.when(F.size("r") > 1, -F.col("r")[1]["neg"]).otherwise(F.lit(0))
+    return ranked.select(*keys, F.when(best - second >= margin, F.col("r")[0]["lang"]).alias(name))
+
+
+def _spread_prefixes(docs: DataFrame, keys: list[str], text: str, partitions: int) -> DataFrame:
+    return docs.select(*keys, F.substring(F.col(text), 1, MAX_CHARS).alias("_t")).repartition(partitions, *keys)
+
+
+def with_language(
     docs: DataFrame,
     keys: list[str],
     text: str,
     profiles: DataFrame,
     margin: int = DEFAULT_MARGIN,
+    name: str = "lang",
 ) -> DataFrame:
-    """Language of every row of ``docs``: keys plus ``lang`` (null when undecided).
+    """``docs`` with a column ``name``: the detected language, null when undecided.
 
     ``keys`` must identify a row.  Texts without letters, or whose best
     language does not lead by ``margin``, get null.
 
-    The scored prefix of each text is spread over a fixed number of tasks by
-    key first: gram extraction is the costly step, and input files may be
-    few and large.  Scores per (keys, lang) and the pick per key then reuse
-    that partitioning, so only the short prefixes are shuffled, never grams.
+    Only the scored prefix of each text is spread over a fixed number of
+    tasks by key: gram extraction is the costly step, and input files may be
+    few and large.  The rows are spread by key the same way, so scoring, the
+    pick per key and the join back need no further shuffle, and grams are
+    never shuffled.
     """
-    profile_side = _profile_side(profiles)
-    spread = docs.select(*keys, F.substring(F.col(text), 1, MAX_CHARS).alias("_t")).repartition(
-        _partitions(docs.sparkSession), *keys
-    )
-    scores = (
-        gram_rows(spread, keys, "_t")
-        .join(profile_side, ["n", "gram"])
-        .groupBy(*keys, "lang")
-        .agg(F.sum("weight").alias("score"))
-    )
-    # At most one entry per trained language per row, so the list is small.
-    ranked = scores.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("neg"), F.col("lang")))).alias("r")
-    )
-    best = -F.col("r")[0]["neg"]
-    second = F.when(F.size("r") > 1, -F.col("r")[1]["neg"]).otherwise(F.lit(0))
-    decided = ranked.select(*keys, F.when(best - second >= margin, F.col("r")[0]["lang"]).alias("lang"))
-    return docs.select(*keys).join(decided, keys, "left")
+    partitions = _partitions(docs.sparkSession)
+    decided = _decided(_spread_prefixes(docs, keys, text, partitions), keys, profiles, margin, name)
+    return docs.repartition(partitions, *keys).join(decided, keys, "left")
+
+
+def detect(
+    docs: DataFrame,
+    keys: list[str],
+    text: str,
+    profiles: DataFrame,
+    margin: int = DEFAULT_MARGIN,
+) -> DataFrame:
+    """Language of every row of ``docs``: keys plus ``lang`` (null when undecided).
+
+    Only the keys and the scored prefix of the text are shuffled.
+    """
+    prefixes = _spread_prefixes(docs, keys, text, _partitions(docs.sparkSession))
+    return prefixes.select(*keys).join(_decided(prefixes, keys, profiles, margin, "lang"), keys, "left")
 
 
 def evaluate(samples: DataFrame, folds: int = 5, margin: int = DEFAULT_MARGIN) -> DataFrame:

@@ -81,20 +81,15 @@ def language_detect(spark: SparkSession, base: str) -> DataFrame:
 def filter_language(spark: SparkSession, base: str, target: str = TARGET_LANGUAGE) -> DataFrame:
     prof = profiles(spark, base)
     lang_ops.require_language(prof, target)
-    acc = accepted_articles(spark, base)
-    detected = lang_ops.detect(acc, ["partition", "offset"], "content", prof).where(F.col("lang") == target)
-    return acc.join(detected, ["partition", "offset"], "left_semi").select("partition", "offset", "id")
+    acc = accepted_articles(spark, base).select("partition", "offset", "id", "content")
+    detected = lang_ops.with_language(acc, ["partition", "offset"], "content", prof)
+    return detected.where(F.col("lang") == target).select("partition", "offset", "id")
 
 
 def language_mix_by_source(spark: SparkSession, base: str) -> DataFrame:
-    acc = accepted_articles(spark, base)
-    detected = lang_ops.detect(acc, ["partition", "offset"], "content", profiles(spark, base))
-    return (
-        acc.select("partition", "offset", "source_name")
-        .join(detected, ["partition", "offset"])
-        .groupBy("source_name", "lang")
-        .agg(F.count("*").alias("articles"))
-    )
+    acc = accepted_articles(spark, base).select("partition", "offset", "source_name", "content")
+    detected = lang_ops.with_language(acc, ["partition", "offset"], "content", profiles(spark, base))
+    return detected.groupBy("source_name", "lang").agg(F.count("*").alias("articles"))
 
 
 def article_revisions(spark: SparkSession, base: str) -> DataFrame:
@@ -198,8 +193,8 @@ def ingest_articles(
     rejects.write.parquet(f"{out}/rejects")
 
     long_enough = staged_all.where((F.col("status") == "accepted") & art.content_longer_than(min_len))
-    detected = lang_ops.detect(long_enough, ["partition", "offset"], "content", prof).where(F.col("lang") == target)
-    kept = long_enough.join(detected, ["partition", "offset"], "left_semi")
+    detected = lang_ops.with_language(long_enough, ["partition", "offset"], "content", prof)
+    kept = detected.where(F.col("lang") == target).drop("lang")
     updated = stores.upsert(
         store.select(*stores.DOC_COLUMNS), docs_with_order(kept, tz), "doc_id", ["offset", "partition"], stores.DOC_COLUMNS
     )

@@ -315,10 +315,8 @@ def run_article_ingest(
         classified = art.classify(new)
         rejects.write(art.rejected(classified).select("partition", "offset", "reason"), batch_id)
         long_enough = art.accepted(classified).where(art.content_longer_than(min_len))
-        detected = lang_ops.detect(long_enough, ["partition", "offset"], "content", profiles).where(
-            F.col("lang") == target
-        )
-        kept = long_enough.join(detected, ["partition", "offset"], "left_semi")
+        detected = lang_ops.with_language(long_enough, ["partition", "offset"], "content", profiles)
+        kept = detected.where(F.col("lang") == target).drop("lang")
         keyed.write_batch(docs_with_order(kept, tz), batch_id, ["offset", "partition"])
         # Commit only after the store holds the batch: a crash in between
         # replays the batch, which rewrites the same delta folder.
