@@ -151,6 +151,21 @@ def hourly_profile(flows: DataFrame) -> DataFrame:
     )
 
 
+def port_summary(flows: DataFrame) -> DataFrame:
+    """Flows, bytes and distinct sources per destination port and protocol label.
+
+    Every row counts (repeats included); the protocol label is kept as
+    written, case included, so label variants stay visible.  bytes adds
+    both directions, a null side counting 0.
+    """
+    both = F.coalesce(F.col("downflow"), F.lit(0)) + F.coalesce(F.col("upflow"), F.lit(0))
+    return flows.groupBy("dstport", "proto").agg(
+        F.count("*").alias("flows"),
+        F.sum(both).alias("bytes"),
+        F.count_distinct("srcip").alias("sources"),
+    )
+
+
 def distinct_sources_approx(flows: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct source addresses per index."""
     return flows.groupBy("index_name").agg(

@@ -60,6 +60,11 @@ def traffic_top_talkers(spark: SparkSession, base: str) -> DataFrame:
     return tr.top_talkers(flows(spark, base), 10)
 
 
+def traffic_port_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per destination port and protocol label: flows, bytes and distinct sources."""
+    return tr.port_summary(flows(spark, base))
+
+
 def traffic_hourly_profile(spark: SparkSession, base: str) -> DataFrame:
     return tr.hourly_profile(flows(spark, base))
 
@@ -158,6 +163,14 @@ FROM (
 QUALIFY rank <= 10
 """
 
+PORT_PROTOCOL_SUMMARY_SQL = """
+SELECT dstport, proto, count(*) AS flows,
+       CAST(sum(coalesce(downflow, 0) + coalesce(upflow, 0)) AS BIGINT) AS bytes,
+       count(DISTINCT srcip) AS sources
+FROM traffic_flows
+GROUP BY dstport, proto
+"""
+
 HOUR_OF_DAY_PROFILE_SQL = """
 SELECT CAST(hour(epoch_ms(starttime * 1000)) AS INTEGER) AS hour,
        count(*) AS flows,
