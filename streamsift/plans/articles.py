@@ -226,3 +226,55 @@ WITH parsed AS (
 SELECT doc_id, "timestamp", epoch_ms(ts) // 1000 AS epoch_seconds, epoch_ms(ts) AS epoch_millis
 FROM parsed
 """
+
+# Article validation rules in DuckDB SQL.  DuckDB cannot decode invalid UTF-8
+# with replacement characters, so payloads it cannot decode come out null
+# here (and so malformed) where the Spark job keeps them as U+FFFD text.
+
+_ARTICLE_FIELD_SQL = """
+CASE WHEN NOT is_object THEN NULL
+     WHEN json_type(t, '$."{f}"') IS NULL OR json_type(t, '$."{f}"') = 'NULL' THEN NULL
+     WHEN json_type(t, '$."{f}"') = 'VARCHAR' THEN json_extract_string(t, '$."{f}"')
+     ELSE json_extract(t, '$."{f}"')::VARCHAR END AS "{f}"
+"""
+
+_CLASSIFIED_ARTICLES_SQL = f"""
+WITH messages AS (
+    SELECT DISTINCT partition, "offset", try(decode(payload)) AS t
+    FROM topic_messages WHERE topic = 'article-records'
+),
+shaped AS (
+    SELECT partition, "offset", t,
+           CASE WHEN t IS NOT NULL AND json_valid(t) THEN json_type(t) = 'OBJECT' ELSE false END AS is_object
+    FROM messages
+),
+fields AS (
+    SELECT partition, "offset", t, is_object,
+           {", ".join(_ARTICLE_FIELD_SQL.format(f=f).strip() for f in art.ARTICLE_FIELDS)}
+    FROM shaped
+),
+classified AS (
+    SELECT *,
+           CASE WHEN NOT is_object THEN 'malformed_json'
+                WHEN NOT regexp_full_match(coalesce("timestamp", ''), '[+-]?[0-9]+') THEN 'bad_timestamp'
+                WHEN TRY_CAST("timestamp" AS HUGEINT) NOT BETWEEN -62135596800000 AND 253402300799999
+                    THEN 'bad_timestamp'
+                WHEN content IS NULL THEN 'missing_content'
+                WHEN id IS NULL THEN 'missing_id' END AS reason
+    FROM fields
+)
+"""
+
+ACCEPTED_ARTICLES_SQL = _CLASSIFIED_ARTICLES_SQL + """
+SELECT partition, "offset", id, url, title, content, CAST("timestamp" AS BIGINT) AS timestamp_ms, source_name, types
+FROM classified WHERE reason IS NULL
+"""
+
+REJECTED_ARTICLES_SQL = _CLASSIFIED_ARTICLES_SQL + """
+SELECT partition, "offset", reason, t AS payload FROM classified WHERE reason IS NOT NULL
+"""
+
+UNDECODABLE_ARTICLES_SQL = """
+SELECT DISTINCT partition, "offset" FROM topic_messages
+WHERE topic = 'article-records' AND payload IS NOT NULL AND try(decode(payload)) IS NULL
+"""
