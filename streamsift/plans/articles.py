@@ -278,3 +278,18 @@ UNDECODABLE_ARTICLES_SQL = """
 SELECT DISTINCT partition, "offset" FROM topic_messages
 WHERE topic = 'article-records' AND payload IS NOT NULL AND try(decode(payload)) IS NULL
 """
+
+UPSERTED_STORE_SQL = _CLASSIFIED_ARTICLES_SQL + """
+, newest AS (
+    SELECT id,
+           arg_max(struct_pack(url, title, content, ms := CAST("timestamp" AS BIGINT), source_name, types),
+                   ("offset", partition)) AS d
+    FROM classified WHERE reason IS NULL GROUP BY id
+)
+SELECT doc_id, url, title, content, "timestamp", source_name, types
+FROM article_index WHERE doc_id NOT IN (SELECT id FROM newest)
+UNION ALL
+SELECT id, d.url, d.title, d.content, strftime(make_timestamp(d.ms * 1000), '%Y-%m-%d %H:%M:%S'),
+       d.source_name, d.types
+FROM newest
+"""

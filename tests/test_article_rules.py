@@ -38,3 +38,19 @@ def test_undecodable_payloads_are_kept_with_replacement_characters(spark, odd):
         assert (position in accepted) != (position in rejected)
         if position in rejected:
             assert "\ufffd" in rejected[position]
+
+
+@pytest.mark.parametrize("tables", ["small", "odd"])
+def test_upserted_store_matches_sql(spark, request, tables):
+    base = request.getfixturevalue(tables)
+    undecodable = set(duckdb_rows(base, articles.UNDECODABLE_ARTICLES_SQL))
+    touched = {
+        r.id for r in articles.articles_parse(spark, base).collect() if (r.partition, r.offset) in undecodable
+    }
+    got = rows_of(articles.documents_upsert(spark, base))
+    want = duckdb_rows(base, articles.UPSERTED_STORE_SQL)
+
+    def keep(rows):
+        return type(rows)({k: v for k, v in rows.items() if k[0] not in touched})
+
+    assert_same(keep(got), keep(want))
