@@ -293,3 +293,34 @@ SELECT id, d.url, d.title, d.content, strftime(make_timestamp(d.ms * 1000), '%Y-
        d.source_name, d.types
 FROM newest
 """
+
+# The ingest with the language model replaced by a script rule (Han
+# characters and no kana or hangul), an independent stand-in for the true
+# Chinese set, and the UTF-16 length counting supplementary characters twice.
+CHINESE_BY_SCRIPT_STORE_SQL = _CLASSIFIED_ARTICLES_SQL + """
+, kept AS (
+    SELECT * FROM classified
+    WHERE reason IS NULL
+      AND length(content) + length(regexp_replace(content, '[^\\x{10000}-\\x{10FFFF}]', '', 'g')) > 20
+      AND regexp_matches(content, '\\p{Han}')
+      AND NOT regexp_matches(content, '[\\p{Hiragana}\\p{Katakana}\\p{Hangul}]')
+),
+newest AS (
+    SELECT id,
+           arg_max(struct_pack(url, title, content, ms := CAST("timestamp" AS BIGINT), source_name, types),
+                   ("offset", partition)) AS d
+    FROM kept GROUP BY id
+)
+SELECT doc_id, url, title, content, "timestamp", source_name, types
+FROM article_index WHERE doc_id NOT IN (SELECT id FROM newest)
+UNION ALL
+SELECT id, d.url, d.title, d.content, strftime(make_timestamp(d.ms * 1000), '%Y-%m-%d %H:%M:%S'),
+       d.source_name, d.types
+FROM newest
+"""
+
+LENGTH_PASSING_ARTICLES_SQL = _CLASSIFIED_ARTICLES_SQL + """
+SELECT count(*) FROM classified
+WHERE reason IS NULL
+  AND length(content) + length(regexp_replace(content, '[^\\x{10000}-\\x{10FFFF}]', '', 'g')) > 20
+"""

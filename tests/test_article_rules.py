@@ -54,3 +54,14 @@ def test_upserted_store_matches_sql(spark, request, tables):
         return type(rows)({k: v for k, v in rows.items() if k[0] not in touched})
 
     assert_same(keep(got), keep(want))
+
+
+@pytest.mark.parametrize("tables", ["small", "odd"])
+def test_ingest_keeps_chinese_within_one_percent(spark, request, tables):
+    base = request.getfixturevalue(tables)
+    got = rows_of(articles.article_ingest(spark, base))
+    want = duckdb_rows(base, articles.CHINESE_BY_SCRIPT_STORE_SQL)
+    passing = next(iter(duckdb_rows(base, articles.LENGTH_PASSING_ARTICLES_SQL)))[0]
+    differing = {k[0] for k in (got - want) + (want - got)}
+    assert len({k[0] for k in got}) == sum(got.values())
+    assert len(differing) <= 0.01 * passing
