@@ -166,6 +166,28 @@ def port_summary(flows: DataFrame) -> DataFrame:
     )
 
 
+def reindexed_documents(flows: DataFrame) -> DataFrame:
+    """Document ids filed in more than one daily index, with the first and last index.
+
+    Exact repeats within one index count once.  The aggregation combines
+    map-side, so an id's rows never gather in one task.
+    """
+    return (
+        flows.groupBy("doc_id")
+        .agg(
+            F.count_distinct("index_name").alias("indices"),
+            F.min("index_name").alias("first_index"),
+            F.max("index_name").alias("last_index"),
+        )
+        .where(F.col("indices") > 1)
+    )
+
+
+def proto_variants(flows: DataFrame) -> DataFrame:
+    """Each protocol label as written, its normalised form (trimmed, lower case) and flow count."""
+    return flows.groupBy(F.lower(F.trim("proto")).alias("protocol"), "proto").agg(F.count("*").alias("flows"))
+
+
 def distinct_sources_approx(flows: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct source addresses per index."""
     return flows.groupBy("index_name").agg(

@@ -65,6 +65,16 @@ def traffic_port_summary(spark: SparkSession, base: str) -> DataFrame:
     return tr.port_summary(flows(spark, base))
 
 
+def traffic_reindexed_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Flow documents filed in more than one daily index."""
+    return tr.reindexed_documents(flows(spark, base))
+
+
+def traffic_proto_variants(spark: SparkSession, base: str) -> DataFrame:
+    """Protocol label spellings with their normalised form and flow counts."""
+    return tr.proto_variants(flows(spark, base))
+
+
 def traffic_hourly_profile(spark: SparkSession, base: str) -> DataFrame:
     return tr.hourly_profile(flows(spark, base))
 
@@ -171,6 +181,19 @@ FROM traffic_flows
 GROUP BY dstport, proto
 """
 
+REINDEXED_DOCUMENTS_SQL = """
+SELECT doc_id, count(DISTINCT index_name) AS indices, min(index_name) AS first_index, max(index_name) AS last_index
+FROM traffic_flows
+GROUP BY doc_id
+HAVING count(DISTINCT index_name) > 1
+"""
+
+PROTO_VARIANTS_SQL = """
+SELECT lower(trim(proto)) AS protocol, proto, count(*) AS flows
+FROM traffic_flows
+GROUP BY ALL
+"""
+
 HOUR_OF_DAY_PROFILE_SQL = """
 SELECT CAST(hour(epoch_ms(starttime * 1000)) AS INTEGER) AS hour,
        count(*) AS flows,
