@@ -324,3 +324,33 @@ SELECT count(*) FROM classified
 WHERE reason IS NULL
   AND length(content) + length(regexp_replace(content, '[^\\x{10000}-\\x{10FFFF}]', '', 'g')) > 20
 """
+
+REJECT_COUNTS_SQL = _CLASSIFIED_ARTICLES_SQL + """
+SELECT partition, reason, count(*) AS messages FROM classified WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
+REVISIONS_PER_ID_SQL = _CLASSIFIED_ARTICLES_SQL + """
+SELECT id, count(*) AS revisions,
+       arg_max(partition, ("offset", partition)) AS latest_partition,
+       max("offset") AS latest_offset,
+       arg_max(CAST("timestamp" AS BIGINT), ("offset", partition)) AS latest_timestamp_ms,
+       min(CAST("timestamp" AS BIGINT)) AS first_timestamp_ms
+FROM classified WHERE reason IS NULL GROUP BY id
+"""
+
+SOURCE_DAY_VOLUME_SQL = _CLASSIFIED_ARTICLES_SQL + """
+SELECT source_name, CAST(make_timestamp(CAST("timestamp" AS BIGINT) * 1000) AS DATE) AS day,
+       count(*) AS messages, count(DISTINCT id) AS ids
+FROM classified
+WHERE reason IS NULL
+  AND length(content) + length(regexp_replace(content, '[^\\x{10000}-\\x{10FFFF}]', '', 'g')) > 20
+GROUP BY ALL
+"""
+
+LONG_CONTENT_SQL = _CLASSIFIED_ARTICLES_SQL + """
+SELECT partition, "offset", id,
+       length(content) + length(regexp_replace(content, '[^\\x{10000}-\\x{10FFFF}]', '', 'g')) AS content_units
+FROM classified
+WHERE reason IS NULL
+  AND length(content) + length(regexp_replace(content, '[^\\x{10000}-\\x{10FFFF}]', '', 'g')) > 20
+"""

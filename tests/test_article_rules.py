@@ -65,3 +65,24 @@ def test_ingest_keeps_chinese_within_one_percent(spark, request, tables):
     differing = {k[0] for k in (got - want) + (want - got)}
     assert len({k[0] for k in got}) == sum(got.values())
     assert len(differing) <= 0.01 * passing
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (articles.rejects_summary, articles.REJECT_COUNTS_SQL),
+        (articles.article_revisions, articles.REVISIONS_PER_ID_SQL),
+        (articles.articles_by_source_day, articles.SOURCE_DAY_VOLUME_SQL),
+        (articles.filter_content_length, articles.LONG_CONTENT_SQL),
+    ],
+    ids=["rejects_summary", "article_revisions", "articles_by_source_day", "filter_content_length"],
+)
+def test_article_summaries_match_sql(spark, small, job, sql):
+    assert not duckdb_rows(small, articles.UNDECODABLE_ARTICLES_SQL)
+    assert_same(rows_of(job(spark, small)), duckdb_rows(small, sql))
+
+
+def test_long_content_matches_sql_on_odd_rows(spark, odd):
+    undecodable = set(duckdb_rows(odd, articles.UNDECODABLE_ARTICLES_SQL))
+    got = rows_of(articles.filter_content_length(spark, odd))
+    assert_same(_without(got, undecodable), _without(duckdb_rows(odd, articles.LONG_CONTENT_SQL), undecodable))
