@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -253,3 +254,23 @@ def test_time_range_is_pushed_to_the_scan(spark, small):
 def test_utf16_length_of_supplementary_text(spark):
     df = spark.createDataFrame([("a\U00020000b",)], "t string")
     assert df.select(utf16_units("t").alias("n"), F.length("t").alias("cp")).first() == (4, 3)
+
+
+def test_cell_table_keeps_its_families(spark, out_dir):
+    from streamsift.operators import cells as cellops
+    from streamsift.sources import cell_tables
+
+    name = f"cells_{os.path.basename(out_dir).replace('-', '_')}"
+    cell_tables.create_cell_table(spark, name, f"{out_dir}/cells", ["info"])
+    cell_tables.create_cell_table(spark, name, f"{out_dir}/cells", ["info", "other"])
+    assert cell_tables.table_families(spark, name) == ["info"]
+    first = spark.createDataFrame([("5", "jack", "15", 1)], "k string, name string, age string, v bigint")
+    cell_tables.put_cells(spark, name, cellops.from_rows(first, "k", ["name", "age"], "people", "info", "v"))
+    second = spark.createDataFrame([("5", "16", 2)], "k string, age string, v bigint")
+    cell_tables.put_cells(spark, name, cellops.from_rows(second, "k", ["age"], "people", "info", "v"))
+    now = {r.qualifier: bytes(r.value).decode() for r in cellops.current(spark.table(name)).collect()}
+    assert now == {"name": "jack", "age": "16"}
+    wrong = spark.createDataFrame([("people", "5", "x", "q", 3, b"v")], CELL_SCHEMA)
+    with pytest.raises(ValueError, match="not declared"):
+        cell_tables.put_cells(spark, name, wrong)
+    assert spark.table(name).count() == 3
