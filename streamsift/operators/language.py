@@ -9,9 +9,10 @@ log weights, as Spark jobs:
 2. ``train_profiles``: per language and gram length, each gram's share of
    all grams; its weight is ``round(1e6 * ln(1 + share / 5e-5))``.  Integer
    weights make sums independent of row order; an unseen gram weighs 0.
-3. ``detect``: sum the weights of a text's grams per language; the highest
-   total wins (ties to the smaller code), and the text is undecided (null)
-   when the lead over the runner-up is under ``1e6 * ln(1e5)``.
+3. ``detect`` and ``with_language``: sum the weights of a text's grams per
+   language; the highest total wins (ties to the smaller code), and the text
+   is undecided (null) when the lead over the runner-up is under
+   ``1e6 * ln(1e5)``.
 
 Profiles are bounded by the labelled corpus, not by the data scored, so the
 scoring join broadcasts them after checking their row count.
