@@ -3,9 +3,9 @@
 Cavnar and Trenkle's n-gram categorisation, with Dunning-style smoothed
 log weights, as Spark jobs:
 
-1. ``ngrams``: the first 1,000 code points of a text are lower-cased; every
-   maximal run of letters is a word, padded with one space on each side;
-   every 1-, 2- and 3-gram of a padded word except the lone space is a gram.
+1. ``ngrams``: the whole text is lower-cased; every maximal run of letters
+   is a word, padded with one space on each side; every 1-, 2- and 3-gram of
+   a padded word except the lone space is a gram.
 2. ``train_profiles``: per language and gram length, each gram's share of
    all grams; its weight is ``round(1e6 * ln(1 + share / 5e-5))``.  Integer
    weights make sums independent of row order; an unseen gram weighs 0.
@@ -25,7 +25,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_CHARS = 1000
 GRAM_LENGTHS = (1, 2, 3)
 SMOOTHING = 5e-5
 WEIGHT_SCALE = 1e6
@@ -41,26 +40,22 @@ def normalise_label(col: Column | str) -> Column:
     return F.substring_index(F.lower(c), "-", 1)
 
 
-def padded_letters(text: Column | str) -> Column:
-    """The first ``MAX_CHARS`` code points, lower-cased, as ' word word ... '.
-
-    Every maximal run of letters becomes a word and words are joined by one
-    space, with one more at each end; text without letters gives ''.
-    """
+def letter_words(text: Column | str) -> Column:
+    """The maximal runs of letters of the lower-cased text, as an array (empty without letters)."""
     t = F.col(text) if isinstance(text, str) else text
-    letters = F.trim(F.regexp_replace(F.lower(F.substring(t, 1, MAX_CHARS)), r"\P{L}+", " "))
-    return F.when(letters != "", F.concat(F.lit(" "), letters, F.lit(" "))).otherwise(F.lit(""))
+    return F.filter(F.split(F.regexp_replace(F.lower(t), r"\P{L}+", " "), " "), lambda w: w != F.lit(""))
 
 
 def gram_rows(df: DataFrame, keys: list[str], text: str) -> DataFrame:
     """One row per gram occurrence: ``keys``, n, gram.
 
-    The grams of the padded words are the substrings of the joined, padded
-    string (see ``padded_letters``) except the lone space and those with a
-    space inside, which span two words.  Built from ``explode`` and
-    ``substr`` so the whole step stays in generated code.
+    Texts are split into words first and grams are cut from each padded
+    word, so the work is linear in the text's length however long it is.
+    Built from ``explode`` and ``substr`` so the whole step stays in
+    generated code.
     """
-    padded = df.select(*keys, padded_letters(text).alias("_p")).where(F.length("_p") > 0)
+    words = df.select(*keys, F.explode(letter_words(text)).alias("_w"))
+    padded = words.select(*keys, F.concat(F.lit(" "), F.col("_w"), F.lit(" ")).alias("_p"))
     starts = padded.select(*keys, "_p", F.explode(F.sequence(F.lit(1), F.length("_p"))).alias("_i"))
     candidates = starts.select(
         *keys,
@@ -73,13 +68,7 @@ def gram_rows(df: DataFrame, keys: list[str], text: str) -> DataFrame:
             )
         ),
     )
-    inside = F.substr(F.col("gram"), F.lit(2), F.col("n") - F.lit(2))
-    keep = (
-        (F.length("gram") == F.col("n"))
-        & (F.col("gram") != F.lit(" "))
-        & ~((F.col("n") > 2) & F.contains(inside, F.lit(" ")))
-    )
-    return candidates.where(keep)
+    return candidates.where((F.length("gram") == F.col("n")) & (F.col("gram") != F.lit(" ")))
 
 
 def ngrams(samples: DataFrame, key: str = "sample_id", text: str = "text") -> DataFrame:
@@ -134,16 +123,21 @@ def _profile_side(profiles: DataFrame) -> DataFrame:
 
 
 def _partitions(spark) -> int:
+    """Tasks for scoring: the shuffle setting, and at least four per core.
+
+    Text lengths vary by orders of magnitude, so more tasks than cores lets
+    the scheduler even out the load that a few long texts put on one task.
+    """
+    cores = spark.sparkContext.defaultParallelism
     setting = spark.conf.get("spark.sql.shuffle.partitions", None)
-    if setting and setting.isdigit():
-        return int(setting)
-    return spark.sparkContext.defaultParallelism
+    configured = int(setting) if setting and setting.isdigit() else cores
+    return max(configured, 4 * cores)
 
 
-def _decided(prefixes: DataFrame, keys: list[str], profiles: DataFrame, margin: int, name: str) -> DataFrame:
-    """keys and the winning language of every row of ``prefixes`` (keys, _t) that has a gram."""
+def _decided(texts: DataFrame, keys: list[str], profiles: DataFrame, margin: int, name: str) -> DataFrame:
+    """keys and the winning language of every row of ``texts`` (keys, _t) that has a gram."""
     scores = (
-        gram_rows(prefixes, keys, "_t")
+        gram_rows(texts, keys, "_t")
         .join(_profile_side(profiles), ["n", "gram"])
         .groupBy(*keys, "lang")
         .agg(F.sum("weight").alias("score"))
@@ -157,8 +151,8 @@ def _decided(prefixes: DataFrame, keys: list[str], profiles: DataFrame, margin:
     return ranked.select(*keys, F.when(best - second >= margin, F.col("r")[0]["lang"]).alias(name))
 
 
-def _spread_prefixes(docs: DataFrame, keys: list[str], text: str, partitions: int) -> DataFrame:
-    return docs.select(*keys, F.substring(F.col(text), 1, MAX_CHARS).alias("_t")).repartition(partitions, *keys)
+def _spread_texts(docs: DataFrame, keys: list[str], text: str, partitions: int) -> DataFrame:
+    return docs.select(*keys, F.col(text).alias("_t")).repartition(partitions, *keys)
 
 
 def with_language(
@@ -174,14 +168,15 @@ def with_language(
     ``keys`` must identify a row.  Texts without letters, or whose best
     language does not lead by ``margin``, get null.
 
-    Only the scored prefix of each text is spread over a fixed number of
-    tasks by key: gram extraction is the costly step, and input files may be
-    few and large.  The rows are spread by key the same way, so scoring, the
-    pick per key and the join back need no further shuffle, and grams are
-    never shuffled.
+    Keys and texts are spread over a fixed number of tasks by key: gram
+    extraction is the costly step, and input files may be few and large.
+    The rows, pruned to the columns later steps read, are spread by key the
+    same way, so scoring, the pick per key and the join back need no further
+    shuffle, and grams are never shuffled.  A long text yields as many grams
+    as it has letters, so no task holds more than its own texts' grams.
     """
     partitions = _partitions(docs.sparkSession)
-    decided = _decided(_spread_prefixes(docs, keys, text, partitions), keys, profiles, margin, name)
+    decided = _decided(_spread_texts(docs, keys, text, partitions), keys, profiles, margin, name)
     return docs.repartition(partitions, *keys).join(decided, keys, "left")
 
 
@@ -194,10 +189,10 @@ def detect(
 ) -> DataFrame:
     """Language of every row of ``docs``: keys plus ``lang`` (null when undecided).
 
-    Only the keys and the scored prefix of the text are shuffled.
+    Only the keys and the text are shuffled.
     """
-    prefixes = _spread_prefixes(docs, keys, text, _partitions(docs.sparkSession))
-    return prefixes.select(*keys).join(_decided(prefixes, keys, profiles, margin, "lang"), keys, "left")
+    texts = _spread_texts(docs, keys, text, _partitions(docs.sparkSession))
+    return texts.select(*keys).join(_decided(texts, keys, profiles, margin, "lang"), keys, "left")
 
 
 def evaluate(samples: DataFrame, folds: int = 5, margin: int = DEFAULT_MARGIN) -> DataFrame:
