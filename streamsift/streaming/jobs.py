@@ -184,17 +184,38 @@ def run_language_counts(
     return totals.current(spark)
 
 
+def _newest_totals(rows: DataFrame, prefix: str = "") -> DataFrame:
+    """One row per product: the totals of its newest batch."""
+    return rows.groupBy("product_id").agg(
+        F.max_by(F.struct("account_num", "amount_num"), F.col("batch_id")).alias("c")
+    ).select(
+        "product_id",
+        F.col("c.account_num").alias(f"{prefix}account_num" if prefix else "account_num"),
+        F.col("c.amount_num").alias(f"{prefix}amount_num" if prefix else "amount_num"),
+    )
+
+
 def run_counters(
-    spark: SparkSession, source: str, out: str, cells: DataFrame, file_glob: str | None = None
+    spark: SparkSession,
+    source: str,
+    out: str,
+    cells: DataFrame,
+    file_glob: str | None = None,
+    snapshot_every: int = 20,
 ) -> DataFrame:
     """Add order deltas to existing products' counters, 64-bit, once per message.
 
     State is a keyed table of totals: the opening counters as batch -1 and,
-    per batch, the new totals of the products it touched.  A batch reads
-    the newest totals of earlier batches for its own products only, writes
-    its totals and the same values as new 8-byte counter cells.
+    per batch, the new totals of the products it touched.  Every
+    ``snapshot_every`` batches the batch also writes a full snapshot of the
+    totals, so a batch reads the newest snapshot before it and the few
+    batch folders written since, never the whole history.  A batch reads
+    those totals for its own products only, writes its totals and the same
+    values as new 8-byte counter cells.  Every write overwrites a folder
+    named after the batch, so a replayed batch leaves the same state.
     """
     state = BatchTable(f"{out}/totals")
+    snapshots = f"{out}/snapshots"
     opening = ctr.opening(cells).select(
         "product_id", F.col("o_account").alias("account_num"), F.col("o_amount").alias("amount_num")
     )
@@ -203,26 +224,39 @@ def run_counters(
     landing = Landing(f"{out}/landed")
     landing.prepare(spark)
 
+    def totals_through(batch_id: int, own_snapshot_written: bool) -> DataFrame:
+        """Rows (product_id, totals, batch_id) whose newest per product is the state after ``batch_id``.
+
+        Uses the newest snapshot at or before ``batch_id``; the snapshot of
+        ``batch_id`` itself only once it has been written.
+        """
+        folders = state.read(spark, keep_batch_id=True)
+        if batch_id < 0:
+            return folders.where(F.col("batch_id") == -1)
+        snap = (batch_id // snapshot_every) * snapshot_every
+        if snap == batch_id and not own_snapshot_written:
+            snap -= snapshot_every
+        if snap < 0:
+            return folders.where(F.col("batch_id") <= batch_id)
+        base = spark.read.parquet(f"{snapshots}/batch_id={snap}").withColumn("batch_id", F.lit(snap))
+        later = folders.where((F.col("batch_id") > snap) & (F.col("batch_id") <= batch_id))
+        return base.select(*later.columns).unionByName(later)
+
     def each(batch: DataFrame, batch_id: int) -> None:
         sums = ctr.delta_sums(ctr.deltas(landing.land(batch, batch_id)))
-        earlier = state.read(spark, keep_batch_id=True).where(F.col("batch_id") < batch_id)
-        touched = earlier.join(sums.select("product_id"), "product_id", "left_semi")
-        current = touched.groupBy("product_id").agg(
-            F.max_by(F.struct("account_num", "amount_num"), F.col("batch_id")).alias("c")
-        ).select(
-            "product_id", F.col("c.account_num").alias("o_account"), F.col("c.amount_num").alias("o_amount")
-        )
-        updated = ctr.apply(current, sums).drop("is_new")
+        earlier = totals_through(batch_id - 1, True).join(sums.select("product_id"), "product_id", "left_semi")
+        updated = ctr.apply(_newest_totals(earlier, "o_").withColumnsRenamed(
+            {"o_account_num": "o_account", "o_amount_num": "o_amount"}
+        ), sums).drop("is_new")
         state.write(updated, batch_id)
+        if batch_id % snapshot_every == 0:
+            _newest_totals(totals_through(batch_id, False)).write.mode("overwrite").parquet(f"{snapshots}/batch_id={batch_id}")
         written = spark.read.parquet(f"{state.path}/batch_id={batch_id}")
         cellops.write(ctr.as_cells(written, F.unix_millis(F.current_timestamp())), cell_out, batch_id)
 
     stream = msg.read_stream(spark, source, ctr.ORDER_TOPIC, file_glob=file_glob)
     run_to_end(stream.writeStream.foreachBatch(each), f"{out}/checkpoint")
-    every = state.read(spark, keep_batch_id=True)
-    return every.groupBy("product_id").agg(
-        F.max_by(F.struct("account_num", "amount_num"), F.col("batch_id")).alias("c")
-    ).select("product_id", F.col("c.account_num").alias("account_num"), F.col("c.amount_num").alias("amount_num"))
+    return _newest_totals(state.read(spark, keep_batch_id=True))
 
 
 def run_lookup(spark: SparkSession, source: str, out: str, cells: DataFrame, file_glob: str | None = None) -> DataFrame:

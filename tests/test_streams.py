@@ -99,3 +99,22 @@ def test_landed_read_holds_each_message_once(spark, small, out_dir, log):
     want = msg.distinct_messages(msg.for_topics(read_table(spark, small, "topic_messages"), topics))
     assert got.count() == want.count()
     assert got.groupBy("topic", "partition", "offset").count().where(F.col("count") > 1).count() == 0
+
+
+@pytest.mark.parametrize("snapshot_every", [1, 2])
+def test_counters_with_frequent_snapshots_equal_batch(spark, small, out_dir, snapshot_every):
+    src = f"{out_dir}/src"
+    table = pq.read_table(f"{small}/topic_messages.parquet")
+    os.makedirs(src)
+    for part in range(4):
+        pq.write_table(table.filter(pc.equal(pc.bit_wise_and(table["partition"], 3), part)), f"{src}/{part}.parquet")
+    cells = read_table(spark, small, "cell_store")
+    out = f"{out_dir}/counters"
+    for part in range(4):
+        jobs.run_counters(spark, src, out, cells, file_glob=f"{part}.parquet", snapshot_every=snapshot_every)
+    forget_last_batch(f"{out}/checkpoint")
+    got = jobs.run_counters(spark, src, out, cells, file_glob="[0-3].parquet", snapshot_every=snapshot_every)
+
+    orders = msg.distinct_messages(msg.for_topics(read_table(spark, small, "topic_messages"), ctr.ORDER_TOPIC))
+    want = ctr.apply(ctr.opening(cells), ctr.delta_sums(ctr.deltas(orders))).drop("is_new")
+    assert_same(rows_of(got.select("product_id", "account_num", "amount_num")), rows_of(want))
