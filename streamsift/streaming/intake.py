@@ -23,6 +23,7 @@ from the previous batch's snapshot.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -70,24 +71,30 @@ class Landing:
         spark.createDataFrame([], self.schema).write.mode("ignore").parquet(batch_folder(self.path, -1))
 
     def land(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Land the messages of ``batch`` not landed by an earlier batch; return them."""
+        """Land the messages of ``batch`` not landed by an earlier batch; return them.
+
+        The batch's offset range per topic partition (one small row each,
+        bounded by the partition count, never by the log's length) becomes
+        a literal filter on the landed folder, so Parquet statistics skip
+        the history outside those ranges instead of scanning all of it.
+        """
         spark = batch.sparkSession
         fresh = batch.dropDuplicates(POSITION)
-        ranges = fresh.groupBy("topic", "partition").agg(
-            F.min("offset").alias("_lo"), F.max("offset").alias("_hi")
-        )
-        earlier = (
-            spark.read.parquet(self.path)
-            .where(F.col("batch_id") < batch_id)
-            .select(*POSITION)
+        ranges = (
+            fresh.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
         )
-        # One row per topic partition present in the batch: bounded by the
-        # number of partitions of the log, never by its length.
-        in_range = earlier.join(F.broadcast(ranges), ["topic", "partition"]).where(
-            F.col("offset").between(F.col("_lo"), F.col("_hi"))
-        ).select(*POSITION)
-        new = fresh.join(in_range, POSITION, "left_anti")
-        new.write.mode("overwrite").parquet(batch_folder(self.path, batch_id))
+        if ranges:
+            overlap = reduce(
+                lambda a, b: a | b,
+                [
+                    (F.col("topic") == r.topic) & (F.col("partition") == r.partition)
+                    & F.col("offset").between(r.lo, r.hi)
+                    for r in ranges
+                ],
+            )
+            earlier = spark.read.parquet(self.path).where((F.col("batch_id") < batch_id) & overlap).select(*POSITION)
+            fresh = fresh.join(earlier, POSITION, "left_anti")
+        fresh.write.mode("overwrite").parquet(batch_folder(self.path, batch_id))
         return spark.read.parquet(batch_folder(self.path, batch_id))
 
     def read(self, spark: SparkSession) -> DataFrame:
