@@ -132,6 +132,23 @@ def lag(resume: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def group_overview(resume: DataFrame, lags: DataFrame) -> DataFrame:
+    """Per group and topic: partitions, how many resume from a saved offset and how many reset, total lag and pending.
+
+    ``resume`` is ``resume_positions`` output and ``lags`` the ``lag`` of it;
+    both hold one row per group and partition, so this is a small aggregation.
+    """
+    keys = ["group_id", "topic", "partition"]
+    rows = lags.join(resume.select(*keys, "reason"), keys)
+    return rows.groupBy("group_id", "topic").agg(
+        F.count("*").alias("partitions"),
+        F.count_if(F.col("reason") == "saved").alias("resuming"),
+        F.count_if(F.col("reason") != "saved").alias("resets"),
+        F.sum("lag").alias("lag"),
+        F.sum("pending").alias("pending"),
+    )
+
+
 def next_offsets(batch: DataFrame, group_id: str, committed_at: Column | None = None) -> DataFrame:
     """Commit rows for one processed batch: largest offset + 1 per topic partition."""
     when = committed_at if committed_at is not None else F.current_timestamp()

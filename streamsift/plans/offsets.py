@@ -40,6 +40,12 @@ def consumer_lag(spark: SparkSession, base: str) -> DataFrame:
     return off.lag(resume(spark, base), log(spark, base))
 
 
+def consumer_group_overview(spark: SparkSession, base: str) -> DataFrame:
+    """Per consumer group and topic: partitions, resumes versus resets, total lag and pending messages."""
+    positions = resume(spark, base)
+    return off.group_overview(positions, off.lag(positions, log(spark, base)))
+
+
 def offset_gaps(spark: SparkSession, base: str) -> DataFrame:
     return off.gaps(log(spark, base))
 
@@ -203,6 +209,18 @@ GROUP BY ALL
 """
 )
 
+GROUP_OVERVIEW_SQL = (
+    "WITH lagged AS (" + CONSUMER_LAG_SQL + "), resumed AS (" + RESUME_POSITIONS_SQL + """)
+SELECT l.group_id, l.topic, count(*) AS partitions,
+       count(*) FILTER (WHERE r.reason = 'saved') AS resuming,
+       count(*) FILTER (WHERE r.reason <> 'saved') AS resets,
+       CAST(sum(l.lag) AS BIGINT) AS lag, CAST(sum(l.pending) AS BIGINT) AS pending
+FROM lagged l
+JOIN resumed r USING (group_id, topic, partition)
+GROUP BY l.group_id, l.topic
+"""
+)
+
 OFFSET_GAP_RUNS_SQL = """
 WITH present AS (SELECT DISTINCT topic, partition, "offset" FROM topic_messages),
 following AS (
