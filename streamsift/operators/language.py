@@ -162,6 +162,7 @@ def with_language(
     profiles: DataFrame,
     margin: int = DEFAULT_MARGIN,
     name: str = "lang",
+    partitions: int | None = None,
 ) -> DataFrame:
     """``docs`` with a column ``name``: the detected language, null when undecided.
 
@@ -174,8 +175,11 @@ def with_language(
     same way, so scoring, the pick per key and the join back need no further
     shuffle, and grams are never shuffled.  A long text yields as many grams
     as it has letters, so no task holds more than its own texts' grams.
+    ``partitions`` sets the task count (default: the shuffle setting, and at
+    least four per core); small micro-batches on a large cluster may want
+    fewer.
     """
-    partitions = _partitions(docs.sparkSession)
+    partitions = partitions or _partitions(docs.sparkSession)
     decided = _decided(_spread_texts(docs, keys, text, partitions), keys, profiles, margin, name)
     return docs.repartition(partitions, *keys).join(decided, keys, "left")
 
@@ -186,12 +190,13 @@ def detect(
     text: str,
     profiles: DataFrame,
     margin: int = DEFAULT_MARGIN,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Language of every row of ``docs``: keys plus ``lang`` (null when undecided).
 
-    Only the keys and the text are shuffled.
+    Only the keys and the text are shuffled; ``partitions`` as in ``with_language``.
     """
-    texts = _spread_texts(docs, keys, text, _partitions(docs.sparkSession))
+    texts = _spread_texts(docs, keys, text, partitions or _partitions(docs.sparkSession))
     return texts.select(*keys).join(_decided(texts, keys, profiles, margin, "lang"), keys, "left")
 
 
