@@ -118,3 +118,26 @@ def test_counters_with_frequent_snapshots_equal_batch(spark, small, out_dir, sna
     orders = msg.distinct_messages(msg.for_topics(read_table(spark, small, "topic_messages"), ctr.ORDER_TOPIC))
     want = ctr.apply(ctr.opening(cells), ctr.delta_sums(ctr.deltas(orders))).drop("is_new")
     assert_same(rows_of(got.select("product_id", "account_num", "amount_num")), rows_of(want))
+
+
+def test_article_ingest_stream_equals_batch(spark, small):
+    from streamsift.plans import articles
+
+    assert_same(rows_of(jobs.stream_article_ingest(spark, small)), rows_of(articles.article_ingest(spark, small)))
+
+
+def test_language_counts_stream_equals_batch(spark, small, out_dir, log):
+    from streamsift.operators import articles as art
+    from streamsift.operators import language as lang_ops
+
+    src, second = log
+    samples = read_table(spark, small, "lang_samples")
+    out = f"{out_dir}/langs"
+    jobs.run_language_counts(spark, src, out, samples, file_glob="*.parquet")
+    add_second(second)
+    got = jobs.run_language_counts(spark, src, out, samples, file_glob="*.parquet")
+
+    accepted = art.accepted(art.classify(msg.distinct_messages(msg.for_topics(read_table(spark, small, "topic_messages"), art.ARTICLE_TOPIC))))
+    detected = lang_ops.detect(accepted, ["partition", "offset"], "content", lang_ops.trained_profiles(samples))
+    want = detected.groupBy("lang").agg(F.count("*").alias("articles"))
+    assert_same(rows_of(got.select("lang", "articles")), rows_of(want))
