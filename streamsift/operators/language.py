@@ -25,6 +25,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamsift.session import saved
+
 GRAM_LENGTHS = (1, 2, 3)
 SMOOTHING = 5e-5
 WEIGHT_SCALE = 1e6
@@ -107,7 +109,7 @@ def trained_profiles(samples: DataFrame, folds: int = 5) -> DataFrame:
     The language check, the size check and the scoring join then read one
     stored copy instead of re-training from the samples each time.
     """
-    return profiles_from_samples(samples, folds).checkpoint()
+    return saved(profiles_from_samples(samples, folds), "language_profiles")
 
 
 def require_language(profiles: DataFrame, lang: str) -> None:
@@ -203,7 +205,7 @@ def detect(
 def evaluate(samples: DataFrame, folds: int = 5, margin: int = DEFAULT_MARGIN) -> DataFrame:
     """Held-out accuracy per true label: lang, samples, correct, accuracy."""
     training, held_out = training_split(samples, folds)
-    profiles = train_profiles(training).checkpoint()
+    profiles = saved(train_profiles(training), "language_profiles")
     predicted = detect(held_out, ["sample_id"], "text", profiles, margin).withColumnRenamed("lang", "predicted")
     scored = held_out.select("sample_id", "lang").join(predicted, "sample_id")
     return scored.groupBy("lang").agg(

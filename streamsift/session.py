@@ -8,9 +8,11 @@ and a lost executor never takes written data with it.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins from runtime
 # sizes (broadcasting only a side measured below the threshold) and splits
@@ -33,12 +35,18 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the session names.
 
-    Raises when the session names none: writing to a machine-local folder
-    would lose data with the executor that holds it.
+    A session that runs in one process (master ``local[...]``) and names none
+    gets a new temporary folder.  On a cluster an unset folder is an error:
+    writing to a machine-local folder would lose data with the executor that
+    holds it.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="streamsift-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs need a shared folder for "
@@ -50,3 +58,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/streamsift/{name}/{uuid.uuid4().hex}"
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the checkpoint root and return it as read back.
+
+    This cuts the lineage with files that every executor sees, so a lost
+    executor costs a reread, not a rerun, and the planner knows the table's size.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
