@@ -27,6 +27,12 @@ def int32_from_bytes(value: Column | str) -> Column:
     return F.when(F.octet_length(v) >= 4, signed.cast("int"))
 
 
+def int64_from_bytes(value: Column | str) -> Column:
+    """An 8-byte big-endian value as a signed 64-bit integer; null for any other length."""
+    v = _col(value)
+    return F.when(F.octet_length(v) == 8, F.conv(F.hex(v), 16, -10).cast("bigint"))
+
+
 def int32_hex(number: Column | str) -> Column:
     """A 32-bit integer as 8 upper-case hex digits of its two's-complement form."""
     n = _col(number).cast("bigint")

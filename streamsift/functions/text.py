@@ -32,7 +32,7 @@ def space_tokens(col: Column | str) -> Column:
     Only U+0020 is a separator; tabs and newlines stay inside tokens.
     """
     c = F.col(col) if isinstance(col, str) else col
-    trimmed = F.regexp_replace(c, " +$", "")
+    trimmed = F.rtrim(c)
     # An all-space line trims to '' but must give no token, unlike a line
     # that was empty to begin with.
     return (
@@ -40,3 +40,21 @@ def space_tokens(col: Column | str) -> Column:
         .when((F.length(c) > 0) & (F.length(trimmed) == 0), F.array().cast("array<string>"))
         .otherwise(F.split(trimmed, " ", -1))
     )
+
+
+# Single quotes are no JSON; the parser takes them by default.
+STRICT_JSON = {"allowSingleQuotes": "false"}
+
+
+def is_json_object(text: Column | str) -> Column:
+    """Whether the text is one JSON object and nothing else.
+
+    The parser stops at the end of the first value, so text after it is found
+    by wrapping: as an array the payload must be one element, and as a member
+    of an object it must leave that object with one key.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    strict = F.from_json(t, "map<string,string>", STRICT_JSON).isNotNull()
+    alone = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
+    closed = F.json_object_keys(F.concat(F.lit('{"v":'), t, F.lit("}"))) == F.array(F.lit("v"))
+    return F.coalesce(F.json_object_keys(t).isNotNull() & strict & alone & closed, F.lit(False))

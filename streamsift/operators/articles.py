@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamsift.functions.text import utf16_units, utf8_text
+from streamsift.functions.text import STRICT_JSON, is_json_object, utf16_units, utf8_text
 from streamsift.functions.times import format_epoch_millis, is_epoch_millis_text
 
 ARTICLE_TOPIC = "article-records"
@@ -44,15 +44,12 @@ def classify(messages: DataFrame) -> DataFrame:
     ).select(
         "*",
         F.from_json(
-            "payload_text", _ARTICLE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+            "payload_text", _ARTICLE_SCHEMA, STRICT_JSON | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
         ).alias("a"),
-        # Keys of the outermost value: null unless the payload is an object.
-        F.json_object_keys("payload_text").alias("keys"),
+        is_json_object("payload_text").alias("is_object"),
     )
     a = F.col("a")
-    is_object = (
-        F.col("payload_text").isNotNull() & F.col("keys").isNotNull() & a.isNotNull() & a[_CORRUPT].isNull()
-    )
+    is_object = F.col("is_object") & a.isNotNull() & a[_CORRUPT].isNull()
     reason = (
         F.when(~is_object, F.lit("malformed_json"))
         .when(~is_epoch_millis_text(a["timestamp"]), F.lit("bad_timestamp"))

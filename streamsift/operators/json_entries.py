@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamsift.functions.text import utf8_text
+from streamsift.functions.text import is_json_object, utf8_text
 
 
 def entries(messages: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def entries(messages: DataFrame) -> DataFrame:
     parsed = messages.select(
         "partition",
         "offset",
-        F.json_object_keys(text).alias("keys"),
+        is_json_object(text).alias("is_object"),
         F.from_json(text, "map<string,string>").alias("m"),
-    ).where(F.col("keys").isNotNull())
+    ).where("is_object")
     return parsed.select("partition", "offset", F.explode("m").alias("entry_key", "entry_value"))

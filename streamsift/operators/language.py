@@ -98,12 +98,15 @@ def train_profiles(training: DataFrame) -> DataFrame:
     )
 
 
-def profiles_from_samples(samples: DataFrame, folds: int = 5) -> DataFrame:
+def profiles_from_samples(samples: DataFrame, folds: int | None = 5) -> DataFrame:
+    """Profiles from the training folds, or from every labelled sample when ``folds`` is None."""
+    if folds is None:
+        return train_profiles(samples.withColumn("lang", normalise_label("lang")).where(F.col("lang").isNotNull()))
     training, _ = training_split(samples, folds)
     return train_profiles(training)
 
 
-def trained_profiles(samples: DataFrame, folds: int = 5) -> DataFrame:
+def trained_profiles(samples: DataFrame, folds: int | None = 5) -> DataFrame:
     """Profiles trained once and checkpointed to the session's checkpoint folder.
 
     The language check, the size check and the scoring join then read one

@@ -25,8 +25,13 @@ BLANK_TEXT = r"\A\s*\z"
 
 
 def _numeric(text: Column) -> Column:
-    """The offset text as a number when it is ASCII digits with an optional sign."""
-    return F.when(text.rlike(OFFSET_TEXT), text.try_cast("bigint"))
+    """The offset text as a number when it is ASCII digits with an optional sign.
+
+    Numbers too long for any offset become the largest or smallest one that
+    the type holds, which lies outside every partition all the same.
+    """
+    beyond = F.when(text.contains("-"), F.lit("-" + "9" * 30)).otherwise(F.lit("9" * 30)).cast("decimal(38,0)")
+    return F.when(text.rlike(OFFSET_TEXT), F.coalesce(F.trim(text).try_cast("decimal(38,0)"), beyond))
 
 
 def bounds(messages: DataFrame) -> DataFrame:
@@ -81,7 +86,7 @@ def resume_positions(
         "earliest",
         "end_offset",
         "saved_offset",
-        F.when(reason == "saved", value).otherwise(F.col("earliest")).alias("resume_offset"),
+        F.when(reason == "saved", value.try_cast("bigint")).otherwise(F.col("earliest")).alias("resume_offset"),
         reason.alias("reason"),
     )
 
@@ -94,15 +99,23 @@ def group_starts(resume: DataFrame, group_id: str, topic: str) -> DataFrame:
 
 
 def from_starts(messages: DataFrame, starts: DataFrame) -> DataFrame:
-    """Messages at or after their partition's start offset."""
-    return messages.join(F.broadcast(starts.select("partition", "start")), "partition").where(
+    """Messages at or after their partition's start offset.
+
+    The lowest start of all also bounds the scan.
+    """
+    lowest = starts.agg(F.min("start")).first()[0]
+    return messages.where(F.col("offset") >= F.lit(lowest)).join(F.broadcast(starts.select("partition", "start")), "partition").where(
         F.col("offset") >= F.col("start")
     ).drop("start")
 
 
 def bounded_slice(messages: DataFrame, starts: DataFrame, n: int) -> DataFrame:
-    """Messages with start <= offset < start + n in each partition."""
-    return messages.join(F.broadcast(starts.select("partition", "start")), "partition").where(
+    """Messages with start <= offset < start + n in each partition.
+
+    The lowest and highest of all these offsets also bound the scan.
+    """
+    low, high = starts.agg(F.min("start"), F.max("start") + n).first()
+    return messages.where((F.col("offset") >= F.lit(low)) & (F.col("offset") < F.lit(high))).join(F.broadcast(starts.select("partition", "start")), "partition").where(
         (F.col("offset") >= F.col("start")) & (F.col("offset") < F.col("start") + F.lit(n))
     ).drop("start")
 
@@ -149,6 +162,13 @@ def group_overview(resume: DataFrame, lags: DataFrame) -> DataFrame:
     )
 
 
+def commit_time(history: DataFrame) -> Column:
+    """A time after every commit in ``history``: now, or just after the newest commit if that lies ahead of the clock."""
+    newest = history.agg(F.max("committed_at")).first()[0]
+    now = F.current_timestamp()
+    return now if newest is None else F.greatest(now, F.lit(newest) + F.expr("INTERVAL 0.000001 SECOND"))
+
+
 def next_offsets(batch: DataFrame, group_id: str, committed_at: Column | None = None) -> DataFrame:
     """Commit rows for one processed batch: largest offset + 1 per topic partition."""
     when = committed_at if committed_at is not None else F.current_timestamp()

@@ -25,6 +25,12 @@ def article_messages(spark: SparkSession, base: str) -> DataFrame:
     return msg.distinct_messages(msg.for_topics(read_table(spark, base, "topic_messages"), art.ARTICLE_TOPIC))
 
 
+def rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected article messages; copies are removed after parsing, so accepted payloads are never shuffled."""
+    messages = msg.for_topics(read_table(spark, base, "topic_messages"), art.ARTICLE_TOPIC)
+    return art.rejected(art.classify(messages)).dropDuplicates(["partition", "offset"])
+
+
 def accepted_articles(spark: SparkSession, base: str) -> DataFrame:
     return art.accepted(art.classify(article_messages(spark, base)))
 
@@ -42,13 +48,12 @@ def articles_parse(spark: SparkSession, base: str) -> DataFrame:
 def articles_rejected(spark: SparkSession, base: str) -> DataFrame:
     """Rejected article messages, written to a rejects table and read back."""
     out = run_dir(spark, "articles_rejected")
-    art.rejected(art.classify(article_messages(spark, base))).write.parquet(f"{out}/rejects")
+    rejects(spark, base).write.parquet(f"{out}/rejects")
     return spark.read.parquet(f"{out}/rejects")
 
 
 def rejects_summary(spark: SparkSession, base: str) -> DataFrame:
-    rejects = art.rejected(art.classify(article_messages(spark, base)))
-    return rejects.groupBy("partition", "reason").agg(F.count("*").alias("messages"))
+    return rejects(spark, base).drop("payload").groupBy("partition", "reason").agg(F.count("*").alias("messages"))
 
 
 def format_epoch_millis_job(spark: SparkSession, base: str, tz: str = "Asia/Shanghai") -> DataFrame:
@@ -79,7 +84,7 @@ def language_detect(spark: SparkSession, base: str) -> DataFrame:
 
 
 def filter_language(spark: SparkSession, base: str, target: str = TARGET_LANGUAGE) -> DataFrame:
-    prof = profiles(spark, base)
+    prof = lang_ops.trained_profiles(read_table(spark, base, "lang_samples"), folds=None)
     lang_ops.require_language(prof, target)
     acc = accepted_articles(spark, base).select("partition", "offset", "id", "content")
     detected = lang_ops.with_language(acc, ["partition", "offset"], "content", prof)
@@ -167,12 +172,12 @@ def ingest_articles(
     (offset, partition) per id replaces the document whole); and only then
     record the group's next offset per partition.  Returns the new store.
     """
-    prof = lang_ops.trained_profiles(samples)
+    prof = lang_ops.trained_profiles(samples, folds=None)
     lang_ops.require_language(prof, target)
 
     seen = Observation("article_ingest_input")
-    counted = messages.observe(seen, F.count("*").alias("messages"))
-    classified = art.classify(msg.distinct_messages(counted))
+    counted = msg.distinct_messages(messages).observe(seen, F.count("*").alias("messages"))
+    classified = art.classify(counted)
     staged = classified.select(
         "topic",
         "partition",

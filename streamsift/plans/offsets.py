@@ -59,15 +59,17 @@ def _text_rows(messages: DataFrame) -> DataFrame:
 
 
 def offset_replay(spark: SparkSession, base: str, group: str = REPLAY_GROUP, topic: str = REPLAY_TOPIC) -> DataFrame:
-    starts = off.group_starts(resume(spark, base), group, topic)
-    messages = msg.distinct_messages(msg.for_topics(log(spark, base), topic))
-    return _text_rows(off.from_starts(messages, starts))
+    groups = spark.createDataFrame([(group, topic)], "group_id string, topic string")
+    messages = msg.for_topics(log(spark, base), topic)
+    positions = off.resume_positions(commits(spark, base), off.bounds(messages), groups)
+    starts = off.group_starts(positions, group, topic)
+    return _text_rows(msg.distinct_messages(off.from_starts(messages, starts)))
 
 
 def offset_bounded_slice(spark: SparkSession, base: str, topic: str = SLICE_TOPIC, n: int = SLICE_SIZE) -> DataFrame:
     messages = msg.for_topics(log(spark, base), topic)
     starts = off.bounds(messages).select("partition", F.col("earliest").alias("start"))
-    sliced = off.bounded_slice(msg.distinct_messages(messages), starts, n)
+    sliced = msg.distinct_messages(off.bounded_slice(messages, starts, n))
     return msg.decode(sliced).select("partition", "offset", "value")
 
 
@@ -83,7 +85,8 @@ def commit_batch(batch: DataFrame, output_path: str, commits_path: str, group_id
     """
     batch.write.mode("overwrite").parquet(output_path)
     written = batch.sparkSession.read.parquet(output_path)
-    off.next_offsets(written, group_id).write.mode("append").parquet(commits_path)
+    when = off.commit_time(batch.sparkSession.read.parquet(commits_path))
+    off.next_offsets(written, group_id, when).write.mode("append").parquet(commits_path)
 
 
 def offset_commit(spark: SparkSession, base: str, group: str = REPLAY_GROUP, topic: str = REPLAY_TOPIC) -> DataFrame:
@@ -114,7 +117,7 @@ def backfill(
     only sees counts; each slice reads at most ``slice_size`` offsets per
     partition.
     """
-    topic_msgs = msg.distinct_messages(msg.for_topics(messages, topic))
+    topic_msgs = msg.for_topics(messages, topic)
     bounds_path, commits_path = f"{out}/bounds", f"{out}/commits"
     off.bounds(msg.for_topics(messages, topic)).write.mode("ignore").parquet(bounds_path)
     part_bounds = spark.read.parquet(bounds_path)
@@ -130,7 +133,7 @@ def backfill(
         starts = off.group_starts(off.resume_positions(history.drop("slice"), part_bounds, groups), group, topic)
         if starts.where(F.col("start") < F.col("end_offset")).count() == 0:
             break
-        piece = off.bounded_slice(topic_msgs, starts, slice_size)
+        piece = msg.distinct_messages(off.bounded_slice(topic_msgs, starts, slice_size))
         msg.decode(piece).select("partition", "offset", "value").write.mode("overwrite").parquet(
             f"{out}/landed/slice={slice_id}"
         )
@@ -139,7 +142,7 @@ def backfill(
             F.lit(topic).alias("topic"),
             "partition",
             F.least(F.col("start") + F.lit(slice_size), F.col("end_offset")).cast("string").alias("saved_offset"),
-            F.current_timestamp().alias("committed_at"),
+            off.commit_time(history).alias("committed_at"),
             F.lit(slice_id).cast("int").alias("slice"),
         )
         nxt.write.mode("append").parquet(commits_path)

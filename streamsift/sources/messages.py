@@ -45,23 +45,26 @@ def decode(messages: DataFrame) -> DataFrame:
 
 def read_stream(
     spark: SparkSession,
-    path: str,
+    source: str | DataFrame,
     topics: str | Iterable[str] | None = None,
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
 ) -> DataFrame:
-    """Read a landed message log folder as a stream with the declared schema.
+    """Read a landed message log folder, or take any stream with the same columns, such as ``kafka_stream``.
 
     New files landed in the folder are picked up by later micro-batches;
     the stream's checkpoint records which files were consumed.  ``file_glob``
-    narrows the folder to matching file names.
+    narrows the folder to matching file names.  A stream keeps its own caps on
+    intake; the other arguments but ``topics`` are for folders.
     """
+    if isinstance(source, DataFrame):
+        return source if topics is None else for_topics(source, topics)
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(path)
+    stream = reader.parquet(source)
     if topics is not None:
         stream = for_topics(stream, topics)
     return stream

@@ -57,13 +57,14 @@ class KeyedStore:
 
         ``order_schema`` declares the order columns later batches carry
         (for example 'offset bigint, partition int'); the empty delta gives
-        readers the delta schema before the first batch lands.
+        readers the delta schema before the first batch lands.  A store that
+        exists keeps its documents.
         """
-        base.select(*self.columns).write.mode("overwrite").parquet(self.base_path)
+        base.select(*self.columns).write.mode("ignore").parquet(self.base_path)
         spark = base.sparkSession
         fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in base.select(*self.columns).schema)
         empty = spark.createDataFrame([], f"{fields}, {order_schema}")
-        empty.write.mode("overwrite").parquet(f"{self.deltas_path}/batch_id=-1")
+        empty.write.mode("ignore").parquet(f"{self.deltas_path}/batch_id=-1")
 
     def write_batch(self, updates: DataFrame, batch_id: int, order: Sequence[str]) -> None:
         """Write one batch's newest document per key to its own delta folder.

@@ -10,20 +10,13 @@ ends up as if the batch had run once.
 (rows equal in topic, partition and offset) may arrive in one batch or in
 different ones: within a batch they collapse with one shuffle on the
 position, and against earlier batches an anti-join removes positions already
-landed.  Only landed rows inside the batch's own offset range per partition
-take part in that join, so the comparison grows with the batch, not with the
-whole history.
-
-``RunningTotals`` keeps a complete table of sums that each batch folds its
-own partial sums into, the shape Structured Streaming's complete output mode
-reports, but exact under replays because each batch's snapshot is computed
-from the previous batch's snapshot.
+landed.  Only landed rows inside the batch's own offset range take part in
+that join, so the comparison grows with the batch, not with the whole history.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -59,49 +52,6 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str, trigger_seconds: int |
         raise query.exception()
 
 
-class Landing:
-    """Distinct messages, one folder per micro-batch, under ``path``."""
-
-    def __init__(self, path: str, schema: str = MESSAGE_SCHEMA):
-        self.path = path.rstrip("/")
-        self.schema = schema
-
-    def prepare(self, spark: SparkSession) -> None:
-        """Create the empty opening folder so that history reads never fail."""
-        spark.createDataFrame([], self.schema).write.mode("ignore").parquet(batch_folder(self.path, -1))
-
-    def land(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Land the messages of ``batch`` not landed by an earlier batch; return them.
-
-        The batch's offset range per topic partition (one small row each,
-        bounded by the partition count, never by the log's length) becomes
-        a literal filter on the landed folder, so Parquet statistics skip
-        the history outside those ranges instead of scanning all of it.
-        """
-        spark = batch.sparkSession
-        fresh = batch.dropDuplicates(POSITION)
-        ranges = (
-            fresh.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
-        )
-        if ranges:
-            overlap = reduce(
-                lambda a, b: a | b,
-                [
-                    (F.col("topic") == r.topic) & (F.col("partition") == r.partition)
-                    & F.col("offset").between(r.lo, r.hi)
-                    for r in ranges
-                ],
-            )
-            earlier = spark.read.parquet(self.path).where((F.col("batch_id") < batch_id) & overlap).select(*POSITION)
-            fresh = fresh.join(earlier, POSITION, "left_anti")
-        fresh.write.mode("overwrite").parquet(batch_folder(self.path, batch_id))
-        return spark.read.parquet(batch_folder(self.path, batch_id))
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Every landed message, once."""
-        return spark.read.parquet(self.path).drop("batch_id")
-
-
 class BatchTable:
     """A table written one folder per micro-batch; replays overwrite their folder."""
 
@@ -114,10 +64,66 @@ class BatchTable:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         rows.write.mode("overwrite").parquet(batch_folder(self.path, batch_id))
 
+    def write_once(self, rows: DataFrame, batch_id: int) -> None:
+        """Write the batch unless an earlier attempt completed it.
+
+        A stream that reads this table knows its input by file, so it would
+        count a rewritten batch again.
+        """
+        done = BatchTable(f"{self.path}_done")
+        done.prepare(rows.sparkSession, "done boolean")
+        if done.last(rows.sparkSession) < batch_id:
+            self.write(rows, batch_id)
+            done.write(rows.sparkSession.createDataFrame([(True,)], "done boolean"), batch_id)
+
+    def last(self, spark: SparkSession) -> int:
+        """The id of the last batch with rows; -1 before the first."""
+        return spark.read.parquet(self.path).agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
+
     def read(self, spark: SparkSession, keep_batch_id: bool = False) -> DataFrame:
         rows = spark.read.parquet(self.path)
         return rows if keep_batch_id else rows.drop("batch_id")
 
+    def newest(self, spark: SparkSession) -> DataFrame:
+        """The rows of the last batch alone."""
+        return spark.read.parquet(batch_folder(self.path, self.last(spark)))
+
+
+class Landing(BatchTable):
+    """Distinct messages, one folder per micro-batch, under ``path``.
+
+    ``once`` keeps completed batches as they are, for landings that another stream reads.
+    """
+
+    def __init__(self, path: str, schema: str = MESSAGE_SCHEMA, once: bool = False):
+        super().__init__(path)
+        self.schema = schema
+        self.once = once
+
+    def prepare(self, spark: SparkSession) -> None:
+        """Create the empty opening folder so that history reads never fail."""
+        super().prepare(spark, self.schema)
+
+    def land(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Land the messages of ``batch`` not landed by an earlier batch; return them.
+
+        The batch's lowest and highest offset become a literal filter on the
+        landed folder, so Parquet statistics skip the history outside that
+        range, and the range is one row however many partitions a batch has.
+        """
+        spark = batch.sparkSession
+        fresh = batch.dropDuplicates(POSITION)
+        low, high = fresh.agg(F.min("offset"), F.max("offset")).first()
+        if low is not None:
+            earlier = spark.read.parquet(self.path).where((F.col("batch_id") < batch_id) & F.col("offset").between(low, high))
+            fresh = fresh.join(earlier.select(*POSITION), POSITION, "left_anti")
+        (self.write_once if self.once else self.write)(fresh, batch_id)
+        return spark.read.parquet(batch_folder(self.path, batch_id))
+
+    def read_stream(self, spark: SparkSession) -> DataFrame:
+        """The landed rows as a stream for further queries; run it once landing has ended."""
+        return spark.readStream.schema(self.schema).parquet(f"{self.path}/batch_id=*")
+
 
 class BatchCounts(BatchTable):
     """Input rows per micro-batch, counted while the batch is processed."""
@@ -144,45 +150,6 @@ class BatchCounts(BatchTable):
         return counts.select(F.col("batch_id").cast("bigint").alias("batch_id"), "rows")
 
 
-class RunningTotals:
-    """A complete table of running sums per key, one snapshot per micro-batch.
-
-    The snapshot of batch N is the snapshot of batch N-1 plus batch N's own
-    partial sums.  Batch ids follow one another without gaps, and a failed
-    batch is replayed under its own id, so snapshot N-1 exists whenever
-    batch N runs.
-    """
-
-    def __init__(self, path: str, keys: Sequence[str], sums: Sequence[str], schema: str):
-        self.path = path.rstrip("/")
-        self.keys = list(keys)
-        self.sums = list(sums)
-        self.schema = schema
-
-    def update(self, partial: DataFrame, batch_id: int) -> None:
-        spark = partial.sparkSession
-        if batch_id == 0:
-            previous = spark.createDataFrame([], self.schema)
-        else:
-            previous = spark.read.parquet(batch_folder(self.path, batch_id - 1))
-        merged = (
-            previous.select(*self.keys, *self.sums)
-            .unionByName(partial.select(*self.keys, *self.sums))
-            .groupBy(*self.keys)
-            .agg(*[F.sum(c).alias(c) for c in self.sums])
-        )
-        merged.write.mode("overwrite").parquet(batch_folder(self.path, batch_id))
-
-    def current(self, spark: SparkSession) -> DataFrame:
-        """The newest snapshot (empty before the first batch)."""
-        try:
-            snapshots = spark.read.parquet(self.path)
-        except Exception:
-            return spark.createDataFrame([], self.schema)
-        newest = snapshots.agg(F.max("batch_id").alias("batch_id"))
-        return snapshots.join(F.broadcast(newest), "batch_id", "left_semi").select(*self.keys, *self.sums)
-
-
 def to_console(
     stream: DataFrame,
     checkpoint: str,

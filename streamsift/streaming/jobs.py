@@ -1,8 +1,9 @@
 """Structured Streaming jobs over the landed message log and the flow log.
 
 Each job has two layers.  The ``run_*`` functions take an input folder (plus
-an optional file-name glob), any static tables they join with, and an output
-folder that holds the stream checkpoint and every table the job writes; a
+an optional file-name glob) or any stream with the message columns, whose own
+options cap its intake, any static tables they join with, and an output folder
+that holds the stream checkpoint and every table the job writes; a
 second call with the same output folder resumes from the checkpoint.  The
 short functions named after the jobs take a session and a folder of landed
 tables, stream the table found there, and return the job's final table.
@@ -33,19 +34,39 @@ from streamsift.session import run_dir
 from streamsift.sources import messages as msg
 from streamsift.sources import stores
 from streamsift.sources.tables import FLOW_SCHEMA, OFFSET_SCHEMA, read_table
-from streamsift.streaming.intake import BatchCounts, BatchTable, Landing, RunningTotals, run_to_end
+from streamsift.streaming.intake import BatchCounts, BatchTable, Landing, run_to_end
 
-MESSAGE_FILES = "topic_messages.parquet"
-FLOW_FILES = "traffic_flows.parquet"
 TAIL_GROUP, TAIL_TOPIC = "article-audit", art.ARTICLE_TOPIC
 SUBSCRIBED_TOPICS = (art.ARTICLE_TOPIC, ctr.ORDER_TOPIC)
 RESUME_TRIGGER_SECONDS = 1
 
+
+def landed_table(base: str, name: str) -> str:
+    """A path that a file stream can read whether the table is one file or a folder of part files.
+
+    The pattern matches the table alone; a plain path to a single file is refused by file streams.
+    """
+    return f"{base.rstrip('/')}/{name}.parque[t]"
+
+
+def _complete(aggregate: DataFrame, out: str) -> DataFrame:
+    """Run a streaming aggregation in complete mode; the whole table after its last batch.
+
+    Spark keeps the running state in the checkpoint; each batch's table is a snapshot.
+    """
+    spark = aggregate.sparkSession
+    snapshots = BatchTable(f"{out}/snapshots")
+    snapshots.prepare(spark, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in aggregate.schema))
+    writer = aggregate.writeStream.outputMode("complete").foreachBatch(lambda batch, bid: snapshots.write(batch, bid))
+    run_to_end(writer, f"{out}/checkpoint")
+    return snapshots.newest(spark)
+
+
 # Stream jobs ---------------------------------------------------------------
 
 
 def run_message_read(
-    spark: SparkSession, source: str, out: str, topics: Iterable[str], file_glob: str | None = None
+    spark: SparkSession, source: str | DataFrame, out: str, topics: Iterable[str], file_glob: str | None = None
 ) -> DataFrame:
     """Subscribe to ``topics`` from the earliest input; every message once, as read."""
     landing = Landing(f"{out}/landed")
@@ -56,7 +77,7 @@ def run_message_read(
     return landing.read(spark)
 
 
-def run_batch_counts(spark: SparkSession, source: str, out: str, file_glob: str | None = None) -> DataFrame:
+def run_batch_counts(spark: SparkSession, source: str | DataFrame, out: str, file_glob: str | None = None) -> DataFrame:
     """Copy the log per batch, recording each batch's input rows as it goes."""
     counts, copy = BatchCounts(f"{out}/counts"), BatchTable(f"{out}/copy")
 
@@ -68,7 +89,7 @@ def run_batch_counts(spark: SparkSession, source: str, out: str, file_glob: str
 
 
 def run_resume_copy(
-    spark: SparkSession, source: str, out: str, file_glob: str | None = None, trigger_seconds: int = RESUME_TRIGGER_SECONDS
+    spark: SparkSession, source: str | DataFrame, out: str, file_glob: str | None = None, trigger_seconds: int = RESUME_TRIGGER_SECONDS
 ) -> DataFrame:
     """Copy every row of the log, repeats kept, decoded to text, on a fixed trigger.
 
@@ -86,7 +107,7 @@ def run_resume_copy(
 
 def run_topic_tail(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     out: str,
     starts: DataFrame,
     group_id: str,
@@ -125,19 +146,13 @@ def run_topic_tail(
     return msg.decode(landing.read(spark)).select("partition", "offset", "msg_key", "value")
 
 
-def run_word_count(spark: SparkSession, source: str, out: str, file_glob: str | None = None) -> DataFrame:
-    """Running token counts of the chat lines; every batch writes the complete table."""
-    landing = Landing(f"{out}/landed")
+def run_word_count(spark: SparkSession, source: str | DataFrame, out: str, file_glob: str | None = None) -> DataFrame:
+    """Running token counts of the chat lines: a stream lands distinct messages, a second one counts them."""
+    landing = Landing(f"{out}/landed", once=True)
     landing.prepare(spark)
-    totals = RunningTotals(f"{out}/totals", ["word"], ["count"], "word string, count bigint")
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        new = landing.land(batch, batch_id)
-        totals.update(words.count_words(words.tokens(new)), batch_id)
-
     stream = msg.read_stream(spark, source, words.CHAT_TOPIC, file_glob=file_glob)
-    run_to_end(stream.writeStream.foreachBatch(each), f"{out}/checkpoint")
-    return totals.current(spark)
+    run_to_end(stream.writeStream.foreachBatch(lambda batch, bid: landing.land(batch, bid)), f"{out}/checkpoint")
+    return _complete(words.count_words(words.tokens(landing.read_stream(spark))), f"{out}/counts")
 
 
 def run_traffic_totals(spark: SparkSession, source: str, out: str, file_glob: str | None = None) -> DataFrame:
@@ -147,41 +162,36 @@ def run_traffic_totals(spark: SparkSession, source: str, out: str, file_glob: st
     checkpoint; complete output mode hands every trigger the whole table,
     which is kept as that batch's snapshot.
     """
-    snapshots = BatchTable(f"{out}/snapshots")
     reader = spark.readStream.schema(FLOW_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    totals = tr.per_source_totals(reader.parquet(source))
-    writer = totals.writeStream.outputMode("complete").foreachBatch(lambda batch, bid: snapshots.write(batch, bid))
-    run_to_end(writer, f"{out}/checkpoint")
-    every = snapshots.read(spark, keep_batch_id=True)
-    newest = every.agg(F.max("batch_id").alias("batch_id"))
-    return every.join(F.broadcast(newest), "batch_id", "left_semi").select("srcip", "flows", "downflow", "upflow")
+    return _complete(tr.per_source_totals(reader.parquet(source)), out).select("srcip", "flows", "downflow", "upflow")
 
 
 def _profiles_table(samples: DataFrame, path: str) -> DataFrame:
     """Train the language profiles once, before the stream starts."""
-    lang_ops.profiles_from_samples(samples).write.mode("ignore").parquet(path)
+    lang_ops.profiles_from_samples(samples, folds=None).write.mode("ignore").parquet(path)
     return samples.sparkSession.read.parquet(path)
 
 
 def run_language_counts(
-    spark: SparkSession, source: str, out: str, samples: DataFrame, file_glob: str | None = None
+    spark: SparkSession, source: str | DataFrame, out: str, samples: DataFrame, file_glob: str | None = None
 ) -> DataFrame:
     """Running count of detected languages over accepted articles."""
     profiles = _profiles_table(samples, f"{out}/profiles")
     landing = Landing(f"{out}/landed")
     landing.prepare(spark)
-    totals = RunningTotals(f"{out}/totals", ["lang"], ["articles"], "lang string, articles bigint")
+    languages = Landing(f"{out}/languages", "lang string")
+    languages.prepare(spark)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         accepted = art.accepted(art.classify(landing.land(batch, batch_id)))
-        detected = lang_ops.detect(accepted, ["partition", "offset"], "content", profiles)
-        totals.update(detected.groupBy("lang").agg(F.count("*").alias("articles")), batch_id)
+        languages.write_once(lang_ops.detect(accepted, ["partition", "offset"], "content", profiles).select("lang"), batch_id)
 
     stream = msg.read_stream(spark, source, art.ARTICLE_TOPIC, file_glob=file_glob)
     run_to_end(stream.writeStream.foreachBatch(each), f"{out}/checkpoint")
-    return totals.current(spark)
+    counts = languages.read_stream(spark).groupBy("lang").agg(F.count("*").alias("articles"))
+    return _complete(counts, f"{out}/counts")
 
 
 def _newest_totals(rows: DataFrame, prefix: str = "") -> DataFrame:
@@ -197,7 +207,7 @@ def _newest_totals(rows: DataFrame, prefix: str = "") -> DataFrame:
 
 def run_counters(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     out: str,
     cells: DataFrame,
     file_glob: str | None = None,
@@ -259,7 +269,7 @@ def run_counters(
     return _newest_totals(state.read(spark, keep_batch_id=True))
 
 
-def run_lookup(spark: SparkSession, source: str, out: str, cells: DataFrame, file_glob: str | None = None) -> DataFrame:
+def run_lookup(spark: SparkSession, source: str | DataFrame, out: str, cells: DataFrame, file_glob: str | None = None) -> DataFrame:
     """Join each order delta with its product's counter row, hit or miss."""
     rows_path = f"{out}/counter_rows"
     cellops.current(cells.where(F.col("table_name") == ctr.COUNTER_TABLE)).write.mode("ignore").parquet(rows_path)
@@ -277,7 +287,7 @@ def run_lookup(spark: SparkSession, source: str, out: str, cells: DataFrame, fil
     return found.read(spark)
 
 
-def run_to_cells(spark: SparkSession, source: str, out: str, file_glob: str | None = None, tz: str = "UTC") -> DataFrame:
+def run_to_cells(spark: SparkSession, source: str | DataFrame, out: str, file_glob: str | None = None, tz: str = "UTC") -> DataFrame:
     """Put accepted articles into the wide-column 'articles' table as they stream in.
 
     Each cell's version is its message offset and carries its partition;
@@ -287,6 +297,8 @@ def run_to_cells(spark: SparkSession, source: str, out: str, file_glob: str | No
     table = f"{out}/{ARTICLE_TABLE}"
     landing = Landing(f"{out}/landed")
     landing.prepare(spark)
+    puts_table = BatchTable(table)
+    puts_table.prepare(spark, "row_key string, qualifier string, version bigint, value binary, partition int")
 
     def each(batch: DataFrame, batch_id: int) -> None:
         accepted = art.accepted(art.classify(landing.land(batch, batch_id)))
@@ -295,15 +307,11 @@ def run_to_cells(spark: SparkSession, source: str, out: str, file_glob: str | No
             rows.withColumn("_version", F.col("offset")), "id", art.STORE_FIELDS, ARTICLE_TABLE, ARTICLE_FAMILY,
             "_version", extra=["partition"],
         )
-        puts.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        puts_table.write(puts.select("row_key", "qualifier", "version", "value", "partition"), batch_id)
 
     stream = msg.read_stream(spark, source, art.ARTICLE_TOPIC, file_glob=file_glob)
     run_to_end(stream.writeStream.foreachBatch(each), f"{out}/checkpoint")
-    try:
-        cells = spark.read.parquet(table)
-    except Exception:
-        return spark.createDataFrame([], "row_key string, qualifier string, value string")
-    newest = cells.groupBy("row_key", "qualifier").agg(
+    newest = puts_table.read(spark).groupBy("row_key", "qualifier").agg(
         F.max_by(F.col("value"), F.struct("version", "partition")).alias("value")
     )
     return newest.select("row_key", "qualifier", F.col("value").cast("string").alias("value"))
@@ -311,7 +319,7 @@ def run_to_cells(spark: SparkSession, source: str, out: str, file_glob: str | No
 
 def run_article_ingest(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     out: str,
     store: DataFrame,
     samples: DataFrame,
@@ -333,10 +341,7 @@ def run_article_ingest(
     profiles = _profiles_table(samples, f"{out}/profiles")
     lang_ops.require_language(profiles, target)
     keyed = stores.KeyedStore(f"{out}/store")
-    try:
-        spark.read.parquet(keyed.base_path)
-    except Exception:
-        keyed.create(store.select(*stores.DOC_COLUMNS), "offset bigint, partition int")
+    keyed.create(store.select(*stores.DOC_COLUMNS), "offset bigint, partition int")
     landing = Landing(f"{out}/landed")
     landing.prepare(spark)
     counts, rejects, commits = BatchCounts(f"{out}/counts"), BatchTable(f"{out}/rejects"), BatchTable(f"{out}/commits")
@@ -365,52 +370,52 @@ def run_article_ingest(
 
 
 def message_stream_read(spark: SparkSession, base: str) -> DataFrame:
-    return run_message_read(spark, base, run_dir(spark, "message_stream_read"), SUBSCRIBED_TOPICS, MESSAGE_FILES)
+    return run_message_read(spark, landed_table(base, "topic_messages"), run_dir(spark, "message_stream_read"), SUBSCRIBED_TOPICS)
 
 
 def stream_batch_counts(spark: SparkSession, base: str) -> DataFrame:
-    return run_batch_counts(spark, base, run_dir(spark, "stream_batch_counts"), MESSAGE_FILES)
+    return run_batch_counts(spark, landed_table(base, "topic_messages"), run_dir(spark, "stream_batch_counts"))
 
 
 def stream_resume(spark: SparkSession, base: str) -> DataFrame:
-    return run_resume_copy(spark, base, run_dir(spark, "stream_resume"), MESSAGE_FILES)
+    return run_resume_copy(spark, landed_table(base, "topic_messages"), run_dir(spark, "stream_resume"))
 
 
 def stream_topic_tail(spark: SparkSession, base: str, group_id: str = TAIL_GROUP, topic: str = TAIL_TOPIC) -> DataFrame:
     log = read_table(spark, base, "topic_messages")
     resume = off.resume_positions(read_table(spark, base, "consumer_offsets"), off.bounds(msg.for_topics(log, topic)))
     starts = off.group_starts(resume, group_id, topic)
-    return run_topic_tail(spark, base, run_dir(spark, "stream_topic_tail"), starts, group_id, topic, MESSAGE_FILES)
+    return run_topic_tail(spark, landed_table(base, "topic_messages"), run_dir(spark, "stream_topic_tail"), starts, group_id, topic)
 
 
 def stream_word_count(spark: SparkSession, base: str) -> DataFrame:
-    return run_word_count(spark, base, run_dir(spark, "stream_word_count"), MESSAGE_FILES)
+    return run_word_count(spark, landed_table(base, "topic_messages"), run_dir(spark, "stream_word_count"))
 
 
 def stream_traffic_totals(spark: SparkSession, base: str) -> DataFrame:
-    return run_traffic_totals(spark, base, run_dir(spark, "stream_traffic_totals"), FLOW_FILES)
+    return run_traffic_totals(spark, landed_table(base, "traffic_flows"), run_dir(spark, "stream_traffic_totals"))
 
 
 def stream_language_counts(spark: SparkSession, base: str) -> DataFrame:
     samples = read_table(spark, base, "lang_samples")
-    return run_language_counts(spark, base, run_dir(spark, "stream_language_counts"), samples, MESSAGE_FILES)
+    return run_language_counts(spark, landed_table(base, "topic_messages"), run_dir(spark, "stream_language_counts"), samples)
 
 
 def stream_counters(spark: SparkSession, base: str) -> DataFrame:
     cells = read_table(spark, base, "cell_store")
-    return run_counters(spark, base, run_dir(spark, "stream_counters"), cells, MESSAGE_FILES)
+    return run_counters(spark, landed_table(base, "topic_messages"), run_dir(spark, "stream_counters"), cells)
 
 
 def stream_lookup(spark: SparkSession, base: str) -> DataFrame:
     cells = read_table(spark, base, "cell_store")
-    return run_lookup(spark, base, run_dir(spark, "stream_lookup"), cells, MESSAGE_FILES)
+    return run_lookup(spark, landed_table(base, "topic_messages"), run_dir(spark, "stream_lookup"), cells)
 
 
 def stream_to_cells(spark: SparkSession, base: str) -> DataFrame:
-    return run_to_cells(spark, base, run_dir(spark, "stream_to_cells"), MESSAGE_FILES)
+    return run_to_cells(spark, landed_table(base, "topic_messages"), run_dir(spark, "stream_to_cells"))
 
 
 def stream_article_ingest(spark: SparkSession, base: str) -> DataFrame:
     store = read_table(spark, base, "article_index")
     samples = read_table(spark, base, "lang_samples")
-    return run_article_ingest(spark, base, run_dir(spark, "stream_article_ingest"), store, samples, MESSAGE_FILES)
+    return run_article_ingest(spark, landed_table(base, "topic_messages"), run_dir(spark, "stream_article_ingest"), store, samples)
