@@ -210,23 +210,20 @@ def near_duplicates(
 def without_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: the one with the lowest doc_id.
 
-    Of rows that repeat an id inside a group one stays.
+    Rows that repeat both id and text count as one document.
     """
     found = saved(near_duplicates(docs, threshold), "near_duplicates").where("links > 0")
     spare = saved(found.where("doc_id <> class_id").select("doc_id").distinct(), "spare_documents")
-    kept = docs.join(spare, "doc_id", "left_anti")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id").join(spare, "doc_id", "left_anti")
     repeated = saved(
-        found.where("doc_id = class_id or doc_id is null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated_documents"
-    )
-    if repeated.isEmpty():
-        return kept.select(docs.columns)
-    same = F.col("doc_id").eqNullSafe(F.col("again"))
-    again = repeated.select(F.col("doc_id").alias("again"))
-    return (
-        kept.join(again, same, "left_anti")
-        .unionByName(kept.join(again, same, "left_semi").dropDuplicates(["doc_id"]))
-        .select(docs.columns)
+        found.where("doc_id = class_id or doc_id is null").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("again")),
+        "repeated_documents",
     )
+    if not repeated.isEmpty():
+        same = F.col("doc_id").eqNullSafe(F.col("again"))
+        copies = rows.join(repeated, same, "left_semi").withColumn("class", F.md5(F.lower("row.text")))
+        rows = rows.join(repeated, same, "left_anti").unionByName(copies.dropDuplicates(["doc_id", "class"]).drop("class"))
+    return rows.select("row.*")
 
 
 def document_groups(spark: SparkSession, base: str) -> DataFrame:

@@ -172,7 +172,7 @@ def _redraws(entities: DataFrame, key: str) -> DataFrame:
 
 
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
-    """``docs`` with surrogates in the column ``text`` and a new column ``entities``, the number of entities replaced."""
+    """``docs`` with surrogates in the column ``text`` and a column ``entities``, the number of entities replaced."""
     entities = F.coalesce(F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)), F.array().cast("array<string>"))
     redraws = saved(_redraws(docs.select(F.explode_outer(entities).alias("entity")).where("entity is not null"), key), "redrawn_surrogates")
     rows = docs.select(F.struct("*").alias("row"), entities.alias("found"))
@@ -191,7 +191,7 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     between = F.split(F.col("row").getField(text), ENTITY, -1)
     new = F.array_join(F.zip_with(between, surrogates, lambda b, s: F.concat(b, F.coalesce(s, F.lit("")))), "")
     old = F.col("row").getField(text)
-    kept = [F.when(F.size("found") > 0, new).otherwise(old).alias(c) if c == text else F.col("row").getField(c).alias(c) for c in docs.columns]
+    kept = [F.when(F.size("found") > 0, new).otherwise(old).alias(c) if c == text else F.col("row").getField(c).alias(c) for c in docs.columns if c != "entities"]
     return rows.select(*kept, F.size("found").alias("entities"))
 
 

@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -37,20 +38,23 @@ CODE_BITS = 16
 CHECKPOINT = 256
 BLOCK_IDS = 1 << 18
 # Pieces of text whose ids a task remembers; beyond it the task starts afresh.
-REMEMBERED = 800_000
+REMEMBERED = 1_200_000
 BLOCKS = "part int, block int, first bigint, doc_ids array<bigint>, lengths array<bigint>, checkpoints array<bigint>, bits binary"
-_PIECE = re.compile(r"\s*\S+|\s+")
-# Python takes these for blanks, the tokenizer's split pattern does not.
-_ODD_BLANK = re.compile("[\x1c-\x1f]")
+_SINGLE_BLANK = re.compile(r"(?<=\S) (?=\S)")
+
+
+def _firm(word: str) -> bool:
+    """Whether the word begins and ends with something other than white space."""
+    return bool(word) and not word[0].isspace() and not word[-1].isspace()
 
 
 class TextEncoder:
-    """Encodes whole texts and remembers the ids of each piece of text.
+    """Encodes whole texts and remembers the ids of each word.
 
-    The tokenizer's split pattern always cuts between a character and the
-    blank after it, so the ids of a text are those of its pieces (blanks and
-    the word after them) joined.  New pieces are encoded together and told
-    apart by the number of bytes that each id stands for.
+    The tokenizer's split pattern always cuts between a character and a
+    single blank after it, so the ids of a text are those of its words, each
+    with the blank before it, joined.  New words are encoded together and
+    told apart by the number of bytes that each id stands for.
     """
 
     def __init__(self, vocabulary: str):
@@ -62,32 +66,52 @@ class TextEncoder:
         self.width[list(ids.values())] = [len(t) for t in ids]
         self.known: dict[str, bytes] = {}
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind)
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, self.kind) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, pieces: set[str]) -> None:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        joined = [p for p in pieces if p[0].isspace()]
-        for piece in pieces.difference(joined):
-            self.known[piece] = self._ids(piece).tobytes()
-        for start in range(0, len(joined), 2000):
-            part = joined[start : start + 2000]
-            ids = self._ids("".join(part))
-            ends = np.cumsum([len(p.encode()) for p in part])
+    def _learn(self, words: list[str]) -> None:
+        for start in range(0, len(words), 2000):
+            part = [" " + w for w in words[start : start + 2000]]
+            ids = self._ids(["".join(part)])[0]
+            ends = np.cumsum([len(w.encode()) for w in part])
             cuts = (np.searchsorted(np.cumsum(self.width[ids]), ends) + 1) * ids.itemsize
             packed, begin = ids.tobytes(), 0
-            for piece, cut in zip(part, cuts.tolist(), strict=True):
-                self.known[piece] = packed[begin:cut]
+            for word, cut in zip(words[start : start + 2000], cuts.tolist(), strict=True):
+                self.known[word] = packed[begin:cut]
                 begin = cut
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The packed ids of each text, without the end id."""
         texts = [t or "" for t in texts]
-        pieces = [[] if _ODD_BLANK.search(t) else _PIECE.findall(t) for t in texts]
-        self._learn(set().union(*pieces).difference(self.known) if len(self.known) <= REMEMBERED else set().union(*pieces))
+        words = [t.split(" ") for t in texts]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        self._learn([w for w in set().union(*words).difference(self.known) if _firm(w)])
         known = self.known.__getitem__
-        return [b"".join(map(known, p)) if p or not t else self._ids(t).tobytes() for t, p in zip(texts, pieces, strict=True)]
+        ends = [i.tobytes() for i in self._ids([e for w in words for e in (w[0], " " + w[-1])])]
+        out = []
+        for text, own, first, last in zip(texts, words, ends[::2], ends[1::2], strict=True):
+            try:
+                if len(own) < 2 or not (_firm(own[0][-1:]) and _firm(own[-1][:1])):
+                    raise KeyError
+                out.append(first + b"".join(map(known, own[1:-1])) + last)
+            except KeyError:  # white space beside a blank, where a cut could change the ids
+                out.append(self._spaced(text))
+        return out
+
+    def _spaced(self, text: str) -> bytes:
+        own = _SINGLE_BLANK.split(text)
+        if len(own) < 2:
+            return self._ids([text])[0].tobytes()
+        self._learn(list(set(own[1:-1]).difference(self.known)))
+        first, last = (i.tobytes() for i in self._ids([own[0], " " + own[-1]]))
+        return first + b"".join(map(self.known.__getitem__, own[1:-1])) + last
+
+
+@lru_cache(1)
+def _encoder(vocabulary: str) -> TextEncoder:
+    """One encoder for all tasks of a worker process, so that later tasks find most pieces known."""
+    return TextEncoder(vocabulary)
 
 
 def code_lengths(counts: np.ndarray, limit: int) -> np.ndarray:
@@ -161,7 +185,7 @@ def _tokenised(docs: DataFrame, vocabulary: str) -> DataFrame:
     @F.pandas_udf("binary")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = TextEncoder(shared.value)
+        encoder = _encoder(shared.value)
         end = np.array([END], encoder.kind).tobytes()
         for batch in batches:
             texts = batch.tolist()

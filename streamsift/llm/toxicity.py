@@ -183,10 +183,10 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """``docs`` with a column ``toxicity`` from 0 to 1; other columns of any name pass through."""
+    """``docs`` with a column ``toxicity`` from 0 to 1, in place of any it has; all other columns pass through."""
     if model.trees is None:
         return docs.withColumn("toxicity", F.lit(model.share))
-    names = [f"`{c}`" for c in docs.columns]
+    names = [f"`{c}`" for c in docs.columns if c != "toxicity"]
     values = _feature_column(docs.sparkSession, model.lexicon, text)
     judged = model.trees.transform(docs.select(F.struct(*names).alias("row"), array_to_vector(values).alias("features")))
     curve = (model.raw, model.calibrated)

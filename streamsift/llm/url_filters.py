@@ -66,7 +66,7 @@ def _expression(rule: Column) -> Column:
 
 def judge(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFrame:
     """``pages`` with host, path and ``fit``, the winning row of ``rules`` (rule, verdict, priority), or null."""
-    parts = pages.withColumn("host", url_host(F.col(url))).withColumn("path", url_path(F.col(url)))
+    parts = pages.drop("fit").withColumn("host", url_host(F.col(url))).withColumn("path", url_path(F.col(url)))
     addresses = parts.select("host", "path").where("host <> ''").distinct().withColumn("address", F.concat("host", "path"))
     words = addresses.select("*", F.explode(F.array_append(F.array_distinct(F.split("address", "[^A-Za-z0-9]+")), F.lit("*"))).alias("word"))
     ruled = rules.distinct().withColumn("word", F.explode_outer(F.regexp_extract_all("rule", F.lit(_WHOLE_WORD), F.lit(1))))
