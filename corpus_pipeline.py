@@ -9,6 +9,7 @@ the token files and returns what they hold for each document.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamsift.llm import decontamination, language_id, mixing, ngram_join, token_files
 from streamsift.session import saved
@@ -17,8 +18,8 @@ from streamsift.sources.tables import read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents in one of the labelled languages; text without letters or unlike any of them goes."""
-    found = language_id.identify(docs, language_id.train(docs))
-    return found.where("not language.rejected").select(docs.columns)
+    found = language_id.identify(docs.select(F.struct("*").alias("row"), "text"), language_id.train(docs))
+    return found.where("not language.rejected").select("row.*")
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -33,7 +34,8 @@ def free_of_benchmarks(spark: SparkSession, docs: DataFrame, base: str) -> DataF
 
 def standard_mixture(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """A sample with the standard token shares of sources, languages and topics."""
-    return mixing.mixed_documents(docs).select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", "source", "lang")
+    return mixing.mixed_documents(rows).select("row.*")
 
 
 def token_output(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
