@@ -20,6 +20,8 @@ import json
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamsift.operators.history import with_previous
+
 OFFSET_TEXT = r"\A[+-]?[0-9]+\z"
 BLANK_TEXT = r"\A\s*\z"
 
@@ -181,6 +183,33 @@ def next_offsets(batch: DataFrame, group_id: str, committed_at: Column | None =
     )
 
 
+def commit_moves(history: DataFrame) -> DataFrame:
+    """How often each group's saved position moved forwards, backwards (a reset) or not at all, per partition.
+
+    Repeated rows are one commit.  Commits without a readable 64-bit position
+    are counted and passed over.  At equal times the smaller position comes first.
+    """
+    keys = ["group_id", "topic", "partition"]
+    text = F.col("saved_offset")
+    position = F.when(text.rlike(OFFSET_TEXT), text.try_cast("bigint"))
+    commits = history.select(*keys, "saved_offset", "committed_at").distinct().withColumn("position", position)
+    totals = commits.groupBy(*keys).agg(
+        F.count("*").alias("commits"), F.count_if(F.col("position").isNull()).alias("unreadable")
+    )
+    readable = commits.where("position is not null").select(*keys, "committed_at", "position")
+    moves = with_previous(readable, keys, ["committed_at", "position"], "position", F.date_trunc("hour", "committed_at"))
+    back = F.col("position") < F.col("previous")
+    counted = moves.groupBy(*keys).agg(
+        F.count_if(F.col("position") > F.col("previous")).alias("forwards"),
+        F.count_if(back).alias("backwards"),
+        F.count_if(F.col("position") == F.col("previous")).alias("unchanged"),
+        F.max(F.when(back, F.col("committed_at"))).alias("last_reset"),
+    )
+    return totals.join(counted, keys, "left").select(
+        *keys, "commits", "unreadable", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("forwards", "backwards", "unchanged")], "last_reset"
+    )
+
+
 def gaps(messages: DataFrame, bucket_bits: int = 20) -> DataFrame:
     """Every run of missing offsets inside each partition's range.
 

@@ -124,6 +124,11 @@ def counters_apply(spark: SparkSession, base: str) -> DataFrame:
     return written
 
 
+def cells_version_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of every product counter, with the change from the one before."""
+    return ctr.version_changes(read_table(spark, base, "counter_history"))
+
+
 def lookup_hits(spark: SparkSession, base: str) -> DataFrame:
     return lookup.hits(topic(spark, base, ctr.ORDER_TOPIC), cell_store(spark, base), ctr.COUNTER_TABLE)
 

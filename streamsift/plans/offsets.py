@@ -54,6 +54,11 @@ def message_duplicates(spark: SparkSession, base: str) -> DataFrame:
     return off.duplicates(log(spark, base))
 
 
+def consumer_commit_history(spark: SparkSession, base: str) -> DataFrame:
+    """Forward moves and resets of every group's saved position, from its whole commit history."""
+    return off.commit_moves(read_table(spark, base, "commit_history"))
+
+
 def _text_rows(messages: DataFrame) -> DataFrame:
     return msg.decode(messages).select("partition", "offset", "msg_key", "value")
 
@@ -160,6 +165,24 @@ def offset_backfill(spark: SparkSession, base: str) -> DataFrame:
 
 # Reference SQL (DuckDB, tables registered as views under their own names).
 
+COMMIT_MOVES_SQL = """
+WITH commits AS (
+    SELECT DISTINCT group_id, topic, partition, saved_offset, committed_at,
+           CASE WHEN regexp_full_match(saved_offset, '[+-]?[0-9]+') THEN TRY_CAST(saved_offset AS BIGINT) END AS position
+    FROM commit_history
+),
+moves AS (
+    SELECT *, lag(position) OVER (
+        PARTITION BY group_id, topic, partition, position IS NULL ORDER BY committed_at, position) AS previous
+    FROM commits
+)
+SELECT group_id, topic, partition, count(*) AS commits, count(*) FILTER (position IS NULL) AS unreadable,
+       count(*) FILTER (position > previous) AS forwards, count(*) FILTER (position < previous) AS backwards,
+       count(*) FILTER (position = previous) AS unchanged, max(committed_at) FILTER (position < previous) AS last_reset
+FROM moves
+GROUP BY group_id, topic, partition
+"""
+
 PARTITION_BOUNDS_SQL = """
 SELECT topic, partition, min("offset") AS earliest, max("offset") + 1 AS end_offset,
        count(DISTINCT "offset") AS messages, count(*) AS rows

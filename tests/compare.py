@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ["topic_messages", "consumer_offsets", "traffic_flows", "cell_store", "article_index", "lang_samples"]
+TABLES = ["topic_messages", "consumer_offsets", "traffic_flows", "cell_store", "article_index", "lang_samples", "commit_history"]
 
 
 def _norm(value):

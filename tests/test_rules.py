@@ -12,7 +12,7 @@ from streamsift.operators import counters as ctr
 from streamsift.operators import offsets as off
 from streamsift.plans import offsets as plans
 from streamsift.streaming import jobs
-from tests.compare import assert_same, rows_of
+from tests.compare import assert_same, duckdb_rows, rows_of
 
 MESSAGES = "topic string, partition int, offset bigint, msg_key binary, payload binary, msg_ts timestamp"
 COMMITS = "group_id string, topic string, partition int, saved_offset string, committed_at timestamp"
@@ -83,6 +83,20 @@ def test_backfill_ends_although_a_commit_lies_ahead_of_the_clock(spark, out_dir)
     assert sorted(r.offset for r in landed.collect()) == [102, 103, 104, 105, 106]
 
 
+def test_counter_versions_show_their_changes(spark):
+    hour = 1 << 22
+    values = [(1, 5), (2, 12), (3, None), (hour, 20), (3 * hour, 18), (3 * hour, 18)]
+    cells = [("product_counters", "p", "i", "accountNum", v, b"" if n is None else n.to_bytes(4, "big")) for v, n in values]
+    table = spark.createDataFrame(cells, "table_name string, row_key string, family string, qualifier string, version bigint, value binary")
+    found = ctr.version_changes(table).orderBy("version").select("seq", "value", "change").collect()
+    assert [tuple(r) for r in found] == [(1, 5, None), (2, 12, 7), (3, None, None), (4, 20, None), (5, 18, -2)]
+
+
+def test_commit_history_matches_its_sql(spark, small, odd):
+    for base in (small, odd):
+        assert_same(rows_of(plans.consumer_commit_history(spark, base)), duckdb_rows(base, plans.COMMIT_MOVES_SQL))
+
+
 def test_group_without_commits_replays_everything(spark, out_dir):
     spark.createDataFrame(message_rows(4) * 2, MESSAGES).write.parquet(f"{out_dir}/topic_messages.parquet")
     spark.createDataFrame([], COMMITS).write.parquet(f"{out_dir}/consumer_offsets.parquet")
