@@ -9,8 +9,8 @@
 * ``next_offsets``: the commit a group records after processing a batch,
   keyed by each message's own topic and partition.
 
-Every table here has one row per partition (times groups), so joins against
-it broadcast: its size is bounded by the partition count, not by the data.
+Tables with one row per partition are broadcast: their size is bounded by the
+partition count, not by the data.
 """
 
 from __future__ import annotations
@@ -122,21 +122,31 @@ def bounded_slice(messages: DataFrame, starts: DataFrame, n: int) -> DataFrame:
     ).drop("start")
 
 
-def lag(resume: DataFrame, messages: DataFrame) -> DataFrame:
+def lag(resume: DataFrame, messages: DataFrame, bucket_bits: int = 20) -> DataFrame:
     """Lag and pending messages per group and partition.
 
     lag = end_offset - resume_offset; pending counts the distinct offsets
     held at or after the resume offset, fewer than lag where offsets have gaps.
+
+    Every position is counted once, whatever the number of groups: resume
+    offsets are sorted in among the held offsets of their bucket of
+    2**bucket_bits values, and the buckets after it are added up.
     """
-    positions = messages.select("topic", "partition", "offset").distinct()
-    starts = resume.select("group_id", "topic", "partition", "resume_offset")
-    pending = (
-        positions.join(F.broadcast(starts), ["topic", "partition"])
-        .where(F.col("offset") >= F.col("resume_offset"))
-        .groupBy("group_id", "topic", "partition")
-        .agg(F.count("*").alias("pending"))
+    keys = ["topic", "partition"]
+    held = messages.select(*keys, "offset").distinct().withColumn("held", F.lit(1))
+    starts = resume.select(*keys, F.col("resume_offset").alias("offset")).distinct().withColumn("held", F.lit(0))
+    marks = held.unionByName(starts).withColumn("bucket", F.shiftright("offset", bucket_bits))
+    inside_w = Window.partitionBy(*keys, "bucket").orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, 0)
+    # One row per non-empty bucket: a small table even for huge partitions.
+    later_w = Window.partitionBy(*keys).orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    later = marks.groupBy(*keys, "bucket").agg(F.sum("held").alias("n")).select(
+        *keys, "bucket", F.coalesce(F.sum("n").over(later_w), F.lit(0)).alias("later")
+    )
+    inside = marks.withColumn("inside", F.sum("held").over(inside_w)).where(F.col("held") == 0)
+    pending = inside.join(later, [*keys, "bucket"]).select(
+        *keys, F.col("offset").alias("resume_offset"), (F.col("inside") + F.col("later")).alias("pending")
     )
-    return resume.join(pending, ["group_id", "topic", "partition"], "left").select(
+    return resume.join(pending, [*keys, "resume_offset"], "left").select(
         "group_id",
         "topic",
         "partition",

@@ -53,3 +53,17 @@ def test_start_offsets_document(spark):
     starts = spark.createDataFrame([(0, 15), (1, 5), (12, 0)], "partition int, start bigint")
     text = off.starting_offsets_text(starts, "t")
     assert json.loads(text) == {"t": {"0": 15, "1": 5, "12": 0}}
+
+
+def test_pending_counts_held_offsets_across_buckets(spark):
+    starts = [("a", "t", 0, 15), ("b", "t", 0, 10), ("c", "t", 0, 30), ("d", "t", 0, 17), ("e", "t", 1, 5), ("f", "t", 1, 9), ("a2", "t", 0, 15)]
+    ends = {0: 30, 1: 9}
+    resume = spark.createDataFrame(
+        [(*s, ends[s[2]]) for s in starts], "group_id string, topic string, partition int, resume_offset bigint, end_offset bigint"
+    )
+    held = {0: P0, 1: P1}
+    want = {(g, p): (ends[p] - start, sum(o >= start for o in held[p])) for g, _, p, start in starts}
+    for bits in (1, 2, 20):
+        got = off.lag(resume, log(spark), bucket_bits=bits).collect()
+        assert len(got) == len(starts)
+        assert {(r.group_id, r.partition): (r.lag, r.pending) for r in got} == want
