@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamsift.functions.cells import int32_from_bytes, int32_hex, text_to_bytes
@@ -125,13 +125,23 @@ def from_rows(
     )
 
 
-def write(cells: DataFrame, path: str, batch_id: int | None = None) -> None:
-    """Write cells to a cell table folder.
+def newest_version(cells: DataFrame) -> int:
+    """The highest version in ``cells``, 0 when there is none."""
+    return cells.agg(F.max("version")).first()[0] or 0
+
+
+def version_after(newest: int) -> Column:
+    """The version of a put made now: the clock's milliseconds, or just after ``newest`` if that lies ahead."""
+    return F.greatest(F.unix_millis(F.current_timestamp()), F.lit(newest + 1).cast("bigint"))
+
+
+def write(cells: DataFrame, path: str, batch_id: int | None = None, extra: Iterable[str] = ()) -> None:
+    """Write cells to a cell table folder, with the ``extra`` columns that order puts of one version.
 
     With a ``batch_id`` the cells replace that batch's own sub-folder, so a
     replayed batch rewrites the same files instead of adding versions twice.
     """
-    out = cells.select("table_name", "row_key", "family", "qualifier", "version", "value")
+    out = cells.select("table_name", "row_key", "family", "qualifier", "version", "value", *extra)
     if batch_id is None:
         out.write.mode("append").parquet(path)
     else:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,20 +78,19 @@ def article_put_cells(articles: DataFrame, tz: str = "UTC") -> DataFrame:
 
 
 def cells_put(spark: SparkSession, base: str) -> DataFrame:
-    """Put a batch of article cells over the opening cells; highest version wins."""
-    out = run_dir(spark, "cells_put")
+    """Put a batch of article cells over the opening cells and read the table back; highest version wins.
+
+    Each cell is stored with its message's position, so that any later reader resolves equal versions alike.
+    """
+    table = f"{run_dir(spark, 'cells_put')}/{ARTICLE_TABLE}"
+    order = ["from_batch", "offset", "partition"]
     opening = store_cells(read_table(spark, base, "article_index"))
     puts = article_put_cells(art.accepted(art.classify(topic(spark, base, art.ARTICLE_TOPIC))))
-    cellops.write(opening, f"{out}/articles")
-    cellops.write(puts, f"{out}/articles")
-    ordered = opening.select(
-        "row_key", "qualifier", "version", "value", F.lit(False).alias("from_batch"),
-        F.lit(None).cast("bigint").alias("offset"), F.lit(None).cast("int").alias("partition"),
-    ).unionByName(
-        puts.select("row_key", "qualifier", "version", "value", F.lit(True).alias("from_batch"), "offset", "partition")
-    )
-    rank = F.struct("version", "from_batch", "offset", "partition")
-    best = ordered.groupBy("row_key", "qualifier").agg(F.max_by(F.struct("version", "value", "from_batch"), rank).alias("c"))
+    unplaced = {"offset": F.lit(None).cast("bigint"), "partition": F.lit(None).cast("int")}
+    cellops.write(opening.withColumns({"from_batch": F.lit(False), **unplaced}), table, extra=order)
+    cellops.write(puts.withColumn("from_batch", F.lit(True)), table, extra=order)
+    newest = F.max_by(F.struct("version", "value", "from_batch"), F.struct("version", *order))
+    best = spark.read.parquet(table).groupBy("row_key", "qualifier").agg(newest.alias("c"))
     return best.select(
         "row_key", "qualifier", F.col("c.version").alias("version"),
         F.col("c.value").cast("string").alias("value"), F.col("c.from_batch").alias("from_batch"),
@@ -104,8 +101,7 @@ def profile_updates_apply(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "profile_updates_apply")
     cells = cell_store(spark, base)
     puts = prof.puts(topic(spark, base, prof.PROFILE_TOPIC))
-    # A put is newer than every stored cell: it is versioned at write time.
-    version = F.lit(int(time.time() * 1000)).cast("bigint")
+    version = cellops.version_after(cellops.newest_version(cells.where(F.col("table_name") == prof.PEOPLE_TABLE)))
     cellops.write(prof.as_cells(puts, version), f"{out}/people")
     return prof.apply(cells, spark.read.parquet(f"{out}/people").select(
         "row_key", "qualifier", F.col("value").cast("string").alias("value")
@@ -115,11 +111,12 @@ def profile_updates_apply(spark: SparkSession, base: str) -> DataFrame:
 def counters_apply(spark: SparkSession, base: str) -> DataFrame:
     """All order deltas added to stored counters, unknown products inserted at zero."""
     out = run_dir(spark, "counters_apply")
+    cells = cell_store(spark, base)
     sums = ctr.delta_sums(ctr.deltas(topic(spark, base, ctr.ORDER_TOPIC)))
-    totals = ctr.apply(ctr.opening(cell_store(spark, base)), sums, insert_missing=True)
+    totals = ctr.apply(ctr.opening(cells), sums, insert_missing=True)
     totals.write.parquet(f"{out}/totals")
     written = spark.read.parquet(f"{out}/totals")
-    version = F.lit(int(time.time() * 1000)).cast("bigint")
+    version = cellops.version_after(cellops.newest_version(cells.where(F.col("table_name") == ctr.COUNTER_TABLE)))
     cellops.write(ctr.as_cells(written, version), f"{out}/counter_cells")
     return written
 

@@ -230,6 +230,7 @@ def run_counters(
         "product_id", F.col("o_account").alias("account_num"), F.col("o_amount").alias("amount_num")
     )
     opening.write.mode("ignore").parquet(f"{state.path}/batch_id=-1")
+    newest = cellops.newest_version(cells.where(F.col("table_name") == ctr.COUNTER_TABLE))
     cell_out = f"{out}/counter_cells"
     landing = Landing(f"{out}/landed")
     landing.prepare(spark)
@@ -262,7 +263,7 @@ def run_counters(
         if batch_id % snapshot_every == 0:
             _newest_totals(totals_through(batch_id, False)).write.mode("overwrite").parquet(f"{snapshots}/batch_id={batch_id}")
         written = spark.read.parquet(f"{state.path}/batch_id={batch_id}")
-        cellops.write(ctr.as_cells(written, F.unix_millis(F.current_timestamp())), cell_out, batch_id)
+        cellops.write(ctr.as_cells(written, cellops.version_after(newest + batch_id)), cell_out, batch_id)
 
     stream = msg.read_stream(spark, source, ctr.ORDER_TOPIC, file_glob=file_glob)
     run_to_end(stream.writeStream.foreachBatch(each), f"{out}/checkpoint")
