@@ -31,3 +31,21 @@ def with_previous(rows: DataFrame, keys: list[str], order: list[str], value: str
         (F.col("before") + F.col("place")).cast("int").alias("seq"),
         F.when(F.col("place") == 1, F.col("last")[value]).otherwise(F.col("inner")).alias("previous"),
     )
+
+
+def with_running_sums(rows: DataFrame, keys: list[str], order: list[str], values: list[str], bucket: Column) -> DataFrame:
+    """``rows`` with each of ``values`` added up from the key's first row to this one, as ``running_<value>``.
+
+    ``bucket`` cuts a history into spans as in ``with_previous``: sums run
+    inside a span and the spans before it are added as one row each, so a key
+    with very many rows is spread over many tasks.
+    """
+    cut = rows.withColumn("bucket", bucket)
+    earlier = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    spans = cut.groupBy(*keys, "bucket").agg(*[F.sum(v).alias(v) for v in values])
+    before = spans.select(*keys, "bucket", *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"before_{v}") for v in values])
+    within = Window.partitionBy(*keys, "bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    inner = cut.select("*", *[F.sum(v).over(within).alias(f"inner_{v}") for v in values])
+    return inner.join(before, [*keys, "bucket"]).select(
+        *rows.columns, *[(F.col(f"before_{v}") + F.col(f"inner_{v}")).alias(f"running_{v}") for v in values]
+    )

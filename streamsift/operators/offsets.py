@@ -15,6 +15,7 @@ partition count, not by the data.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 from pyspark.sql import Column, DataFrame, Window
@@ -181,6 +182,13 @@ def commit_time(history: DataFrame) -> Column:
     return now if newest is None else F.greatest(now, F.lit(newest) + F.expr("INTERVAL 0.000001 SECOND"))
 
 
+def positions_at(messages: DataFrame, moment: dt.datetime) -> DataFrame:
+    """partition and start: the first offset written at or after ``moment``, else the partition's end."""
+    return messages.groupBy("partition").agg(
+        F.coalesce(F.min(F.when(F.col("msg_ts") >= F.lit(moment), F.col("offset"))), F.max("offset") + 1).alias("start")
+    )
+
+
 def next_offsets(batch: DataFrame, group_id: str, committed_at: Column | None = None) -> DataFrame:
     """Commit rows for one processed batch: largest offset + 1 per topic partition."""
     when = committed_at if committed_at is not None else F.current_timestamp()

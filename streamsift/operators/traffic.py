@@ -8,10 +8,11 @@ of its own whose flow count is 0, because flows count non-null addresses.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamsift.functions.times import format_epoch_seconds
+from streamsift.functions.times import MAX_EPOCH_MILLIS, MIN_EPOCH_MILLIS, format_epoch_seconds
+from streamsift.operators.history import with_previous
 
 INDEX_PREFIX = "flowlog-"
 INDEX_DATE_FORMAT = "yyyy.MM.dd"
@@ -130,8 +131,6 @@ def top_talkers(flows: DataFrame, k: int = 10) -> DataFrame:
     )
     # Ordering then limiting plans as a per-task top-k merged once.
     top = per_source.orderBy(F.col("bytes").desc(), F.col("srcip").asc()).limit(k)
-    from pyspark.sql import Window
-
     rank = F.row_number().over(Window.orderBy(F.col("bytes").desc(), F.col("srcip").asc()))
     return top.select(rank.cast("int").alias("rank"), "srcip", "bytes", "flows")
 
@@ -188,6 +187,67 @@ def proto_variants(flows: DataFrame) -> DataFrame:
     return flows.groupBy(F.lower(F.trim("proto")).alias("protocol"), "proto").agg(F.count("*").alias("flows"))
 
 
+def documents(flows: DataFrame) -> DataFrame:
+    """Each document once: of rows with one doc_id, the whole row from the index whose name sorts last."""
+    columns = [c for c in flows.columns if c != "doc_id"]
+    newest = flows.groupBy("doc_id").agg(F.max_by(F.struct(*columns), "index_name").alias("row"))
+    return newest.select("doc_id", "row.*")
+
+
+def filing_day() -> Column:
+    """The UTC date a flow started; without a usable start the date in its index name, null if there is none."""
+    start = F.col("starttime")
+    usable = start.between(MIN_EPOCH_MILLIS // 1000, MAX_EPOCH_MILLIS // 1000)
+    named = F.regexp_extract("index_name", r"[0-9]{4}\.[0-9]{2}\.[0-9]{2}\z", 0)
+    return F.when(usable, F.date_from_unix_date(F.floor(start / 86400).cast("int"))).otherwise(
+        F.translate(named, ".", "-").try_cast("date")
+    )
+
+
+def beacons(flows: DataFrame, least_starts: int = 10) -> DataFrame:
+    """How regularly each source contacts each destination, for pairs with ``least_starts`` distinct start times.
+
+    ``irregularity`` is the spread of the gaps between neighbouring starts
+    relative to their mean: 0 for a contact made like clockwork, about 1 for
+    one made at random.  Histories are compared day by day, so no task sorts
+    all starts of a busy pair.
+    """
+    pair = ["srcip", "dstip"]
+    starts = flows.select(*pair, "starttime").dropna().distinct()
+    gaps = with_previous(starts, pair, ["starttime"], "starttime", F.floor(F.col("starttime") / 86400))
+    gap = F.col("starttime") - F.col("previous")
+    found = gaps.groupBy(*pair).agg(
+        F.count("*").alias("starts"),
+        F.min("starttime").alias("first_start"),
+        F.max("starttime").alias("last_start"),
+        F.avg(gap).alias("mean_gap"),
+        F.stddev_pop(gap).alias("spread"),
+    )
+    return found.where(F.col("starts") >= least_starts).select(
+        *pair, "starts", "first_start", "last_start", "mean_gap", (F.col("spread") / F.col("mean_gap")).alias("irregularity")
+    )
+
+
+def upload_spikes(flows: DataFrame, times: int = 10, least_hours: int = 24) -> DataFrame:
+    """Hours in which a source uploads more than ``times`` its usual amount, the median over its active hours.
+
+    Sources active in fewer than ``least_hours`` hours are not judged.  The
+    median runs over one row per source and hour, never over flows.
+    """
+    start = F.col("starttime")
+    hourly = (
+        documents(flows.select("doc_id", "index_name", "srcip", "starttime", "upflow"))
+        .where("srcip is not null and starttime is not null")
+        .groupBy("srcip", (start - F.pmod(start, F.lit(3600))).alias("hour_start"))
+        .agg(F.count("*").alias("flows"), F.sum(F.coalesce("upflow", F.lit(0))).alias("upload"))
+    )
+    source = Window.partitionBy("srcip")
+    judged = hourly.select(
+        "*", F.median("upload").over(source).alias("usual"), F.count("*").over(source).alias("hours")
+    )
+    return judged.where((F.col("hours") >= least_hours) & (F.col("upload") > times * F.col("usual"))).drop("hours")
+
+
 def distinct_sources_approx(flows: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct source addresses per index."""
     return flows.groupBy("index_name").agg(

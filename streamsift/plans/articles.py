@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from streamsift.functions.text import utf16_units
@@ -10,6 +10,7 @@ from streamsift.functions.times import epoch_millis, epoch_seconds, format_epoch
 from streamsift.operators import articles as art
 from streamsift.operators import language as lang_ops
 from streamsift.operators import offsets as off
+from streamsift.operators.history import with_previous
 from streamsift.session import run_dir
 from streamsift.sources import messages as msg
 from streamsift.sources import stores
@@ -120,7 +121,7 @@ def articles_by_source_day(spark: SparkSession, base: str, min_len: int = MIN_CO
     )
 
 
-def docs_with_order(articles: DataFrame, tz: str = "UTC") -> DataFrame:
+def docs_with_order(articles: DataFrame, tz: str = "UTC", *more: Column) -> DataFrame:
     return articles.select(
         F.col("id").alias("doc_id"),
         "url",
@@ -131,6 +132,7 @@ def docs_with_order(articles: DataFrame, tz: str = "UTC") -> DataFrame:
         "types",
         "offset",
         "partition",
+        *more,
     )
 
 
@@ -153,6 +155,38 @@ def documents_append(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{out}/documents")
 
 
+def write_history(stored: DataFrame, articles: DataFrame, out: str, tz: str = "UTC") -> DataFrame:
+    """Every version of each document with the period in which it was current.
+
+    ``stored`` documents count from ``indexed_at`` and accepted ``articles``
+    from their message's time, so a late message takes its place in the past.
+    Of versions from one moment a message beats the stored document, and
+    among messages the highest (offset, partition) wins.
+    """
+    spark = stored.sparkSession
+    opening = stored.select(*stores.DOC_COLUMNS, F.col("indexed_at").alias("valid_from"), F.lit(None).cast("bigint").alias("offset"), F.lit(None).cast("int").alias("partition"))
+    revisions = docs_with_order(articles, tz, F.col("msg_ts").alias("valid_from")).select(*opening.columns)
+    values = [c for c in stores.DOC_COLUMNS if c != "doc_id"]
+    newest = F.max_by(F.struct(*values), F.struct("offset", "partition")).alias("doc")
+    versions = opening.unionByName(revisions).groupBy("doc_id", "valid_from").agg(newest)
+    versions.select("doc_id", "valid_from", "doc.*").write.parquet(f"{out}/versions")
+    versions = spark.read.parquet(f"{out}/versions")
+    # Counted backwards, the version before a row is the one that replaced it.
+    back = versions.select("doc_id", "valid_from", (-F.unix_micros("valid_from")).alias("back"))
+    periods = with_previous(back, ["doc_id"], ["back"], "valid_from", F.shiftright("back", 36))
+    ends = periods.select("doc_id", "valid_from", F.col("previous").alias("valid_to"))
+    history = versions.join(ends, ["doc_id", "valid_from"]).select("doc_id", "valid_from", "valid_to", *values)
+    history.write.parquet(f"{out}/history")
+    return spark.read.parquet(f"{out}/history")
+
+
+def article_store_history(spark: SparkSession, base: str) -> DataFrame:
+    """The article store with all its versions, readable as of any moment."""
+    messages = msg.for_topics(read_table(spark, base, "topic_messages"), art.ARTICLE_TOPIC)
+    articles = art.accepted(art.classify(messages))
+    return write_history(read_table(spark, base, "article_index"), articles, run_dir(spark, "article_store_history"))
+
+
 def ingest_articles(
     spark: SparkSession,
     messages: DataFrame,
@@ -359,3 +393,22 @@ FROM classified
 WHERE reason IS NULL
   AND length(content) + length(regexp_replace(content, '[^\\x{10000}-\\x{10FFFF}]', '', 'g')) > 20
 """
+
+DOCUMENT_PERIODS_SQL = _CLASSIFIED_ARTICLES_SQL + """
+, versions AS (
+    SELECT doc_id, indexed_at AS valid_from, url, title, content, "timestamp", source_name, types, -1 AS o, -1 AS p
+    FROM article_index
+    UNION ALL
+    SELECT c.id, m.msg_ts, c.url, c.title, c.content,
+           strftime(make_timestamp(CAST(c."timestamp" AS BIGINT) * 1000), '%Y-%m-%d %H:%M:%S'), c.source_name, c.types,
+           c."offset", c.partition
+    FROM classified c
+    JOIN (SELECT DISTINCT partition, "offset", msg_ts FROM topic_messages WHERE topic = 'article-records') m
+      USING (partition, "offset")
+    WHERE c.reason IS NULL
+),
+single AS (SELECT * FROM versions QUALIFY row_number() OVER (PARTITION BY doc_id, valid_from ORDER BY o DESC, p DESC) = 1)
+SELECT doc_id, valid_from, lead(valid_from) OVER (PARTITION BY doc_id ORDER BY valid_from) AS valid_to,
+       url, title, content, "timestamp", source_name, types
+FROM single
+"""

@@ -121,6 +121,27 @@ def counters_apply(spark: SparkSession, base: str) -> DataFrame:
     return written
 
 
+def write_ledger(cells: DataFrame, messages: DataFrame, out: str) -> DataFrame:
+    """Apply distinct order messages one by one to the counters in ``cells``; the ledger of all deltas.
+
+    The last counters of each product touched are written as new cells to
+    ``out``/counter_cells.  A run whose ``cells`` include them goes on from there.
+    """
+    spark = cells.sparkSession
+    ctr.ledger(ctr.opening(cells), ctr.deltas(messages)).write.parquet(f"{out}/ledger")
+    ledger = spark.read.parquet(f"{out}/ledger")
+    last = F.max_by(F.struct(F.col("account_after").alias("account_num"), F.col("amount_after").alias("amount_num")), F.struct("offset", "partition"))
+    version = cellops.version_after(cellops.newest_version(cells.where(F.col("table_name") == ctr.COUNTER_TABLE)))
+    totals = ledger.groupBy("product_id").agg(last.alias("c")).select("product_id", "c.*")
+    cellops.write(ctr.as_cells(totals, version), f"{out}/counter_cells")
+    return ledger
+
+
+def order_ledger(spark: SparkSession, base: str) -> DataFrame:
+    """Every order delta with its product's counters before and after it."""
+    return write_ledger(cell_store(spark, base), topic(spark, base, ctr.ORDER_TOPIC), run_dir(spark, "order_ledger"))
+
+
 def cells_version_history(spark: SparkSession, base: str) -> DataFrame:
     """Every version of every product counter, with the change from the one before."""
     return ctr.version_changes(read_table(spark, base, "counter_history"))

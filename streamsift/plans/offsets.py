@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamsift.operators import offsets as off
-from streamsift.session import run_dir
+from streamsift.session import run_dir, saved
 from streamsift.sources import messages as msg
 from streamsift.sources.tables import read_table
 
@@ -14,6 +16,7 @@ SLICE_TOPIC, SLICE_SIZE = "article-records", 1000
 REPLAY_GROUP, REPLAY_TOPIC = "counter-updater", "order-deltas"
 BACKFILL_GROUP, BACKFILL_TOPIC, BACKFILL_SLICE = "word-counter", "chat-lines", 500
 START_GROUP, START_TOPIC = "article-indexer", "article-records"
+RESET_MOMENT = dt.datetime(2026, 3, 9, tzinfo=dt.timezone.utc)
 
 
 def log(spark: SparkSession, base: str) -> DataFrame:
@@ -106,7 +109,7 @@ def offset_commit(spark: SparkSession, base: str, group: str = REPLAY_GROUP, top
 def backfill(
     spark: SparkSession,
     messages: DataFrame,
-    saved: DataFrame,
+    opening_commits: DataFrame,
     group: str,
     topic: str,
     slice_size: int,
@@ -126,7 +129,7 @@ def backfill(
     bounds_path, commits_path = f"{out}/bounds", f"{out}/commits"
     off.bounds(msg.for_topics(messages, topic)).write.mode("ignore").parquet(bounds_path)
     part_bounds = spark.read.parquet(bounds_path)
-    opening = saved.where((F.col("group_id") == group) & (F.col("topic") == topic)).select(
+    opening = opening_commits.where((F.col("group_id") == group) & (F.col("topic") == topic)).select(
         "group_id", "topic", "partition", "saved_offset", "committed_at", F.lit(None).cast("int").alias("slice")
     )
     opening.write.mode("ignore").parquet(commits_path)
@@ -163,6 +166,45 @@ def offset_backfill(spark: SparkSession, base: str) -> DataFrame:
     return backfill(spark, log(spark, base), commits(spark, base), BACKFILL_GROUP, BACKFILL_TOPIC, BACKFILL_SLICE, out)
 
 
+def reset_to_time(messages: DataFrame, commits_path: str, group: str, topic: str, moment: dt.datetime) -> DataFrame:
+    """Commit the group's positions at ``moment`` to the table at ``commits_path``, so that it replays what came since.
+
+    Returns partition, new_offset, previous_offset (the saved text) and
+    to_replay, the number of messages at or after the new position.  Older
+    messages that lie behind it are replayed too.
+    """
+    history = messages.sparkSession.read.parquet(commits_path)
+    own = msg.for_topics(messages, topic)
+    starts = saved(off.positions_at(own, moment), "reset_positions")
+    before = off.current_positions(history.where((F.col("group_id") == group) & (F.col("topic") == topic)))
+    replayed = off.from_starts(own, starts).groupBy("partition").agg(F.count_distinct("offset").alias("to_replay"))
+    moves = starts.join(before.select("partition", "saved_offset"), "partition", "left").join(replayed, "partition", "left")
+    result = saved(
+        moves.select(
+            "partition",
+            F.col("start").alias("new_offset"),
+            F.col("saved_offset").alias("previous_offset"),
+            F.coalesce("to_replay", F.lit(0)).alias("to_replay"),
+        ),
+        "offset_resets",
+    )
+    starts.select(
+        F.lit(group).alias("group_id"),
+        F.lit(topic).alias("topic"),
+        "partition",
+        F.col("start").cast("string").alias("saved_offset"),
+        off.commit_time(history).alias("committed_at"),
+    ).write.mode("append").parquet(commits_path)
+    return result
+
+
+def offset_reset_to_time(spark: SparkSession, base: str) -> DataFrame:
+    """Move the article indexer back to the start of a day."""
+    path = f"{run_dir(spark, 'offset_reset_to_time')}/commits"
+    commits(spark, base).write.parquet(path)
+    return reset_to_time(log(spark, base), path, START_GROUP, START_TOPIC, RESET_MOMENT)
+
+
 # Reference SQL (DuckDB, tables registered as views under their own names).
 
 COMMIT_MOVES_SQL = """
@@ -266,3 +308,22 @@ FROM topic_messages
 GROUP BY topic, partition, "offset"
 HAVING count(*) > 1
 """
+
+DAY_START_RESET_SQL = """
+WITH messages AS (SELECT * FROM topic_messages WHERE topic = 'article-records'),
+moved AS (
+    SELECT partition,
+           coalesce(min("offset") FILTER (msg_ts >= TIMESTAMP '2026-03-09 00:00:00'), max("offset") + 1) AS new_offset
+    FROM messages GROUP BY partition
+),
+newest AS (
+    SELECT partition, saved_offset FROM consumer_offsets
+    WHERE group_id = 'article-indexer' AND topic = 'article-records'
+    QUALIFY row_number() OVER (
+        PARTITION BY partition ORDER BY committed_at DESC, TRY_CAST(saved_offset AS BIGINT) DESC NULLS LAST) = 1
+)
+SELECT p.partition, p.new_offset, n.saved_offset AS previous_offset,
+       (SELECT count(DISTINCT "offset") FROM messages m WHERE m.partition = p.partition AND m."offset" >= p.new_offset)
+           AS to_replay
+FROM moved p LEFT JOIN newest n USING (partition)
+"""

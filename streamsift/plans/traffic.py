@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamsift.operators import traffic as tr
+from streamsift.session import run_dir
+from streamsift.sources.daily import DailyTable
 from streamsift.sources.tables import read_table
 
 # 2026-03-09 00:00 to 01:00 UTC, and the whole of that day, in epoch seconds.
@@ -91,6 +93,23 @@ def traffic_flow_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
     return tr.flow_quantiles_approx(flows(spark, base))
 
 
+def traffic_beacons(spark: SparkSession, base: str) -> DataFrame:
+    """Regularity of the contacts between each source and destination, to find machines that call home."""
+    return tr.beacons(flows(spark, base))
+
+
+def traffic_upload_spikes(spark: SparkSession, base: str) -> DataFrame:
+    """Hours in which a source uploads far more than it usually does."""
+    return tr.upload_spikes(flows(spark, base))
+
+
+def flow_log_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """The flow log rebuilt as a table with one folder per start day, each document once."""
+    table = DailyTable(f"{run_dir(spark, 'flow_log_by_day')}/flows")
+    table.create(tr.documents(flows(spark, base)).withColumn("day", tr.filing_day()))
+    return table.read(spark)
+
+
 # Reference SQL (DuckDB, tables registered as views under their own names).
 # Each states what the job of the same subject returns, for tests.
 
@@ -212,3 +231,48 @@ FROM traffic_flows
 WHERE starttime IS NOT NULL
   AND strptime(right(index_name, 10), '%Y.%m.%d')::DATE <> CAST(epoch_ms(starttime * 1000) AS DATE)
 """
+
+CONTACT_REGULARITY_SQL = """
+WITH starts AS (
+    SELECT DISTINCT srcip, dstip, starttime FROM traffic_flows
+    WHERE srcip IS NOT NULL AND dstip IS NOT NULL AND starttime IS NOT NULL
+),
+gaps AS (
+    SELECT *, starttime - lag(starttime) OVER (PARTITION BY srcip, dstip ORDER BY starttime) AS gap FROM starts
+)
+SELECT srcip, dstip, count(*) AS starts, min(starttime) AS first_start, max(starttime) AS last_start,
+       avg(gap) AS mean_gap, stddev_pop(gap) / avg(gap) AS irregularity
+FROM gaps
+GROUP BY srcip, dstip
+HAVING count(*) >= 10
+"""
+
+_FLOW_DOCUMENTS_SQL = """
+WITH documents AS (
+    SELECT * FROM traffic_flows
+    QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY index_name DESC) = 1
+)
+"""
+
+UPLOAD_SPIKES_SQL = _FLOW_DOCUMENTS_SQL + """
+, hourly AS (
+    SELECT srcip, CAST(floor(starttime / 3600) * 3600 AS BIGINT) AS hour_start,
+           count(*) AS flows, CAST(sum(coalesce(upflow, 0)) AS BIGINT) AS upload
+    FROM documents
+    WHERE srcip IS NOT NULL AND starttime IS NOT NULL
+    GROUP BY ALL
+),
+usual AS (SELECT srcip, median(upload) AS usual FROM hourly GROUP BY srcip HAVING count(*) >= 24)
+SELECT srcip, hour_start, flows, upload, usual
+FROM hourly JOIN usual USING (srcip)
+WHERE upload > 10 * usual
+"""
+
+FLOWS_BY_START_DAY_SQL = _FLOW_DOCUMENTS_SQL + """
+SELECT CASE WHEN starttime BETWEEN -62135596800 AND 253402300799
+            THEN DATE '1970-01-01' + CAST(floor(starttime / 86400) AS INTEGER)
+            ELSE CAST(try_strptime(regexp_extract(index_name, '[0-9]{4}\\.[0-9]{2}\\.[0-9]{2}$'), '%Y.%m.%d') AS DATE)
+       END AS day,
+       doc_id, index_name, srcip, dstip, dstport, proto, starttime, endtime, downflow, upflow
+FROM documents
+"""

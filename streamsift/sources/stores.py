@@ -4,11 +4,13 @@ A keyed store is a base table plus one delta folder per written batch.
 Readers resolve the newest document per key with one aggregation, so an
 upsert never rewrites the base, and a replayed batch overwrites its own
 delta folder instead of adding rows.  Newer means a later batch, then the
-batch's own order columns.  ``compact`` folds the deltas into a new base.
+batch's own order columns.  ``compact`` folds the deltas into a new base; a small
+table of bases tells readers which one counts and which deltas it holds.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +54,15 @@ class KeyedStore:
     def deltas_path(self) -> str:
         return f"{self.path}/deltas"
 
+    @property
+    def bases_path(self) -> str:
+        return f"{self.path}/bases"
+
+    def _newest_base(self, spark: SparkSession) -> tuple[str, int]:
+        """The folder of the base that counts and the last batch folded into it."""
+        newest = F.max_by(F.struct("folder", "through"), "through").alias("b")
+        return tuple(spark.read.parquet(self.bases_path).agg(newest).select("b.*").first())
+
     def create(self, base: DataFrame, order_schema: str) -> None:
         """Write the opening documents as the base and an empty delta.
 
@@ -65,6 +76,8 @@ class KeyedStore:
         fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in base.select(*self.columns).schema)
         empty = spark.createDataFrame([], f"{fields}, {order_schema}")
         empty.write.mode("ignore").parquet(f"{self.deltas_path}/batch_id=-1")
+        first = spark.createDataFrame([("base", -1)], "folder string, through bigint")
+        first.write.mode("ignore").parquet(self.bases_path)
 
     def write_batch(self, updates: DataFrame, batch_id: int, order: Sequence[str]) -> None:
         """Write one batch's newest document per key to its own delta folder.
@@ -76,17 +89,30 @@ class KeyedStore:
         reduced.write.mode("overwrite").parquet(f"{self.deltas_path}/batch_id={batch_id}")
 
     def read(self, spark: SparkSession, order: Sequence[str]) -> DataFrame:
-        """The current documents, newest per key."""
-        base = spark.read.parquet(self.base_path)
-        deltas = spark.read.parquet(self.deltas_path)
+        """The current documents, newest per key; deltas that the base holds are not read."""
+        folder, through = self._newest_base(spark)
+        base = spark.read.parquet(f"{self.path}/{folder}")
+        deltas = spark.read.parquet(self.deltas_path).where(F.col("batch_id") > through)
         return upsert(base, deltas, self.key, ["batch_id", *order], self.columns)
 
-    def compact(self, spark: SparkSession, order: Sequence[str], order_schema: str, new_path: str) -> "KeyedStore":
-        """Write the resolved documents as the base of a new store at ``new_path``."""
-        resolved = self.read(spark, order)
-        store = KeyedStore(new_path, self.key, self.columns)
-        store.create(resolved, order_schema)
-        return store
+    def compact(self, spark: SparkSession, order: Sequence[str]) -> None:
+        """Fold the deltas written so far into a new base.
+
+        Readers switch to it once it is complete, so a failed run changes
+        nothing.  A delta written meanwhile has a later batch id and stays a
+        delta.  Without new deltas there is nothing to do.
+        """
+        current, folded = self._newest_base(spark)
+        deltas = spark.read.parquet(self.deltas_path).where(F.col("batch_id") > folded)
+        newest = deltas.agg(F.max("batch_id")).first()[0]
+        if newest is None:
+            return
+        folder = f"base-{uuid.uuid4().hex}"
+        base = spark.read.parquet(f"{self.path}/{current}")
+        resolved = upsert(base, deltas.where(F.col("batch_id") <= newest), self.key, ["batch_id", *order], self.columns)
+        resolved.write.parquet(f"{self.path}/{folder}")
+        entry = spark.createDataFrame([(folder, newest)], "folder string, through bigint")
+        entry.write.mode("append").parquet(self.bases_path)
 
 
 def append(docs: DataFrame, path: str) -> None:
