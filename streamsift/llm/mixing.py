@@ -8,7 +8,8 @@ expected token shares are the targets.  Where the data hold too little of a
 value to meet its target, all of it is taken and the others share the rest.
 
 Targets name values; all values without a target, null among them, share
-the rest.  So there are never more cells than combinations of targets,
+the rest.  Where the targets leave no rest, these values keep their share of
+the corpus and the targets divide what remains.  So there are never more cells than combinations of targets,
 whatever the data hold.  A target for a value that the data lack is left
 out and the others are scaled up.  An empty table gives an empty sample.
 """
@@ -70,6 +71,17 @@ def _bucket(column: str, shares: dict[str, float]) -> Column:
     return F.when(F.col(f"`{column}`").isin(list(shares)), F.col(f"`{column}`")).otherwise(REST)
 
 
+def _targets(present: list[str], held: np.ndarray, shares: dict[str, float]) -> np.ndarray:
+    """The target of each value in ``present``, which has the share ``held`` of the corpus."""
+    wanted = np.array([shares.get(v, 0.0) for v in present])
+    others = np.array([v not in shares for v in present])
+    if not others.any() or wanted.sum() == 0:
+        return wanted / wanted.sum() if wanted.sum() > 0 else held
+    rest = 1 - sum(shares.values())
+    rest = rest / (rest + wanted.sum()) if rest > 1e-9 else held[others].sum()
+    return np.where(others, rest * held / held[others].sum(), (1 - rest) * wanted / wanted.sum())
+
+
 def mix(docs: DataFrame, shares: dict[str, dict[str, float]], tokens: str, kept: float = KEPT, seed: int = SEED) -> DataFrame:
     """The documents drawn, with their ``probability``.
 
@@ -87,9 +99,9 @@ def mix(docs: DataFrame, shares: dict[str, dict[str, float]], tokens: str, kept:
     for r in sums:
         cells[tuple(v.index(r[n]) for v, n in zip(values, names, strict=True))] = r["tokens"]
     targets = []
-    for present, share in zip(values, shares.values(), strict=True):
-        wanted = np.array([share.get(v, max(0.0, 1 - sum(share.values()))) for v in present])
-        targets.append(wanted / wanted.sum() if wanted.sum() > 0 else np.full(len(present), 1 / len(present)))
+    for axis, (present, share) in enumerate(zip(values, shares.values(), strict=True)):
+        held = cells.sum(axis=tuple(a for a in range(cells.ndim) if a != axis)) / cells.sum()
+        targets.append(_targets(present, held, share))
     chances = rake(cells, targets, kept)
     probability = F.lit(0.0)
     for place in np.argwhere(cells > 0):

@@ -78,6 +78,14 @@ def test_mixture_keeps_odd_rows_out_and_columns_in(spark):
     assert mixing.mixed_documents(table.where("false")).count() == 0
 
 
+def test_languages_without_a_target_keep_their_share(spark):
+    langs = ["en", "de", "fr", "es", "it", None]
+    rows = [(i, "some words here", langs[i % 6], f"s{i % 7}") for i in range(3000)]
+    drawn = mixing.mixed_documents(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string"))
+    found = {r.lang: r["count"] for r in drawn.groupBy("lang").count().collect()}
+    assert abs((found["it"] + found[None]) / sum(found.values()) - 1 / 3) < 0.05 and found["en"] > 1.5 * found["de"]
+
+
 def test_shards_are_exact_and_lose_nothing(spark):
     table = docs(spark, [(i, f"text {i}") for i in range(995)] + ODD).repartition(7)
     rows = sharding.shuffled(table).select("document.doc_id", "document.text", "shard", "slot").collect()
