@@ -86,6 +86,20 @@ def test_languages_without_a_target_keep_their_share(spark):
     assert abs((found["it"] + found[None]) / sum(found.values()) - 1 / 3) < 0.05 and found["en"] > 1.5 * found["de"]
 
 
+@pytest.mark.parametrize("hot", ["news", None])
+def test_a_dominant_source_of_any_name_is_held_to_a_fifth(spark, hot):
+    rows = [(i, "some words here", "en", hot if i % 10 < 5 else f"s{i % 10}") for i in range(6000)]
+    drawn = mixing.mixed_documents(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string"))
+    found = {r.source: r["count"] / 3000 for r in drawn.groupBy("source").count().collect()}
+    assert abs(found.pop(hot) - 0.2) < 0.03 and len(found) == 5 and all(abs(s - 0.16) < 0.03 for s in found.values())
+
+
+def test_small_sources_keep_their_share(spark):
+    rows = [(i, "some words here", "en", f"src{i % 10}") for i in range(6000)]
+    drawn = mixing.mixed_documents(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string"))
+    assert all(abs(r["count"] / 3000 - 0.1) < 0.03 for r in drawn.groupBy("source").count().collect())
+
+
 def test_shards_are_exact_and_lose_nothing(spark):
     table = docs(spark, [(i, f"text {i}") for i in range(995)] + ODD).repartition(7)
     rows = sharding.shuffled(table).select("document.doc_id", "document.text", "shard", "slot").collect()
