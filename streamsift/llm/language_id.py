@@ -5,9 +5,12 @@ length 1.  Each language has several centroids, found by clustering its
 sample, so that different kinds of text in one language each have a near
 one.  A text gets the language of the centroid with the highest cosine.
 
-Rejection is by distance: a text is rejected when its best cosine is far
-below what the samples of its length reach, or when it holds no letter.  A
-text of a few trigrams says nothing by its distance and is kept.
+Rejection is by distance: a text is rejected when its best cosine is well
+below what unseen texts of its length and of a known language reach, or when
+it holds no letter.  How far below is learned by leaving out each language in
+turn: the bound lies halfway between its texts, which only the other
+languages' centroids then judge, and those of known languages.  A text of a
+few trigrams says nothing by its distance and is kept.
 
 Null, empty and letterless texts get language ``und``, score 0 and are
 rejected.  An empty training table gives a model that answers ``und`` for
@@ -33,10 +36,14 @@ BUCKETS = 1 << BUCKET_BITS
 # The fit uses about this many labelled texts, the same number for each language.
 SAMPLE_ROWS = 3000
 CENTROIDS = 4
+# A centroid stands for at least this share of its language's sample, so a few texts in another language get none.
+LEAST_SHARE = 0.1
 # Texts with fewer trigrams are never rejected for their distance.
 LEAST_GRAMS = 24
-# A text is rejected below this share of the cosine that 99 % of the samples of its length reach.
-REJECT_SHARE = 0.3
+# The usual cosine is the one that all but this share of the texts in a known language reach.
+KNOWN_TAIL = 0.01
+# This share of a left-out language's texts is passed over: some hold passages in another language.
+STRANGE_TAIL = 0.05
 CHUNK = 1 << 20
 
 
@@ -62,7 +69,7 @@ def trigram_counts(text: str | None) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Trained weights: one centroid a row, its language, trigram weights, and the lowest usual cosine by length."""
+    """Trained weights: one centroid a row, its language, trigram weights, and the lowest accepted cosine by length."""
 
     languages: tuple[str, ...]
     centroids: np.ndarray
@@ -94,7 +101,7 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 
 def _clustered(rows: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
-    """Spherical k-means from well-separated starting rows."""
+    """Spherical k-means from well-separated starting rows; centres of a few stray rows are left out."""
     chosen = [0]
     nearest = rows @ rows[0]
     while len(chosen) < min(k, len(rows)):
@@ -104,7 +111,33 @@ def _clustered(rows: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
     for _ in range(rounds):
         own = (rows @ centres.T).argmax(axis=1)
         centres = _unit(np.stack([rows[own == c].sum(axis=0) if (own == c).any() else centres[c] for c in range(len(centres))]))
-    return centres
+    held = np.bincount((rows @ centres.T).argmax(axis=1), minlength=len(centres))
+    return centres[held >= LEAST_SHARE * len(rows)]
+
+
+def _floors(rows: np.ndarray, langs: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text lengths and the cosine below which a text of each length is rejected.
+
+    Every other text is held out.  It is compared with the centroids of the rest, with and without those of its own language.
+    """
+    held_out = np.arange(len(rows)) % 2 == 1
+    if not held_out.any():
+        return np.zeros(1), np.zeros(1)
+    known, strange = np.zeros(len(rows)), np.zeros(len(rows))
+    present = np.unique(langs[~held_out])
+    for lang in present:
+        cosines = (rows @ _clustered(rows[~held_out & (langs == lang)], CENTROIDS).T).max(axis=1)
+        known = np.maximum(known, cosines)
+        strange = np.where(langs == lang, strange, np.maximum(strange, cosines))
+    known, strange, langs, length = known[held_out], strange[held_out], langs[held_out], length[held_out]
+    near = length.round()
+    steps = np.array([b for b in np.unique(near) if (near == b).sum() >= 20] or [0.0])
+    usual = np.array([np.quantile(known[near == b] if (near == b).any() else known, KNOWN_TAIL) for b in steps])
+    # Without a second language nothing is known of strange texts, and their share is 0.
+    share = strange / np.maximum(np.interp(length, steps, usual), 1e-12)
+    long = 2**length > LEAST_GRAMS
+    reached = max((np.quantile(share[long & (langs == lang)], 1 - STRANGE_TAIL) for lang in np.unique(langs[long])), default=0.0)
+    return steps, usual * (1 + min(1.0, reached)) / 2
 
 
 def _fit(sample: pd.DataFrame) -> pd.DataFrame:
@@ -114,15 +147,10 @@ def _fit(sample: pd.DataFrame) -> pd.DataFrame:
     idf = (np.log((1 + len(weights)) / (1 + (weights > 0).sum(axis=0))) + 1).astype(np.float32)
     rows = _unit(weights * idf)
     parts = [("idf", None, idf.tobytes())]
-    reached = np.zeros(len(rows), np.float32)
     for lang, own in sample.groupby("lang").indices.items():
-        centres = _clustered(rows[own], CENTROIDS).astype(np.float32)
-        reached[own] = (rows[own] @ centres.T).max(axis=1)
-        parts += [("centroid", lang, c.tobytes()) for c in centres]
-    length = np.log2(1 + sample["grams"].to_numpy())
-    steps = [b for b in np.unique(length.round()) if (length.round() == b).sum() >= 20] or [0.0]
-    usual = [np.quantile(reached[length.round() == b], 0.01) if (length.round() == b).any() else 0.0 for b in steps]
-    parts += [("lengths", None, np.array(steps, np.float32).tobytes()), ("floors", None, np.array(usual, np.float32).tobytes())]
+        parts += [("centroid", lang, c.tobytes()) for c in _clustered(rows[own], CENTROIDS).astype(np.float32)]
+    steps, floors = _floors(rows, sample["lang"].to_numpy(), np.log2(1 + sample["grams"].to_numpy()))
+    parts += [("lengths", None, steps.astype(np.float32).tobytes()), ("floors", None, floors.astype(np.float32).tobytes())]
     return pd.DataFrame(parts, columns=["part", "lang", "numbers"])
 
 
@@ -159,7 +187,7 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
         np.stack([np.frombuffer(c, np.float32) for _, c in centroids]),
         numbers["idf"],
         numbers["lengths"],
-        numbers["floors"] * REJECT_SHARE,
+        numbers["floors"],
     )
 
 

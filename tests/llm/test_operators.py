@@ -235,6 +235,20 @@ def test_language_is_found_and_strange_text_rejected(spark, spoken):
     assert {r.language.lang_pred for r in empty.collect()} == {"und"}
 
 
+def test_unseen_language_in_the_same_script_is_rejected(spark):
+    # Made-up languages: each has its own syllables and shares a third of its words with the others.
+    own = {lang: words(lang, 150, "abcdefghijklmnop") for lang in ("xx", "yy", "zz", "shared")}
+
+    def text(lang, seed):
+        draw = random.Random(seed)
+        return " ".join(draw.choice(own["shared" if draw.random() < 0.33 else lang]) for _ in range(80))
+
+    rows = [(i, text(lang, f"{lang}{i}"), lang) for lang in ("xx", "yy") for i in range(200)]
+    model = language_id.train(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    rejected = {lang: model.predict([text(lang, f"new {lang}{i}") for i in range(100)])["rejected"].mean() for lang in ("xx", "yy", "zz")}
+    assert rejected["zz"] > 0.95 and rejected["xx"] < 0.05 and rejected["yy"] < 0.05
+
+
 def test_toxic_texts_are_told_from_clean_ones(spark):
     slurs = {0: ["vilewort"], 4: ["vilewort", "nastling"], 8: ["nastling"]}
     rows = [(i, " ".join(words(i, 60) + slurs.get(i % 12, []) + ["you"]), int(i % 12 in slurs)) for i in range(900)]
