@@ -54,12 +54,15 @@ class TextEncoder:
     The tokenizer's split pattern always cuts between a character and a
     single blank after it, so the ids of a text are those of its words, each
     with the blank before it, joined.  New words are encoded together and
-    told apart by the number of bytes that each id stands for.
+    told apart by the number of bytes that each id stands for.  Texts that
+    hold one of the tokenizer's added tokens, such as an end mark, are encoded
+    whole, since these are matched before the text is split.
     """
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) or "(?!)")
         ids = self.tokenizer.get_vocab()
         self.kind = "<u2" if max(ids.values()) < 1 << 16 else "<u4"
         self.width = np.zeros(max(ids.values()) + 1, np.int64)
@@ -83,14 +86,18 @@ class TextEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The packed ids of each text, without the end id."""
         texts = [t or "" for t in texts]
-        words = [t.split(" ") for t in texts]
+        whole = [bool(self.added.search(t)) for t in texts]
+        words = [[""] if w else t.split(" ") for t, w in zip(texts, whole, strict=True)]
         if len(self.known) > REMEMBERED:
             self.known.clear()
         self._learn([w for w in set().union(*words).difference(self.known) if _firm(w)])
         known = self.known.__getitem__
         ends = [i.tobytes() for i in self._ids([e for w in words for e in (w[0], " " + w[-1])])]
         out = []
-        for text, own, first, last in zip(texts, words, ends[::2], ends[1::2], strict=True):
+        for text, uncut, own, first, last in zip(texts, whole, words, ends[::2], ends[1::2], strict=True):
+            if uncut:
+                out.append(self._ids([text])[0].tobytes())
+                continue
             try:
                 if len(own) < 2 or not (_firm(own[0][-1:]) and _firm(own[-1][:1])):
                     raise KeyError

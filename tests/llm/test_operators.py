@@ -198,9 +198,9 @@ def test_token_files_return_the_library_ids(spark):
     draw = random.Random(6)
     marks = [" ", "  ", "\n", "\t", "\r", "\x1c", "\xa0", "\u3000", "a", "Bc", "'s", "12", "!", "é", "漢字", "<|endoftext|>"]
     texts = [(i, "".join(draw.choices(marks, k=draw.randrange(30)))) for i in range(300)] + [(900, None), (901, LONG), (901, LONG)]
+    texts += [(902, "a<|endoftext|>b"), (903, "one two <|endoftext|> three four")]
     found = sorted(token_files.token_digest(docs(spark, texts).repartition(5)).collect(), key=lambda r: r.start)
     tokenizer, start = Tokenizer.from_str(vocabulary), 0
-    tokenizer.encode_special_tokens = True
     for row, (doc_id, text) in zip(found, texts, strict=True):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         assert tuple(row) == (doc_id, start, len(ids), zlib.crc32(ids.tobytes()))
