@@ -1,9 +1,12 @@
 """Personal data replaced by surrogates.
 
-Detected entities are e-mail addresses, phone numbers, IPv4 addresses, card
-numbers, secrets that follow a word such as ``token =``, and names of people
-that a title or a common given name marks.  Each gets a replacement derived
-from a secret key:
+Detected entities are e-mail addresses, international and grouped national
+phone numbers, IPv4 and IPv6 addresses, card numbers, IBANs, secrets that
+follow a word such as ``token =``, and names of people that a title or a
+common given name marks, with up to three words after it.  Not detected are
+people without such a mark, phone numbers written as one run of digits without
+a plus sign, postal addresses, dates of birth and identity numbers.  Each
+entity gets a replacement derived from a secret key:
 
 * It has the type and the format of the original: punctuation, country code,
   top-level domain, title, capitals and script stay, and a given name is
@@ -37,18 +40,26 @@ GIVEN_NAMES = [
     "Анна Мария Елена Ольга Наталья Татьяна Ирина Светлана".split(),
 ]
 TITLES = "Mr Mrs Ms Miss Herr Frau Monsieur Madame Señor Señora Г-н Г-жа".split()
+# Words inside a surname that stay as they are.
+PARTICLES = "van von der den de del la le du di da".split()
 # Syllables of invented surnames, 16 for each script.
 LATIN = "bar den fel gor hal jan kir lor mon nev pol ral sen tor vel wen".split()
 CYRILLIC = "бар ден фел гор хал жан кир лор мон нев пол рал сен тор вел зен".split()
 
 _GIVEN = "|".join(n for names in GIVEN_NAMES for n in names)
+_PARTICLES = rf"(?:(?:{'|'.join(PARTICLES)}) ){{0,2}}"
+_HEX = "[0-9A-Fa-f]{1,4}"
 PATTERNS = {
     "email": r"(?<![._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     "secret": r"(?i:token|secret|password|api_?key)\s{0,3}[=:]\s{0,3}[\"']?[A-Za-z0-9_-]{12,}+",
     "phone": r"(?:(?<!\+)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4})(?!\d)",
+    "national phone": r"(?<![.,+-])(?:\d{3}([ .-])\d{3}\1\d{4}|0\d([ .-])\d\d(?:\2\d\d){3}|0\d{2,4}[ /-]\d{3,4}[ -]?\d{3,4})(?![\p{L}\p{N}]|[.,-]\d)",
     "ip": r"(?<!\.)(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\p{L}\p{N}]|\.\d)",
+    "ip6": rf"(?:(?:{_HEX}:){{7}}{_HEX}|(?=[A-Fa-f:]*\d){_HEX}(?::{_HEX}){{0,6}}::(?:{_HEX}(?::{_HEX}){{0,5}})?)(?![\p{{L}}\p{{N}}:]|\.\d)",
+    "iban": r"(?=(?:[A-Z ]*\d){10})[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?![\p{L}\p{N}])",
+    "long card": r"(?<![.-])\d{4}[ -]\d{6}[ -]\d{4,5}(?![\p{L}\p{N}])",
     "card": r"(?<![.-])\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?![\p{L}\p{N}])",
-    "name": rf"(?=\p{{Lu}})(?:(?:{'|'.join(TITLES)})\.? (?:(?:{_GIVEN}) )?|(?:{_GIVEN}) )\p{{Lu}}[\p{{L}}'-]*+",
+    "name": rf"(?=\p{{Lu}})(?:(?:{'|'.join(TITLES)})\.? (?:(?:{_GIVEN}) )?|(?:{_GIVEN}) )(?:\p{{Lu}}\. )?{_PARTICLES}\p{{Lu}}[\p{{L}}'-]*+(?: {_PARTICLES}\p{{Lu}}[\p{{L}}'-]++){{0,2}}",
 }
 # No entity begins inside a word.  Where two types begin at one place, the first in this order wins.
 ENTITY = r"(?<![\p{L}\p{N}])(?:" + "|".join(PATTERNS.values()) + ")"
@@ -57,10 +68,13 @@ ENTITY = r"(?<![\p{L}\p{N}])(?:" + "|".join(PATTERNS.values()) + ")"
 def _kind(entity: Column) -> Column:
     return (
         F.when(entity.rlike(r"^[^\s=:]+@"), "email")
+        .when(entity.rlike(r"^[0-9A-Fa-f]{1,4}:[0-9A-Fa-f:]+$"), "ip6")
         .when(entity.rlike(r"[=:]"), "secret")
         .when(entity.rlike(r"^[+(]"), "phone")
-        .when(entity.contains("."), F.when(entity.rlike(r"^[\d.]+$"), "ip").otherwise("name"))
-        .when(entity.rlike(r"^\d"), "card")
+        .when(entity.rlike(r"^\d{1,3}(?:\.\d{1,3}){3}$"), "ip")
+        .when(entity.rlike(r"^(?:\d\D?){13}"), "card")
+        .when(entity.rlike(r"^\d"), "phone")
+        .when(entity.rlike(r"^[A-Z]{2}\d"), "iban")
         .otherwise("name")
     )
 
@@ -80,6 +94,7 @@ def _identity(entity: Column) -> Column:
         " ",
         kind,
         F.when(kind.isin("phone", "card"), F.regexp_replace(entity, r"\D", ""))
+        .when(kind == "iban", F.lower(F.replace(entity, F.lit(" "), F.lit(""))))
         .when(kind == "name", F.lower(F.substring_index(entity, " ", -1)))
         .when(kind == "secret", F.lower(_rest(entity, _secret_start(entity))))
         .otherwise(F.lower(entity)),
@@ -91,7 +106,7 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _redrawn(text: Column, digest: Column) -> Column:
+def _redrawn(text: Column, digest: Column, letters: str = "aeioubdfgklmnrst") -> Column:
     """``text`` with a new digit for each digit and a new letter of the same case for each letter.
 
     Signs are counted from the end and only letters and digits count, so separators and a country code don't matter.
@@ -100,7 +115,7 @@ def _redrawn(text: Column, digest: Column) -> Column:
     def sign(old: Column, place: Column) -> Column:
         left = F.length(F.regexp_replace(F.substr(text, place + 1), r"[^\p{L}\p{N}]", ""))
         drawn = F.substr(digest, F.pmod(left, F.lit(64)) + 1, F.lit(1))
-        letter = F.translate(drawn, "0123456789abcdef", "aeioubdfgklmnrst")
+        letter = F.translate(drawn, "0123456789abcdef", letters)
         return (
             F.when(old.rlike(r"\p{N}"), F.translate(drawn, "abcdef", "350716"))
             .when(old.rlike(r"\p{Lu}"), F.upper(letter))
@@ -137,15 +152,27 @@ def _surrogate(entity: Column, attempt: Column, key: str) -> Column:
     def drawn(digest: Column) -> Column:
         kind = _kind(entity)
         octets = [F.conv(F.substr(digest, F.lit(i), F.lit(2)), 16, 10) for i in (1, 3, 5, 7)]
-        code, end = F.regexp_extract(entity, r"^\+\d{1,3}(?=\D)", 0), F.substring_index(entity, ".", -1)
+        code, end = F.regexp_extract(entity, r"^(?:\+\d{1,3}(?=\D)|0|[A-Z]{2}(?=\d))", 0), F.substring_index(entity, ".", -1)
         words = F.split(entity, " ")
-        others = F.transform(F.slice(words, 1, F.size(words) - 1), lambda w: F.coalesce(given[w], w))
+        kept = rf"^(?:(?:{'|'.join(TITLES)})\.?|{'|'.join(PARTICLES)})$"
+        others = F.transform(
+            F.slice(words, 1, F.size(words) - 1),
+            lambda w: F.coalesce(
+                given[w],
+                F.when(w.rlike(kept), w)
+                .when(w.endswith("."), _redrawn(w, digest))
+                .otherwise(_surname(w, F.sha2(F.concat_ws("\x1f", F.lit(key), F.lit("name"), F.lower(w)), 256), F.lit(0))),
+            ),
+        )
+        # Short forms can run out of surrogates too; later attempts write all eight groups.
+        groups = F.regexp_replace(F.substr(digest, F.lit(1), F.lit(32)), r"(.{4})(?!$)", "$1:")
         # Very short addresses can run out of surrogates; later attempts are longer.
         longer = F.when(attempt > 2, F.translate(F.substr(digest, F.lit(1), attempt), "0123456789", "ghijklmnop")).otherwise("")
         return (
             F.when(kind == "email", F.concat(longer, _redrawn(F.substr(entity, F.lit(1), F.length(entity) - F.length(end)), digest), end))
             .when(kind == "ip", F.concat_ws(".", *octets))
-            .when(kind == "phone", F.concat(code, _redrawn(_rest(entity, code), digest)))
+            .when(kind == "ip6", F.when(attempt > 2, groups).otherwise(_redrawn(entity, digest, "abcdefabcdefabcd")))
+            .when(kind.isin("phone", "iban"), F.concat(code, _redrawn(_rest(entity, code), digest)))
             .when(kind == "name", F.concat_ws(" ", others, _surname(F.element_at(words, -1), digest, attempt)))
             .when(kind == "secret", F.concat(_secret_start(entity), _redrawn(_rest(entity, _secret_start(entity)), digest)))
             .otherwise(_redrawn(entity, digest))
@@ -159,7 +186,7 @@ def _redraws(entities: DataFrame, key: str) -> DataFrame:
     known = saved(entities.groupBy(_identity(F.col("entity")).alias("identity")).agg(F.min("entity").alias("entity")), "entities")
     state = known.withColumn("attempt", F.lit(0))
     while True:
-        drawn = saved(state.withColumn("taken", _identity(_surrogate(F.col("entity"), F.col("attempt"), key))), "surrogates")
+        drawn = saved(state.withColumn("taken", _with(_surrogate(F.col("entity"), F.col("attempt"), key), _identity)), "surrogates")
         shared = drawn.groupBy("taken").agg(F.min("identity").alias("owner"), F.count("*").alias("n")).where("n > 1")
         late = drawn.join(shared, "taken").where("identity <> owner").select("identity")
         real = drawn.join(known.select(F.col("identity").alias("taken")), "taken", "left_semi").select("identity")

@@ -272,6 +272,21 @@ def test_surrogates_hide_entities_and_keep_identity(spark):
     assert found[4].text == texts[3][1] and all(found[i].text == t for i, t in ODD[:5])
 
 
+def test_common_spellings_of_personal_data_are_replaced(spark):
+    # Made-up or documentation values.
+    private = ["555-123-4567", "030 1234567", "01 23 45 67 89", "2001:db8::8a2e:370:7334", "2001:db8:0:0:1:0:0:1", "DE89370400440532013000"]
+    private += ["GB29 NWBK 6016 1331 9268 19", "3782 822463 10005", "John Fitzgerald Kennedy", "John F. Kennedy", "Mr. Ludwig van Beethoven"]
+    plain = ["at 12:30:45 on 2024-01-15", "std::vector and a[::2]", "1.234.567 of 100 200 300", "Version 10.2.1"]
+    found = pii.replace_personal_data(docs(spark, [(i, f"see {t}, then") for i, t in enumerate(private + plain)]), "key")
+    texts = {r.doc_id: (r.text, r.entities) for r in found.collect()}
+    for i, old in enumerate(private):
+        new, entities = texts[i]
+        shape = re.sub(r"\d", "0", new) if old[0].isdigit() and ":" not in old else None
+        assert entities == 1 and shape in (None, re.sub(r"\d", "0", f"see {old}, then")), (old, new)
+        assert not set(re.findall(r"\w{5,}", old)) & set(re.findall(r"\w{5,}", new)), (old, new)
+    assert [texts[len(private) + i] for i in range(len(plain))] == [(f"see {t}, then", 0) for t in plain]
+
+
 def test_distinct_entities_keep_distinct_surrogates(spark):
     addresses = [f"{a}@{b}.co" for a in "abcdefghijkl" for b in "mnopqrstuvwx"]
     found = pii.replace_personal_data(docs(spark, list(enumerate(addresses))), "key")
