@@ -164,19 +164,19 @@ def _sampled_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Fit the model on a bounded sample of ``labelled`` (text, lang).
 
-    The sample takes about ``sample_rows`` texts, shared equally among the
-    languages and chosen by a hash of the text; rows without a language or a
+    The sample takes about ``sample_rows`` distinct texts, shared equally among
+    the languages and chosen by a hash of the text; rows without a language or a
     letter are left out.  The fit itself is one task over that bounded sample.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
-    sizes = {r["lang"]: r["count"] for r in labelled.where(F.col("lang").isNotNull()).groupBy("lang").count().collect()}
+    sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").agg(F.approx_count_distinct("text").alias("count")).collect()}
     if not sizes:
         return LanguageModel((), np.zeros((0, BUCKETS)), np.zeros(BUCKETS), np.zeros(1), np.zeros(1))
     share = F.lit(0.0)
     for lang, rows in sizes.items():
         share = F.when(F.col("lang") == lang, min(1.0, sample_rows / len(sizes) / rows)).otherwise(share)
     drawn = F.pmod(F.xxhash64(F.lit("language sample"), "text"), F.lit(1 << 30)) < share * (1 << 30)
-    counted = usable.where(drawn).mapInPandas(_sampled_counts, "lang string, grams double, weights binary")
+    counted = usable.where(drawn).dropDuplicates().mapInPandas(_sampled_counts, "lang string, grams double, weights binary")
     parts = counted.groupBy().applyInPandas(_fit, "part string, lang string, numbers binary").collect()
     numbers = {r["part"]: np.frombuffer(r["numbers"], np.float32) for r in parts if r["part"] != "centroid"}
     centroids = sorted((r["lang"], bytes(r["numbers"])) for r in parts if r["part"] == "centroid")

@@ -235,6 +235,20 @@ def test_language_is_found_and_strange_text_rejected(spark, spoken):
     assert {r.language.lang_pred for r in empty.collect()} == {"und"}
 
 
+def test_copies_of_a_text_count_once_in_the_sample(spark, spoken, monkeypatch):
+    copies = spark.range(4000).selectExpr("id + 1000 as doc_id", "'abcde edcba' as text", "'xx' as lang")
+    sizes = spark.sparkContext.accumulator(0)
+    fit = language_id._fit
+
+    def counted(sample):
+        sizes.add(len(sample))
+        return fit(sample)
+
+    monkeypatch.setattr(language_id, "_fit", counted)
+    language_id.train(spoken.unionByName(copies))
+    assert 150 <= sizes.value <= 161
+
+
 def test_unseen_language_in_the_same_script_is_rejected(spark):
     # Made-up languages: each has its own syllables and shares a third of its words with the others.
     own = {lang: words(lang, 150, "abcdefghijklmnop") for lang in ("xx", "yy", "zz", "shared")}
