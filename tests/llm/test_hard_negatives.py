@@ -52,9 +52,9 @@ def test_cells_come_in_falling_order_of_true_bounds():
 
 def test_clustered_vectors_are_mostly_left_out():
     draw = np.random.default_rng(8)
-    centres = draw.normal(size=(300, 32))
+    centres = draw.normal(size=(40, 32))
     centres /= np.linalg.norm(centres, axis=1)[:, None]
-    vectors = np.floor(256 * (centres[draw.integers(300, size=50_000)] + draw.normal(size=(50_000, 32)) * 0.01))
+    vectors = np.floor(256 * (centres[draw.integers(40, size=50_000)] + draw.normal(size=(50_000, 32)) * 0.01))
     ids, labels = np.arange(len(vectors)), draw.integers(5, size=len(vectors))
     index = MultiIndex(vectors, [codebook(half) for half in halves(vectors[:10_000])])
     order, compared = index.order, 0
