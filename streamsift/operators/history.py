@@ -49,3 +49,26 @@ def with_running_sums(rows: DataFrame, keys: list[str], order: list[str], values
     return inner.join(before, [*keys, "bucket"]).select(
         *rows.columns, *[(F.col(f"before_{v}") + F.col(f"inner_{v}")).alias(f"running_{v}") for v in values]
     )
+
+
+def as_of(rows: DataFrame, facts: DataFrame, keys: list[str], time: str, values: list[str], span: int) -> DataFrame:
+    """``rows`` with ``values`` as they stood: each from the newest of ``facts`` that has it and isn't later.
+
+    Both tables have ``keys`` and ``time``, a whole number.  A row whose key is
+    null, or has no fact yet, gets nulls.  Time is cut into spans of length
+    ``span``.  Rows are looked up among the facts of their own span, and spans
+    pass on one row each, so a key with very many rows or facts is spread over
+    many tasks, and neither side is broadcast.
+    """
+    asked = rows.select(*keys, time, F.struct("*").alias("row"))
+    marks = facts.select(*keys, time, *values).unionByName(asked, allowMissingColumns=True)
+    cut = marks.withColumn("span", F.floor(F.col(time) / span))
+    until = Window.partitionBy(*keys, "span").orderBy(time, F.col("row").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    inside = cut.select("*", *[F.last(v, ignorenulls=True).over(until).alias(f"inside_{v}") for v in values]).where("row is not null")
+    newest = [F.max_by(v, F.when(F.col(v).isNotNull(), F.col(time))).alias(v) for v in values]
+    earlier = Window.partitionBy(*keys).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = cut.groupBy(*keys, "span").agg(*newest).select(
+        *[F.col(k).alias(f"of_{k}") for k in [*keys, "span"]], *[F.last(v, ignorenulls=True).over(earlier).alias(f"before_{v}") for v in values]
+    )
+    same = [F.col(k).eqNullSafe(F.col(f"of_{k}")) for k in [*keys, "span"]]
+    return inside.join(spans, same).select("row.*", *[F.coalesce(f"inside_{v}", f"before_{v}").alias(v) for v in values])

@@ -11,8 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamsift.functions.cells import int32_from_bytes
 from streamsift.functions.text import utf8_text
 from streamsift.operators import cells as cellops
+from streamsift.operators.history import as_of
+
+HOUR_MS = 3_600_000
 
 
 def keyed(messages: DataFrame) -> DataFrame:
@@ -45,3 +49,29 @@ def joined_counters(messages: DataFrame, cells: DataFrame, table: str, columns:
     return out.select(
         "partition", "offset", "product_id", F.coalesce("found", F.lit(False)).alias("found"), *columns.keys()
     )
+
+
+def counters_as_of(messages: DataFrame, cells: DataFrame, table: str, family: str, columns: dict[str, str]) -> DataFrame:
+    """Each message with its row's integer cells as they stood at the message's time.
+
+    ``columns`` names the qualifier of each counter.  A counter's valid cell
+    has the highest version, in epoch milliseconds, that isn't after the
+    message; later versions never matter.  Returns ``<counter>_version`` and
+    ``<counter>_num``, null without a valid cell, and whether there is any.
+    A valid cell of under 4 bytes has a version but no number.
+    """
+    cell = F.struct("version", int32_from_bytes("value").alias("num"))
+    facts = cells.where((F.col("table_name") == table) & (F.col("family") == family)).select(
+        F.col("row_key").alias("product_id"),
+        F.col("version").alias("moment"),
+        *[F.when(F.col("qualifier") == qualifier, cell).alias(name) for name, qualifier in columns.items()],
+    )
+    asked = messages.select("partition", "offset", utf8_text("msg_key").alias("product_id"), F.unix_millis("msg_ts").alias("moment"))
+    found = as_of(asked, facts, ["product_id"], "moment", list(columns), HOUR_MS)
+    return found.select(
+        "partition",
+        "offset",
+        "product_id",
+        F.coalesce(*columns).isNotNull().alias("found"),
+        *[F.col(f"{name}.{part}").alias(f"{name}_{part}") for name in columns for part in ("version", "num")],
+    )

@@ -168,7 +168,7 @@ def run_traffic_totals(spark: SparkSession, source: str, out: str, file_glob: st
     return _complete(tr.per_source_totals(reader.parquet(source)), out).select("srcip", "flows", "downflow", "upflow")
 
 
-def _profiles_table(samples: DataFrame, path: str) -> DataFrame:
+def profiles_table(samples: DataFrame, path: str) -> DataFrame:
     """Train the language profiles once, before the stream starts."""
     lang_ops.profiles_from_samples(samples, folds=None).write.mode("ignore").parquet(path)
     return samples.sparkSession.read.parquet(path)
@@ -178,7 +178,7 @@ def run_language_counts(
     spark: SparkSession, source: str | DataFrame, out: str, samples: DataFrame, file_glob: str | None = None
 ) -> DataFrame:
     """Running count of detected languages over accepted articles."""
-    profiles = _profiles_table(samples, f"{out}/profiles")
+    profiles = profiles_table(samples, f"{out}/profiles")
     landing = Landing(f"{out}/landed")
     landing.prepare(spark)
     languages = Landing(f"{out}/languages", "lang string")
@@ -339,7 +339,7 @@ def run_article_ingest(
     partition.  A later batch's revision wins; within a batch the highest
     (offset, partition) wins.  Returns the store after the last batch.
     """
-    profiles = _profiles_table(samples, f"{out}/profiles")
+    profiles = profiles_table(samples, f"{out}/profiles")
     lang_ops.require_language(profiles, target)
     keyed = stores.KeyedStore(f"{out}/store")
     keyed.create(store.select(*stores.DOC_COLUMNS), "offset bigint, partition int")
