@@ -58,3 +58,34 @@ def is_json_object(text: Column | str) -> Column:
     alone = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
     closed = F.json_object_keys(F.concat(F.lit('{"v":'), t, F.lit("}"))) == F.array(F.lit("v"))
     return F.coalesce(F.json_object_keys(t).isNotNull() & strict & alone & closed, F.lit(False))
+
+
+# A private-use character before each number that is kept as written.
+NUMBER_MARK = "\ue000"
+_UP_TO_A_NUMBER = r'\G((?:[^"0-9\-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+\-]*+)'
+
+
+def marked_numbers(text: Column | str) -> Column:
+    """JSON text with every number as a string of its digits after ``NUMBER_MARK``.
+
+    The parser renders numbers anew, such as 1e3 as 1000.0.  As strings they
+    pass through it unchanged, and ``as_written`` turns them back.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    return F.regexp_replace(t, F.lit(_UP_TO_A_NUMBER), F.lit(f'$1"{NUMBER_MARK}$2"'))
+
+
+def numbers_as_written(text: Column | str) -> Column:
+    """JSON text to parse in place of ``text``, so that ``as_written`` finds its numbers unchanged.
+
+    Integers without a sign before a zero need no mark, since the parser keeps them.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    return F.when(t.rlike("[0-9][.eE]|-0"), marked_numbers(t)).otherwise(t)
+
+
+def as_written(value: Column | str) -> Column:
+    """A parsed string, or the JSON text of an array or object, with its numbers as they were written."""
+    v = F.col(value) if isinstance(value, str) else value
+    plain = F.regexp_replace(v, F.lit(f'^{NUMBER_MARK}|"{NUMBER_MARK}([^"]*+)"'), F.lit("$1"))
+    return F.when(v.contains(NUMBER_MARK), plain).otherwise(v)

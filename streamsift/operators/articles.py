@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamsift.functions.text import STRICT_JSON, is_json_object, utf16_units, utf8_text
+from streamsift.functions.text import STRICT_JSON, as_written, is_json_object, numbers_as_written, utf16_units, utf8_text
 from streamsift.functions.times import format_epoch_millis, is_epoch_millis_text
 
 ARTICLE_TOPIC = "article-records"
@@ -28,11 +28,11 @@ _ARTICLE_SCHEMA = T.StructType(
 )
 
 
-def classify(messages: DataFrame) -> DataFrame:
+def classify(messages: DataFrame, *more: str) -> DataFrame:
     """Parse article payloads and attach the first failing reason (null if accepted).
 
     Output keeps the message position and time, the decoded payload text,
-    the article fields, ``timestamp_ms`` and ``reason``.
+    the article fields, ``timestamp_ms`` and ``reason``, and the columns ``more``.
     """
     text = utf8_text("payload")
     parsed = messages.select(
@@ -41,18 +41,20 @@ def classify(messages: DataFrame) -> DataFrame:
         "offset",
         "msg_ts",
         text.alias("payload_text"),
+        *more,
     ).select(
         "*",
         F.from_json(
-            "payload_text", _ARTICLE_SCHEMA, STRICT_JSON | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+            numbers_as_written("payload_text"), _ARTICLE_SCHEMA, STRICT_JSON | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
         ).alias("a"),
         is_json_object("payload_text").alias("is_object"),
     )
     a = F.col("a")
+    fields = {c: as_written(a[c]) for c in ARTICLE_FIELDS}
     is_object = F.col("is_object") & a.isNotNull() & a[_CORRUPT].isNull()
     reason = (
         F.when(~is_object, F.lit("malformed_json"))
-        .when(~is_epoch_millis_text(a["timestamp"]), F.lit("bad_timestamp"))
+        .when(~is_epoch_millis_text(fields["timestamp"]), F.lit("bad_timestamp"))
         .when(a["content"].isNull(), F.lit("missing_content"))
         .when(a["id"].isNull(), F.lit("missing_id"))
     )
@@ -62,9 +64,10 @@ def classify(messages: DataFrame) -> DataFrame:
         "offset",
         "msg_ts",
         "payload_text",
-        *[a[c].alias(c) for c in ARTICLE_FIELDS],
-        F.when(reason.isNull(), a["timestamp"].cast("bigint")).alias("timestamp_ms"),
+        *[value.alias(c) for c, value in fields.items()],
+        F.when(reason.isNull(), fields["timestamp"].cast("bigint")).alias("timestamp_ms"),
         reason.alias("reason"),
+        *more,
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamsift.functions.text import is_json_object, utf8_text
+from streamsift.functions.text import as_written, is_json_object, numbers_as_written, utf8_text
 from streamsift.operators import cells as cellops
 
 PROFILE_TOPIC = "profile-updates"
@@ -26,10 +26,10 @@ def puts(messages: DataFrame) -> DataFrame:
         "offset",
         utf8_text("msg_key").alias("row_key"),
         is_json_object(text).alias("is_object"),
-        F.from_json(text, ", ".join(f"{c} string" for c in PROFILE_FIELDS)).alias("p"),
+        F.from_json(numbers_as_written(text), ", ".join(f"{c} string" for c in PROFILE_FIELDS)).alias("p"),
     ).where(F.col("row_key").isNotNull() & F.col("is_object"))
     long_form = parsed.select(
-        "row_key", "partition", "offset", *[F.col(f"p.{c}").alias(c) for c in PROFILE_FIELDS]
+        "row_key", "partition", "offset", *[as_written(f"p.{c}").alias(c) for c in PROFILE_FIELDS]
     ).unpivot(["row_key", "partition", "offset"], PROFILE_FIELDS, "qualifier", "value")
     return (
         long_form.where(F.col("value").isNotNull())
