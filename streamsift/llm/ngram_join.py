@@ -39,6 +39,7 @@ MOST_HASHES = 256
 # A block holds about this many classes or n-grams at most.
 BLOCK_CLASSES = 1000
 BLOCK_GRAMS = 1_000_000
+FILTER_BITS = 1 << 25
 _WORD = re.compile(r"[^\W_]+")
 
 
@@ -164,15 +165,33 @@ def _links(members: DataFrame, threshold: float) -> DataFrame:
     return grouped.applyInPandas(verify, "class binary, links bigint, linked binary")
 
 
+def _fetched(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose text_key may be in ``wanted``, found without a shuffle.
+
+    The wanted keys set bits at hashed places, ``FILTER_BITS`` in all, so what is
+    sent to every task has a fixed size.  Some other rows pass too.
+    """
+    place = F.pmod(F.xxhash64("text_key"), F.lit(FILTER_BITS)) + 1
+    bits = wanted.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")
+    )
+    placed = texts.withColumn("place", place).withColumn("bucket", F.bitmap_bucket_number("place"))
+    byte = F.conv(F.hex(F.expr("substring(bits, int(bitmap_bit_position(place) div 8) + 1, 1)")), 16, 10).cast("int")
+    is_set = F.expr("shiftright(byte, int(bitmap_bit_position(place) % 8)) & 1 = 1")
+    return placed.join(F.broadcast(bits), "bucket").withColumn("byte", byte).where(is_set).select(*texts.columns)
+
+
 def near_duplicates(
     docs: DataFrame, threshold: float = THRESHOLD, words: int = WORDS, recall: float = RECALL
 ) -> DataFrame:
-    """One row for every row of ``docs`` (doc_id, text): doc_id, class_id and links.
+    """One row for every row of ``docs`` (doc_id, text): doc_id, class_id, links, text_key and first.
 
     ``links`` is the number of other rows at ``threshold`` or above, copies
     included.  ``class_id`` is the lowest doc_id that the row is connected to
     by links, its own when it has none.  Ids that are null or repeat are
-    rows like any others.
+    rows like any others.  ``text_key`` is a hash of the text, and ``first``
+    marks the rows with the id and text that stand for their group: the
+    lowest, with null ids last.
     """
     bands, rows = bands_and_rows(threshold, recall)
     signed = saved(_signatures(docs, words, bands, rows), "signatures")
@@ -188,7 +207,7 @@ def near_duplicates(
     def packed(texts: pd.Series) -> pd.Series:
         return pd.Series([gram_set(t, words).tobytes() for t in texts], dtype=object)
 
-    texts = docs.select(F.unhex(F.md5("text")).alias("text_key"), "text").join(wanted, "text_key")
+    texts = _fetched(docs.select(F.unhex(F.md5("text")).alias("text_key"), "text"), wanted).join(wanted, "text_key")
     members = texts.dropDuplicates(["class"]).select("class", "neighbourhood", "copies", packed("text").alias("set"))
     links = saved(_links(saved(members, "members"), threshold), "links")
     groups = connected_components(links.select(F.col("class").alias("a"), F.col("linked").alias("b")))
@@ -200,32 +219,37 @@ def near_duplicates(
         .select("class", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "class").alias("component"))
         .where("links > 0")
     )
-    placed = signed.select("doc_id", "class").join(saved(facts, "linked_classes"), "class", "left")
-    lowest = saved(placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("class_id")), "class_ids")
+    placed = signed.select("doc_id", "text_key", "class").join(saved(facts, "linked_classes"), "class", "left")
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    lowest = saved(placed.where("component is not null").groupBy("component").agg(F.min(own).alias("lowest")), "class_ids")
     return placed.join(lowest, "component", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links")
+        "doc_id",
+        F.coalesce("lowest.doc_id", "doc_id").alias("class_id"),
+        F.coalesce("links", F.lit(0)).alias("links"),
+        "text_key",
+        F.coalesce(own == F.col("lowest"), F.lit(True)).alias("first"),
     )
 
 
 def without_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: the one with the lowest doc_id.
 
-    Rows that repeat both id and text count as one document.
+    A row is known by its id and text together, so other texts under the same
+    id stay.  Rows that repeat both count as one document.
     """
     found = saved(near_duplicates(docs, threshold), "near_duplicates").where("links > 0")
-    spare = saved(found.where("doc_id <> class_id").select("doc_id").distinct(), "spare_documents")
-    rows = docs.select(F.struct("*").alias("row"), "doc_id").join(spare, "doc_id", "left_anti")
-    repeated = saved(
-        found.where("doc_id = class_id or doc_id is null").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("again")),
-        "repeated_documents",
-    )
-    if not repeated.isEmpty():
-        same = F.col("doc_id").eqNullSafe(F.col("again"))
-        copies = rows.join(repeated, same, "left_semi").withColumn("class", F.md5(F.lower("row.text")))
-        rows = rows.join(repeated, same, "left_anti").unionByName(copies.dropDuplicates(["doc_id", "class"]).drop("class"))
+    key = ["doc_id", "text_key"]
+    spare = saved(found.where("not first").select(*key).distinct(), "spare_documents")
+    again = saved(found.where("first").groupBy(*key).count().where("count > 1").select(*key), "repeated_documents")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.unhex(F.md5("text")).alias("key"))
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key"))
+    rows = rows.join(spare, same, "left_anti")
+    if not again.isEmpty():
+        copies = rows.join(again, same, "left_semi").dropDuplicates(["id", "key"])
+        rows = rows.join(again, same, "left_anti").unionByName(copies)
     return rows.select("row.*")
 
 
 def document_groups(spark: SparkSession, base: str) -> DataFrame:
     """Every document with the group of near duplicates it belongs to and its number of links."""
-    return near_duplicates(read_table(spark, base, "documents"))
+    return near_duplicates(read_table(spark, base, "documents")).select("doc_id", "class_id", "links")

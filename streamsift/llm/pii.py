@@ -50,7 +50,7 @@ _GIVEN = "|".join(n for names in GIVEN_NAMES for n in names)
 _PARTICLES = rf"(?:(?:{'|'.join(PARTICLES)}) ){{0,2}}"
 _HEX = "[0-9A-Fa-f]{1,4}"
 PATTERNS = {
-    "email": r"(?<![._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
+    "email": r"(?<![._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     "secret": r"(?i:token|secret|password|api_?key)\s{0,3}[=:]\s{0,3}[\"']?[A-Za-z0-9_-]{12,}+",
     "phone": r"(?:(?<!\+)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4})(?!\d)",
     "national phone": r"(?<![.,+-])(?:\d{3}([ .-])\d{3}\1\d{4}|0\d([ .-])\d\d(?:\2\d\d){3}|0\d{2,4}[ /-]\d{3,4}[ -]?\d{3,4})(?![\p{L}\p{N}]|[.,-]\d)",

@@ -22,6 +22,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import filterfalse
 
 import numpy as np
 import pandas as pd
@@ -90,7 +91,10 @@ class TextEncoder:
         words = [[""] if w else t.split(" ") for t, w in zip(texts, whole, strict=True)]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        self._learn([w for w in set().union(*words).difference(self.known) if _firm(w)])
+        new: set[str] = set()
+        for own in words:
+            new.update(filterfalse(self.known.__contains__, own))
+        self._learn([w for w in new if _firm(w)])
         known = self.known.__getitem__
         ends = [i.tobytes() for i in self._ids([e for w in words for e in (w[0], " " + w[-1])])]
         out = []

@@ -53,7 +53,7 @@ SECOND_PERSON = frozenset(
 # Signs that stand in for letters, and the letters they stand for.
 LOOK_ALIKES = str.maketrans({"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"})
 _WORD = re.compile(r"[^\W\d_]+")
-_HIDDEN = re.compile(r"[^\W\d_]+[0134579@$!*]+[^\W\d_]+")
+_HIDDEN = re.compile(r"(?<![^\W\d_])[^\W\d_]++[0134579@$!*]+[^\W\d_]+")
 NEAR = 5
 
 
