@@ -8,9 +8,20 @@ from pyspark.sql import functions as F
 from streamsift.session import saved
 
 
-def _lowest(edges: DataFrame) -> DataFrame:
-    """Each node's lowest neighbour, or itself, from edges in both directions."""
-    return edges.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+# The edges of one node are spread over up to this many groups.
+PARTS = 64
+
+
+def _with_lowest(edges: DataFrame) -> DataFrame:
+    """``edges`` with ``low``: the lowest of node a and its neighbours b.
+
+    Only the lowest neighbour of each part of a node's edges is aggregated, and
+    it goes back to the parts that exist, so a hub's edges never meet in one task.
+    """
+    placed = edges.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(PARTS)))
+    parts = placed.groupBy("a", "part").agg(F.min("b").alias("low"))
+    lowest = parts.groupBy("a").agg(F.min("low").alias("low"), F.collect_list("part").alias("parts"))
+    return placed.join(lowest.select("a", F.least("a", "low").alias("low"), F.explode("parts").alias("part")), ["a", "part"])
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,8 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each round hangs every node's higher neighbours, then its lower ones, on
     its lowest neighbour, which halves long paths and keeps the number of
-    edges from growing.  It ends when each component is a star.  Neighbours
-    are only aggregated, so a node with very many edges is no hot spot.
+    edges from growing.  It ends when each component is a star.
     Edges with a null end are left out; an edge from a node to itself makes
     a component of one.
     """
@@ -29,9 +39,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before = None
     while True:
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        hung = both.where("b > a").join(_lowest(both), "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        low = _lowest(hung)
-        stars = hung.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b").unionByName(
+        hung = _with_lowest(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        low = _with_lowest(hung)
+        stars = low.select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b").unionByName(
             low.select("a", F.col("low").alias("b"))
         )
         stars = saved(stars.distinct(), "edges")

@@ -12,7 +12,8 @@ entity gets a replacement derived from a secret key:
   top-level domain, title, capitals and script stay, and a given name is
   replaced by one of the same gender.
 * Coreference holds: an entity gets the same surrogate everywhere, however
-  it is written (``+1 (017) 555-7713`` or ``+1 017 555 7713``).
+  it is written (``+1 (017) 555-7713`` or ``+10175557713``), and a surname
+  gets one wherever it stands in a name.
 * Distinctness holds: surrogates that fall together, or on an entity that
   the corpus holds, are drawn again.
 
@@ -24,6 +25,7 @@ but for the number of entities.
 from __future__ import annotations
 
 import hashlib
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +34,7 @@ from pyspark.sql import functions as F
 from streamsift.session import saved
 from streamsift.sources.tables import read_table
 
+KEY_SETTING = "spark.streamsift.surrogateKey"
 # Common given names by gender and script; a name is only replaced by another of its own list.
 GIVEN_NAMES = [
     "James John Robert Michael William David Thomas Peter Paul Daniel Hans Klaus Pierre Jacques Carlos Miguel".split(),
@@ -46,6 +49,15 @@ PARTICLES = "van von der den de del la le du di da".split()
 LATIN = "bar den fel gor hal jan kir lor mon nev pol ral sen tor vel wen".split()
 CYRILLIC = "бар ден фел гор хал жан кир лор мон нев пол рал сен тор вел зен".split()
 
+# Capitalised words that can follow a name without being part of it.
+NOT_NAMES = (
+    "President Chancellor Minister Secretary Senator Governor Mayor Director Manager Professor Doctor Judge "
+    "Monday Tuesday Wednesday Thursday Friday Saturday Sunday "
+    "January February March April May June July August September October November December"
+).split()
+# Calling codes of one or two digits; all others have three.
+CALLING_CODES = "1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]"
+
 _GIVEN = "|".join(n for names in GIVEN_NAMES for n in names)
 _PARTICLES = rf"(?:(?:{'|'.join(PARTICLES)}) ){{0,2}}"
 _HEX = "[0-9A-Fa-f]{1,4}"
@@ -59,8 +71,10 @@ PATTERNS = {
     "iban": r"(?=(?:[A-Z ]*\d){10})[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?![\p{L}\p{N}])",
     "long card": r"(?<![.-])\d{4}[ -]\d{6}[ -]\d{4,5}(?![\p{L}\p{N}])",
     "card": r"(?<![.-])\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?![\p{L}\p{N}])",
-    "name": rf"(?=\p{{Lu}})(?:(?:{'|'.join(TITLES)})\.? (?:(?:{_GIVEN}) )?|(?:{_GIVEN}) )(?:\p{{Lu}}\. )?{_PARTICLES}\p{{Lu}}[\p{{L}}'-]*+(?: {_PARTICLES}\p{{Lu}}[\p{{L}}'-]++){{0,2}}",
+    "name": rf"(?=\p{{Lu}})(?:(?:{'|'.join(TITLES)})\.? (?:(?:{_GIVEN}) )?|(?:{_GIVEN}) )(?:\p{{Lu}}\. )?{_PARTICLES}\p{{Lu}}[\p{{L}}'-]*+(?: (?!(?:{'|'.join(NOT_NAMES)})(?!\p{{L}})){_PARTICLES}\p{{Lu}}[\p{{L}}'-]++){{0,2}}",
 }
+# Words of a name that are neither given names nor surnames.
+_KEPT = rf"^(?:(?:{'|'.join(TITLES)})\.?|{'|'.join(PARTICLES)}|.\.)$"
 # No entity begins inside a word.  Where two types begin at one place, the first in this order wins.
 ENTITY = r"(?<![\p{L}\p{N}])(?:" + "|".join(PATTERNS.values()) + ")"
 
@@ -93,7 +107,7 @@ def _identity(entity: Column) -> Column:
     return F.concat_ws(
         " ",
         kind,
-        F.when(kind.isin("phone", "card"), F.regexp_replace(entity, r"\D", ""))
+        F.when(kind.isin("phone", "card"), F.regexp_replace(entity, r"\(0\)|\D", ""))
         .when(kind == "iban", F.lower(F.replace(entity, F.lit(" "), F.lit(""))))
         .when(kind == "name", F.lower(F.substring_index(entity, " ", -1)))
         .when(kind == "secret", F.lower(_rest(entity, _secret_start(entity))))
@@ -101,6 +115,14 @@ def _identity(entity: Column) -> Column:
     )
 
 
+def _with_surnames(entity: Column) -> Column:
+    """The entity; for people, their name up to each of its surnames, since every surname is replaced on its own."""
+    words = F.split(entity, " ")
+    parts = F.transform(F.sequence(F.lit(2), F.greatest(F.size(words), F.lit(2))), lambda n: F.array_join(F.slice(words, 1, n), " "))
+    surnames = F.filter(parts, lambda p: ~F.substring_index(p, " ", -1).rlike(_KEPT))
+    return F.when(_kind(entity) == "name", surnames).otherwise(F.array(entity))
+
+
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value computed once."""
     return F.transform(F.array(value), use)[0]
@@ -146,22 +168,29 @@ def _given_names(key: str) -> Column:
     return F.create_map(*pairs)
 
 
-def _surrogate(entity: Column, attempt: Column, key: str) -> Column:
+def _digest(key: str, identity: Column, attempt: Column) -> Column:
+    return F.sha2(F.concat_ws("\x1f", F.lit(key), identity, attempt.cast("string")), 256)
+
+
+def _surrogate(entity: Column, attempt_of: Callable[[Column], Column], key: str) -> Column:
+    """The replacement of ``entity``, where ``attempt_of`` gives the number of redraws of an identity."""
     given = _given_names(key)
+    attempt = attempt_of(_identity(entity))
+
+    def surname(word: Column) -> Column:
+        identity = F.concat(F.lit("name "), F.lower(word))
+        return _surname(word, _digest(key, identity, attempt_of(identity)), attempt_of(identity))
 
     def drawn(digest: Column) -> Column:
         kind = _kind(entity)
         octets = [F.conv(F.substr(digest, F.lit(i), F.lit(2)), 16, 10) for i in (1, 3, 5, 7)]
-        code, end = F.regexp_extract(entity, r"^(?:\+\d{1,3}(?=\D)|0|[A-Z]{2}(?=\d))", 0), F.substring_index(entity, ".", -1)
+        code, end = F.regexp_extract(entity, rf"^(?:\+(?:{CALLING_CODES}|\d{{3}})(?: ?\(0\))?|0|[A-Z]{{2}}(?=\d))", 0), F.substring_index(entity, ".", -1)
         words = F.split(entity, " ")
-        kept = rf"^(?:(?:{'|'.join(TITLES)})\.?|{'|'.join(PARTICLES)})$"
         others = F.transform(
             F.slice(words, 1, F.size(words) - 1),
             lambda w: F.coalesce(
                 given[w],
-                F.when(w.rlike(kept), w)
-                .when(w.endswith("."), _redrawn(w, digest))
-                .otherwise(_surname(w, F.sha2(F.concat_ws("\x1f", F.lit(key), F.lit("name"), F.lower(w)), 256), F.lit(0))),
+                F.when(w.rlike(r"^.\.$"), _redrawn(w, digest)).when(w.rlike(_KEPT), w).otherwise(surname(w)),
             ),
         )
         # Short forms can run out of surrogates too; later attempts write all eight groups.
@@ -178,7 +207,7 @@ def _surrogate(entity: Column, attempt: Column, key: str) -> Column:
             .otherwise(_redrawn(entity, digest))
         )
 
-    return _with(F.sha2(F.concat_ws("\x1f", F.lit(key), _identity(entity), attempt.cast("string")), 256), drawn)
+    return _with(_digest(key, _identity(entity), attempt), drawn)
 
 
 def _redraws(entities: DataFrame, key: str) -> DataFrame:
@@ -186,7 +215,7 @@ def _redraws(entities: DataFrame, key: str) -> DataFrame:
     known = saved(entities.groupBy(_identity(F.col("entity")).alias("identity")).agg(F.min("entity").alias("entity")), "entities")
     state = known.withColumn("attempt", F.lit(0))
     while True:
-        drawn = saved(state.withColumn("taken", _with(_surrogate(F.col("entity"), F.col("attempt"), key), _identity)), "surrogates")
+        drawn = saved(state.withColumn("taken", _with(_surrogate(F.col("entity"), lambda _: F.col("attempt"), key), _identity)), "surrogates")
         shared = drawn.groupBy("taken").agg(F.min("identity").alias("owner"), F.count("*").alias("n")).where("n > 1")
         late = drawn.join(shared, "taken").where("identity <> owner").select("identity")
         real = drawn.join(known.select(F.col("identity").alias("taken")), "taken", "left_semi").select("identity")
@@ -201,20 +230,23 @@ def _redraws(entities: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with surrogates in the column ``text`` and a column ``entities``, the number of entities replaced."""
     entities = F.coalesce(F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)), F.array().cast("array<string>"))
-    redraws = saved(_redraws(docs.select(F.explode_outer(entities).alias("entity")).where("entity is not null"), key), "redrawn_surrogates")
+    each = F.flatten(F.transform(entities, _with_surnames))
+    redraws = saved(_redraws(docs.select(F.explode(each).alias("entity")), key), "redrawn_surrogates")
     rows = docs.select(F.struct("*").alias("row"), entities.alias("found"))
     if redraws.isEmpty():
         rows = rows.withColumn("attempts", F.lit(None).cast("map<string,int>"))
     else:
         # Only the few texts that hold such an entity are joined with its attempt.
-        held = docs.select(F.md5(text).alias("text_key"), F.explode_outer(entities).alias("entity")).where("entity is not null")
+        held = docs.select(F.md5(text).alias("text_key"), F.explode(each).alias("entity"))
         held = held.withColumn("identity", _identity(F.col("entity"))).join(redraws, "identity")
         pairs = F.map_from_entries(F.collect_set(F.struct("identity", "attempt")))
         attempts = saved(held.groupBy("text_key").agg(pairs.alias("attempts")), "surrogate_attempts")
         rows = rows.withColumn("text_key", F.md5(F.col("row").getField(text))).join(attempts, "text_key", "left")
-    surrogates = F.transform(
-        "found", lambda e: _surrogate(e, F.coalesce(F.element_at("attempts", _identity(e)), F.lit(0)), key)
-    )
+
+    def attempt_of(identity: Column) -> Column:
+        return F.coalesce(F.element_at("attempts", identity), F.lit(0))
+
+    surrogates = F.transform("found", lambda e: _surrogate(e, attempt_of, key))
     between = F.split(F.col("row").getField(text), ENTITY, -1)
     new = F.array_join(F.zip_with(between, surrogates, lambda b, s: F.concat(b, F.coalesce(s, F.lit("")))), "")
     old = F.col("row").getField(text)
@@ -222,7 +254,16 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     return rows.select(*kept, F.size("found").alias("entities"))
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret in the setting ``KEY_SETTING``; where it is unset, a new one that holds for the session."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        key = secrets.token_hex(16)
+        spark.conf.set(KEY_SETTING, key)
+    return key
+
+
 def document_surrogates(spark: SparkSession, base: str) -> DataFrame:
     """Every document with its personal data replaced, and how many entities it held."""
     docs = read_table(spark, base, "documents").select("doc_id", "text")
-    return replace_personal_data(docs, key="streamsift surrogates")
+    return replace_personal_data(docs, surrogate_key(spark))

@@ -286,6 +286,28 @@ def test_surrogates_hide_entities_and_keep_identity(spark):
     assert found[4].text == texts[3][1] and all(found[i].text == t for i, t in ODD[:5])
 
 
+def test_spellings_of_a_number_and_a_surname_share_a_surrogate(spark):
+    # Made-up people and numbers.
+    numbers = ["+49 151 12345678", "+4915112345678", "+49 (0)151 12345678"]
+    people = ["Anna Smith", "Anna Smith President", "Mr Smith Kennedy", "John Kennedy Smith", "Anna Smith Monday"]
+    found = pii.replace_personal_data(docs(spark, list(enumerate(numbers + people))), "key")
+    new = [r.text for r in found.orderBy("doc_id").collect()]
+    assert all(n.startswith("+49") for n in new[:3]) and new[2].startswith("+49 (0)")
+    digits = {re.sub(r"\(0\)|\D", "", n) for n in new[:3]}
+    assert len(digits) == 1 and "4915112345678" not in digits
+    smith = new[3].split()[1]
+    assert new[4].split()[1:] == [smith, "President"] and new[7].split()[1:] == [smith, "Monday"]
+    kennedy = new[5].split()[2]
+    assert new[5] == f"Mr {smith} {kennedy}" and new[6].split()[1:] == [kennedy, smith] and smith != kennedy
+
+
+def test_hub_with_many_neighbours_is_one_component(spark):
+    edges = [(0, i) for i in range(1, 500)] + [(i, i + 1) for i in range(600, 640)] + [(700, 700)]
+    found = connected_components(spark.createDataFrame(edges, "a int, b int"))
+    want = {i: 0 for i in range(500)} | {i: 600 for i in range(600, 641)} | {700: 700}
+    assert {r.node: r.component for r in found.collect()} == want
+
+
 def test_common_spellings_of_personal_data_are_replaced(spark):
     # Made-up or documentation values.
     private = ["555-123-4567", "030 1234567", "01 23 45 67 89", "2001:db8::8a2e:370:7334", "2001:db8:0:0:1:0:0:1", "DE89370400440532013000"]
