@@ -69,6 +69,25 @@ def totals_sql(flows: DataFrame, lo: int, hi: int, view: str = "traffic_flows")
     return spark.sql(TOTALS_SQL.format(view=view), args={"lo": lo, "hi": hi})
 
 
+TOTALS_FUNCTION_SQL = """
+CREATE OR REPLACE TEMPORARY FUNCTION {fn}(since BIGINT, until BIGINT)
+RETURNS TABLE (srcip STRING, flows BIGINT, downflow BIGINT, upflow BIGINT)
+RETURN SELECT srcip, COUNT(srcip), SUM(downflow), SUM(upflow)
+       FROM {view}
+       WHERE starttime > since AND starttime < until
+       GROUP BY srcip
+"""
+
+
+def register_totals(flows: DataFrame, view: str = "traffic_flows", fn: str = "totals") -> None:
+    """Register ``flows`` as ``view`` and the table function ``fn(since, until)``: per-source totals of that open range.
+
+    Spark puts the function's query in place of the call, so a constant range reaches the scan.
+    """
+    flows.createOrReplaceTempView(view)
+    flows.sparkSession.sql(TOTALS_FUNCTION_SQL.format(fn=fn, view=view))
+
+
 def start_times(flows: DataFrame, lo: int, hi: int) -> DataFrame:
     """Per source, its distinct start times inside (lo, hi), sorted and comma-joined."""
     grouped = in_range(flows, lo, hi).groupBy("srcip").agg(
@@ -248,6 +267,39 @@ def upload_spikes(flows: DataFrame, times: int = 10, least_hours: int = 24) -> D
     return judged.where((F.col("hours") >= least_hours) & (F.col("upload") > times * F.col("usual"))).drop("hours")
 
 
+def spike_destinations(flows: DataFrame) -> DataFrame:
+    """Where the data of each upload spike went, and whether the source had contacted that address before.
+
+    One row for each spike and each destination of its hour.  ``share`` is the
+    destination's part of the spike's upload; ``is_new`` tells that the first
+    contact in the whole log lies in that hour.  Flows are added up by hour
+    before anything is joined.
+    """
+    start = F.col("starttime")
+    hourly = (
+        documents(flows.select("doc_id", "index_name", "srcip", "dstip", "starttime", "upflow"))
+        .where("srcip is not null and starttime is not null")
+        .groupBy("srcip", "dstip", (start - F.pmod(start, F.lit(3600))).alias("hour_start"))
+        .agg(
+            F.count("*").alias("flows"),
+            F.sum(F.coalesce("upflow", F.lit(0))).alias("upload"),
+            F.min("starttime").alias("first_contact"),
+        )
+    )
+    history = hourly.withColumn("first_contact", F.min("first_contact").over(Window.partitionBy("srcip", "dstip")))
+    spikes = upload_spikes(flows).select("srcip", "hour_start", F.col("upload").alias("whole"))
+    return history.join(spikes, ["srcip", "hour_start"]).select(
+        "srcip",
+        "hour_start",
+        "dstip",
+        "flows",
+        "upload",
+        F.try_divide("upload", "whole").alias("share"),
+        "first_contact",
+        (F.col("first_contact") >= F.col("hour_start")).alias("is_new"),
+    )
+
+
 def distinct_sources_approx(flows: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct source addresses per index."""
     return flows.groupBy("index_name").agg(

@@ -146,6 +146,35 @@ def documents_upsert(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{out}/store")
 
 
+# Messages are compared with earlier ones in stretches of this many offsets.
+OFFSETS_AT_ONCE = 100_000
+
+
+def changes(stored: DataFrame, articles: DataFrame, tz: str = "UTC") -> DataFrame:
+    """One row for each field that an accepted article changed in the store, with its old and new value.
+
+    Articles replace their document one by one in the order of (offset,
+    partition), nulls included; a document not stored before counts as null in
+    every field.  Applying the rows in that order to ``stored`` gives the store
+    after all the articles.
+    """
+    row = F.struct(*art.STORE_FIELDS).alias("doc")
+    before = stored.select("doc_id", row, F.lit(-1).cast("bigint").alias("offset"), F.lit(-1).alias("partition"))
+    versions = before.unionByName(docs_with_order(articles, tz).select("doc_id", row, "offset", "partition"))
+    stretch = F.floor(F.col("offset") / OFFSETS_AT_ONCE)
+    compared = with_previous(versions, ["doc_id"], ["offset", "partition"], "doc", stretch).where("offset >= 0")
+    fields = [
+        F.struct(F.lit(f).alias("field"), F.col("previous")[f].alias("old_value"), F.col("doc")[f].alias("new_value"))
+        for f in art.STORE_FIELDS
+    ]
+    return compared.select("partition", "offset", "doc_id", F.inline(F.array(*fields))).where("not old_value <=> new_value")
+
+
+def article_changes(spark: SparkSession, base: str) -> DataFrame:
+    """A change feed, so that other systems can follow the article store without copying it."""
+    return changes(read_table(spark, base, "article_index"), accepted_articles(spark, base))
+
+
 def documents_append(spark: SparkSession, base: str) -> DataFrame:
     """Every accepted message row appended, landed copies included, to a new table."""
     out = run_dir(spark, "documents_append")

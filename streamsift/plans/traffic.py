@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamsift.operators import traffic as tr
-from streamsift.session import run_dir
+from streamsift.session import run_dir, saved
 from streamsift.sources.daily import DailyTable
 from streamsift.sources.tables import read_table
 
@@ -110,6 +110,26 @@ def flow_log_by_day(spark: SparkSession, base: str) -> DataFrame:
     return table.read(spark)
 
 
+def traffic_spike_destinations(spark: SparkSession, base: str) -> DataFrame:
+    """Where the data of each upload spike went."""
+    return tr.spike_destinations(flows(spark, base))
+
+
+def traffic_spike_days(spark: SparkSession, base: str) -> DataFrame:
+    """Every flow of the days on which some source had an upload spike, for a closer look at those days alone."""
+    table = DailyTable(f"{run_dir(spark, 'traffic_spike_days')}/flows")
+    log = flows(spark, base)
+    table.create(tr.documents(log).withColumn("day", tr.filing_day()))
+    spiked = tr.upload_spikes(log).select(tr.start_date("hour_start").alias("day"))
+    return table.load_days(spark, saved(spiked.distinct(), "spike_days"))
+
+
+def traffic_totals_function(spark: SparkSession, base: str) -> DataFrame:
+    """The per-source totals of an hour, called from SQL as a table function."""
+    tr.register_totals(flows(spark, base))
+    return spark.sql("SELECT * FROM totals(:lo, :hi)", args={"lo": HOUR_LO, "hi": HOUR_HI})
+
+
 # Reference SQL (DuckDB, tables registered as views under their own names).
 # Each states what the job of the same subject returns, for tests.
 
@@ -268,6 +288,22 @@ FROM hourly JOIN usual USING (srcip)
 WHERE upload > 10 * usual
 """
 
+SPIKE_DESTINATIONS_SQL = UPLOAD_SPIKES_SQL.replace("SELECT srcip, hour_start, flows, upload, usual", """,
+spikes AS (SELECT srcip, hour_start, upload AS whole""") + """),
+firsts AS (
+    SELECT srcip, dstip, min(starttime) AS first_contact
+    FROM documents WHERE starttime IS NOT NULL GROUP BY ALL
+)
+SELECT d.srcip, hour_start, d.dstip, count(*) AS flows, CAST(sum(coalesce(upflow, 0)) AS BIGINT) AS upload,
+       sum(coalesce(upflow, 0)) / nullif(any_value(whole), 0) AS share,
+       any_value(first_contact) AS first_contact,
+       any_value(first_contact) BETWEEN hour_start AND hour_start + 3599 AS is_new
+FROM documents d
+JOIN spikes s ON d.srcip = s.srcip AND CAST(floor(d.starttime / 3600) * 3600 AS BIGINT) = s.hour_start
+JOIN firsts f ON f.srcip = d.srcip AND f.dstip = d.dstip
+GROUP BY d.srcip, hour_start, d.dstip
+"""
+
 FLOWS_BY_START_DAY_SQL = _FLOW_DOCUMENTS_SQL + """
 SELECT CASE WHEN starttime BETWEEN -62135596800 AND 253402300799
             THEN DATE '1970-01-01' + CAST(floor(starttime / 86400) AS INTEGER)
@@ -276,3 +312,16 @@ SELECT CASE WHEN starttime BETWEEN -62135596800 AND 253402300799
        doc_id, index_name, srcip, dstip, dstport, proto, starttime, endtime, downflow, upflow
 FROM documents
 """
+
+SPIKE_DAY_FLOWS_SQL = FLOWS_BY_START_DAY_SQL.replace("SELECT CASE", """,
+hourly AS (
+    SELECT srcip, floor(starttime / 3600) AS hour, sum(coalesce(upflow, 0)) AS upload
+    FROM documents WHERE srcip IS NOT NULL AND starttime IS NOT NULL GROUP BY ALL
+),
+usual AS (SELECT srcip, median(upload) AS usual FROM hourly GROUP BY srcip HAVING count(*) >= 24)
+SELECT CASE""") + """
+WHERE day IN (
+    SELECT DATE '1970-01-01' + CAST(floor(hour / 24) AS INTEGER)
+    FROM hourly JOIN usual USING (srcip) WHERE upload > 10 * usual
+)
+"""

@@ -32,6 +32,15 @@ class DailyTable:
         """The rows of one day; ``None`` stands for rows without a day."""
         return self.read(spark).where(F.col("day").eqNullSafe(F.lit(day).cast("date")))
 
+    def load_days(self, spark: SparkSession, days: DataFrame) -> DataFrame:
+        """The rows of the days in ``days`` (column day), whose folders alone are read.
+
+        The list holds each day once, and a calendar has few, so it is small enough to send to every task.
+        Spark skips folders only where the list itself is filtered; the filter here passes every date.
+        """
+        wanted = days.where("day >= DATE'0001-01-01'").select("day").distinct()
+        return self.read(spark).join(F.broadcast(wanted), "day", "left_semi")
+
     def rebuild(self, rows: DataFrame, day: dt.date | None) -> None:
         """Replace one day by its rows in ``rows``; the other days stay as they are."""
         own = rows.where(F.col("day").eqNullSafe(F.lit(day).cast("date"))).drop("day")

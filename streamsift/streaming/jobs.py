@@ -288,6 +288,9 @@ def run_lookup(spark: SparkSession, source: str | DataFrame, out: str, cells: Da
     return found.read(spark)
 
 
+CELL_SCHEMA = "table_name string, family string, row_key string, qualifier string, version bigint, value binary"
+
+
 def run_to_cells(spark: SparkSession, source: str | DataFrame, out: str, file_glob: str | None = None, tz: str = "UTC") -> DataFrame:
     """Put accepted articles into the wide-column 'articles' table as they stream in.
 
@@ -299,7 +302,7 @@ def run_to_cells(spark: SparkSession, source: str | DataFrame, out: str, file_gl
     landing = Landing(f"{out}/landed")
     landing.prepare(spark)
     puts_table = BatchTable(table)
-    puts_table.prepare(spark, "row_key string, qualifier string, version bigint, value binary, partition int")
+    puts_table.prepare(spark, f"{CELL_SCHEMA}, partition int")
 
     def each(batch: DataFrame, batch_id: int) -> None:
         accepted = art.accepted(art.classify(landing.land(batch, batch_id)))
@@ -308,11 +311,11 @@ def run_to_cells(spark: SparkSession, source: str | DataFrame, out: str, file_gl
             rows.withColumn("_version", F.col("offset")), "id", art.STORE_FIELDS, ARTICLE_TABLE, ARTICLE_FAMILY,
             "_version", extra=["partition"],
         )
-        puts_table.write(puts.select("row_key", "qualifier", "version", "value", "partition"), batch_id)
+        puts_table.write(puts.select("table_name", "family", "row_key", "qualifier", "version", "value", "partition"), batch_id)
 
     stream = msg.read_stream(spark, source, art.ARTICLE_TOPIC, file_glob=file_glob)
     run_to_end(stream.writeStream.foreachBatch(each), f"{out}/checkpoint")
-    newest = puts_table.read(spark).groupBy("row_key", "qualifier").agg(
+    newest = puts_table.read(spark).groupBy("table_name", "family", "row_key", "qualifier").agg(
         F.max_by(F.col("value"), F.struct("version", "partition")).alias("value")
     )
     return newest.select("row_key", "qualifier", F.col("value").cast("string").alias("value"))
