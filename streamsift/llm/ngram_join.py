@@ -106,6 +106,8 @@ def _candidates(classes: DataFrame) -> DataFrame:
     """class and neighbourhood of every class that shares a band with another."""
     banded = classes.select("class", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
+    shared = saved(shared, "shared_bands")
+    banded = _marked(banded, shared, "band").where("maybe")
     edges = banded.join(shared, "band").select(F.col("class").alias("a"), F.col("low").alias("b")).where("a <> b")
     return connected_components(edges).select(F.col("node").alias("class"), F.col("component").alias("neighbourhood"))
 
@@ -165,20 +167,20 @@ def _links(members: DataFrame, threshold: float) -> DataFrame:
     return grouped.applyInPandas(verify, "class binary, links bigint, linked binary")
 
 
-def _fetched(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of ``texts`` whose text_key may be in ``wanted``, found without a shuffle.
+def _marked(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
+    """``rows`` with ``maybe``: whether the row's key may be in ``wanted``, found without a shuffle.
 
     The wanted keys set bits at hashed places, ``FILTER_BITS`` in all, so what is
-    sent to every task has a fixed size.  Some other rows pass too.
+    sent to every task has a fixed size.  Some other rows are marked too.
     """
-    place = F.pmod(F.xxhash64("text_key"), F.lit(FILTER_BITS)) + 1
+    place = F.pmod(F.xxhash64(*key), F.lit(FILTER_BITS)) + 1
     bits = wanted.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")
     )
-    placed = texts.withColumn("place", place).withColumn("bucket", F.bitmap_bucket_number("place"))
+    placed = rows.withColumn("place", place).withColumn("bucket", F.bitmap_bucket_number("place"))
     byte = F.conv(F.hex(F.expr("substring(bits, int(bitmap_bit_position(place) div 8) + 1, 1)")), 16, 10).cast("int")
-    is_set = F.expr("shiftright(byte, int(bitmap_bit_position(place) % 8)) & 1 = 1")
-    return placed.join(F.broadcast(bits), "bucket").withColumn("byte", byte).where(is_set).select(*texts.columns)
+    is_set = F.expr("coalesce(shiftright(byte, int(bitmap_bit_position(place) % 8)) & 1 = 1, false)")
+    return placed.join(F.broadcast(bits), "bucket", "left").withColumn("byte", byte).select(*rows.columns, is_set.alias("maybe"))
 
 
 def near_duplicates(
@@ -207,7 +209,8 @@ def near_duplicates(
     def packed(texts: pd.Series) -> pd.Series:
         return pd.Series([gram_set(t, words).tobytes() for t in texts], dtype=object)
 
-    texts = _fetched(docs.select(F.unhex(F.md5("text")).alias("text_key"), "text"), wanted).join(wanted, "text_key")
+    texts = _marked(docs.select(F.unhex(F.md5("text")).alias("text_key"), "text"), wanted, "text_key")
+    texts = texts.where("maybe").join(wanted, "text_key")
     members = texts.dropDuplicates(["class"]).select("class", "neighbourhood", "copies", packed("text").alias("set"))
     links = saved(_links(saved(members, "members"), threshold), "links")
     groups = connected_components(links.select(F.col("class").alias("a"), F.col("linked").alias("b")))
@@ -241,13 +244,17 @@ def without_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> Da
     key = ["doc_id", "text_key"]
     spare = saved(found.where("not first").select(*key).distinct(), "spare_documents")
     again = saved(found.where("first").groupBy(*key).count().where("count > 1").select(*key), "repeated_documents")
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.unhex(F.md5("text")).alias("key"))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.unhex(F.md5("text")).alias("text_key"))
+    rows = _marked(rows, spare.unionByName(again), *key)
+    # Only rows that may have to go are shuffled; the others stay where they are.
+    plain = rows.where("not maybe").select("row")
+    rows = rows.where("maybe").select("row", F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
     same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key"))
     rows = rows.join(spare, same, "left_anti")
     if not again.isEmpty():
         copies = rows.join(again, same, "left_semi").dropDuplicates(["id", "key"])
         rows = rows.join(again, same, "left_anti").unionByName(copies)
-    return rows.select("row.*")
+    return plain.unionByName(rows.select("row")).select("row.*")
 
 
 def document_groups(spark: SparkSession, base: str) -> DataFrame:

@@ -34,3 +34,16 @@ def test_other_texts_under_the_id_of_a_duplicate_stay(spark):
             assert len(kept) == 4 and (None, b) in kept and kept.count((3, None)) == 2
         else:
             assert kept == sorted(want, key=str)
+
+
+def test_texts_without_duplicates_are_not_shuffled(spark):
+    words = [F.md5(F.concat_ws("-", F.when(F.col("id") == 399, 398).otherwise(F.col("id")), F.lit(k))) for k in range(8)]
+    docs = spark.range(0, 400, 1, 4).select(F.col("id").alias("doc_id"), F.concat_ws(" ", *words).alias("text"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = ngram_join.without_near_duplicates(docs).select("doc_id", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sorted(i for i, _ in found) == list(range(399))
+    assert len({(i // 100, part) for i, part in found if i < 398}) == 4  # as in the input
