@@ -41,6 +41,8 @@ BLOCK_IDS = 1 << 18
 # Pieces of text whose ids a task remembers; beyond it the task starts afresh.
 REMEMBERED = 1_200_000
 BLOCKS = "part int, block int, first bigint, doc_ids array<bigint>, lengths array<bigint>, checkpoints array<bigint>, bits binary"
+# New words encoded in one text; the tokenizer takes longer for each word of a long text.
+TOGETHER = 50
 _SINGLE_BLANK = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -74,13 +76,13 @@ class TextEncoder:
         return [np.array(e.ids, self.kind) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
-        for start in range(0, len(words), 2000):
-            part = [" " + w for w in words[start : start + 2000]]
+        for start in range(0, len(words), TOGETHER):
+            part = [" " + w for w in words[start : start + TOGETHER]]
             ids = self._ids(["".join(part)])[0]
             ends = np.cumsum([len(w.encode()) for w in part])
             cuts = (np.searchsorted(np.cumsum(self.width[ids]), ends) + 1) * ids.itemsize
             packed, begin = ids.tobytes(), 0
-            for word, cut in zip(words[start : start + 2000], cuts.tolist(), strict=True):
+            for word, cut in zip(words[start : start + TOGETHER], cuts.tolist(), strict=True):
                 self.known[word] = packed[begin:cut]
                 begin = cut
 
