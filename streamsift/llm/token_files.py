@@ -22,14 +22,17 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import filterfalse
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from streamsift.session import run_dir
 from streamsift.sources.tables import read_table
@@ -38,92 +41,121 @@ END = 0
 CODE_BITS = 16
 CHECKPOINT = 256
 BLOCK_IDS = 1 << 18
-# Pieces of text whose ids a task remembers; beyond it the task starts afresh.
-REMEMBERED = 1_200_000
 BLOCKS = "part int, block int, first bigint, doc_ids array<bigint>, lengths array<bigint>, checkpoints array<bigint>, bits binary"
-# New words encoded in one text; the tokenizer takes longer for each word of a long text.
+# Bytes of text whose words are encoded once; a longer text has a share of its own.
+SHARE_BYTES = 1 << 25
+# Words encoded in one text; the tokenizer takes longer for each word of a long text.
 TOGETHER = 50
+# Texts encoded in one call, since the tokenizer's own results take far more memory than the ids.
+AT_ONCE = 500
 _SINGLE_BLANK = re.compile(r"(?<=\S) (?=\S)")
-
-
-def _firm(word: str) -> bool:
-    """Whether the word begins and ends with something other than white space."""
-    return bool(word) and not word[0].isspace() and not word[-1].isspace()
+# Pieces of words between which the byte-level split pattern always cuts: Latin
+# letters and digits, the marks that end a word or line, and whatever else is left.
+_PIECE = re.compile(r"[ \n][A-Za-z0-9À-ÖØ-öø-ÿ]++(?=[!-/:-@\[-`{-~ \n]|\Z)|[!-/:-@\[-`{-~]++(?=[ \n]|\Z)| ?[^ ]+")
+_WORD = re.compile(" [^ ]+")
 
 
 class TextEncoder:
-    """Encodes whole texts and remembers the ids of each word.
+    """Encodes whole texts, and each different word of them once.
 
     The tokenizer's split pattern always cuts between a character and a
     single blank after it, so the ids of a text are those of its words, each
-    with the blank before it, joined.  New words are encoded together and
-    told apart by the number of bytes that each id stands for.  Texts that
-    hold one of the tokenizer's added tokens, such as an end mark, are encoded
-    whole, since these are matched before the text is split.
+    with the blank before it, joined.  Many words differ only in the marks after
+    them, so they are cut further where the pattern always does.  Different
+    pieces are encoded together and told apart by the number of bytes that
+    each id stands for.  Texts that hold one of the tokenizer's added tokens,
+    such as an end mark, are encoded whole, since these are matched before the
+    text is split.
     """
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.added = re.compile("|".join(added) or "(?!)")
+        splitter = self.tokenizer.pre_tokenizer
+        self.piece = _PIECE if isinstance(splitter, ByteLevel) and splitter.use_regex else _WORD
         ids = self.tokenizer.get_vocab()
-        self.kind = "<u2" if max(ids.values()) < 1 << 16 else "<u4"
+        self.kind = np.dtype("<u2" if max(ids.values()) < 1 << 16 else "<u4")
         self.width = np.zeros(max(ids.values()) + 1, np.int64)
         self.width[list(ids.values())] = [len(t) for t in ids]
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, self.kind) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: list[str]) -> None:
-        for start in range(0, len(words), TOGETHER):
-            part = [" " + w for w in words[start : start + TOGETHER]]
-            ids = self._ids(["".join(part)])[0]
-            ends = np.cumsum([len(w.encode()) for w in part])
-            cuts = (np.searchsorted(np.cumsum(self.width[ids]), ends) + 1) * ids.itemsize
-            packed, begin = ids.tobytes(), 0
-            for word, cut in zip(words[start : start + TOGETHER], cuts.tolist(), strict=True):
-                self.known[word] = packed[begin:cut]
-                begin = cut
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The packed ids of each text, without the end id."""
-        texts = [t or "" for t in texts]
-        whole = [bool(self.added.search(t)) for t in texts]
-        words = [[""] if w else t.split(" ") for t, w in zip(texts, whole, strict=True)]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new: set[str] = set()
-        for own in words:
-            new.update(filterfalse(self.known.__contains__, own))
-        self._learn([w for w in new if _firm(w)])
-        known = self.known.__getitem__
-        ends = [i.tobytes() for i in self._ids([e for w in words for e in (w[0], " " + w[-1])])]
-        out = []
-        for text, uncut, own, first, last in zip(texts, whole, words, ends[::2], ends[1::2], strict=True):
-            if uncut:
-                out.append(self._ids([text])[0].tobytes())
-                continue
-            try:
-                if len(own) < 2 or not (_firm(own[0][-1:]) and _firm(own[-1][:1])):
-                    raise KeyError
-                out.append(first + b"".join(map(known, own[1:-1])) + last)
-            except KeyError:  # white space beside a blank, where a cut could change the ids
-                out.append(self._spaced(text))
+
+    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and the number of ids up to the end of each."""
+        ids, sizes = [np.zeros(0, self.kind)], []
+        for start in range(0, len(texts), AT_ONCE):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts[start : start + AT_ONCE], add_special_tokens=False)]
+            ids.append(np.fromiter(chain.from_iterable(found), self.kind))
+            sizes += map(len, found)
+        return np.concatenate(ids), np.cumsum(sizes, dtype=np.int64)
+
+    def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words with a blank before each; none begins or ends with white space."""
+        pieces = self.piece.findall("".join([" " + w for w in words]))
+        new = set(pieces)
+        alone = [p for p in new if p[0] not in " \n"]
+        together = list(new.difference(alone))
+        ids, _ = self._ids(["".join(together[k : k + TOGETHER]) for k in range(0, len(together), TOGETHER)])
+        ends = np.cumsum([len(p.encode()) for p in together], dtype=np.int64)
+        ends = np.searchsorted(np.cumsum(self.width[ids]), ends) + 1
+        others, other_ends = self._ids(alone)
+        coded = self._packed([ids, others], [ends, len(ids) + other_ends])
+        place = dict(zip(chain(together, alone), range(len(new)), strict=True))
+        _, ends, packed = coded.take(pa.array(np.fromiter(map(place.__getitem__, pieces), np.int64, len(pieces)))).buffers()
+        first = np.flatnonzero(np.array([p[0] == " " for p in pieces], bool))
+        ends = np.frombuffer(ends, np.int64)[np.append(first, len(pieces))[1:]] // self.kind.itemsize
+        return np.frombuffer(packed or b"", self.kind)[: ends[-1] if len(ends) else 0], ends
+
+    def _packed(self, ids: list[np.ndarray], ends: list[np.ndarray]) -> pa.Array:
+        """One binary value for each run of ids."""
+        bounds = np.concatenate([[0], *ends]).astype(np.int64) * self.kind.itemsize
+        return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(np.concatenate(ids))])
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The packed ids of each text, without the end id; null texts have none."""
+        texts = pc.fill_null(texts, "")
+        split = pc.split_pattern(texts, " ")
+        bounds = np.append(0, np.cumsum(pc.list_value_length(split).to_numpy(), dtype=np.int64))
+        firsts, lasts = bounds[:-1], bounds[1:] - 1
+        coded = split.flatten().dictionary_encode()
+        places, words = coded.indices.to_numpy(), coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        # White space beside a blank: a cut there could change the ids.
+        firm = np.array([w != "" and w.strip() == w for w in words], bool)
+        cut = firm[places]
+        starts, stops = [words[p] for p in places[firsts]], [words[p] for p in places[lasts]]
+        cut[firsts] = [not w[-1:].isspace() for w in starts]
+        cut[lasts] = [w != "" and not w[0].isspace() for w in stops]
+        regular = np.logical_and.reduceat(cut, firsts) & (lasts > firsts)
+        # A text's first word has no blank before it, and its last may end with white space.
+        inner, inner_ends = self._words([w for w, f in zip(words, firm.tolist(), strict=True) if f])
+        outer, outer_ends = self._ids(starts + [" " + w for w in stops])
+        places = (np.cumsum(firm) - 1)[places]
+        places[firsts] = len(inner_ends) + np.arange(len(starts))
+        places[lasts] = len(inner_ends) + len(starts) + np.arange(len(stops))
+        coded = self._packed([inner, outer], [inner_ends, len(inner) + outer_ends])
+        _, ends, packed = coded.take(pa.array(np.maximum(places, 0))).buffers()
+        packed, cuts = memoryview(packed), np.frombuffer(ends, np.int64)[bounds].tolist()
+        out = [bytes(packed[start:end]) for start, end in pairwise(cuts)]
+        whole = texts.to_pylist()
+        odd = np.flatnonzero(~regular).tolist()
+        for i, ids in zip(odd, self._spaced([whole[i] for i in odd]), strict=True):
+            out[i] = ids
+        for i, text in enumerate(whole):
+            if self.added.search(text):
+                out[i] = self._ids([text])[0].tobytes()
         return out
 
-    def _spaced(self, text: str) -> bytes:
-        own = _SINGLE_BLANK.split(text)
-        if len(own) < 2:
-            return self._ids([text])[0].tobytes()
-        self._learn(list(set(own[1:-1]).difference(self.known)))
-        first, last = (i.tobytes() for i in self._ids([own[0], " " + own[-1]]))
-        return first + b"".join(map(self.known.__getitem__, own[1:-1])) + last
+    def _spaced(self, texts: list[str]) -> list[bytes]:
+        """The packed ids of texts that have white space beside a blank."""
+        cut = [[first, *(" " + w for w in others)] for first, *others in map(_SINGLE_BLANK.split, texts)]
+        words = list(set(chain.from_iterable(cut)))
+        ids, ends = self._ids(words)
+        known = {w: ids[a:b].tobytes() for w, (a, b) in zip(words, pairwise([0, *ends.tolist()]), strict=True)}
+        return [b"".join(map(known.__getitem__, own)) for own in cut]
 
 
 @lru_cache(1)
 def _encoder(vocabulary: str) -> TextEncoder:
-    """One encoder for all tasks of a worker process, so that later tasks find most pieces known."""
+    """One encoder for all tasks of a worker process, so that each reads the vocabulary once."""
     return TextEncoder(vocabulary)
 
 
@@ -195,16 +227,19 @@ class Code:
 def _tokenised(docs: DataFrame, vocabulary: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    @F.pandas_udf("binary")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = _encoder(shared.value)
         end = np.array([END], encoder.kind).tobytes()
         for batch in batches:
-            texts = batch.tolist()
-            yield pd.Series([i + end for k in range(0, len(texts), 64) for i in encoder.encode(texts[k : k + 64])], dtype=object)
-
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), ids("text").alias("ids"))
+            sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy().astype(np.int64)
+            starts = np.unique(np.cumsum(sizes) // SHARE_BYTES, return_index=True)[1].tolist()
+            for start, stop in pairwise([*starts, len(sizes)]):
+                part = batch.slice(start, stop - start)
+                packed = pa.array([i + end for i in encoder.encode(part["text"])], pa.binary())
+                yield pa.RecordBatch.from_arrays([part["doc_id"], packed], ["doc_id", "ids"])
+
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(ids, "doc_id bigint, ids binary")
 
 
 def write_token_files(docs: DataFrame, path: str, vocabulary: str) -> None:

@@ -9,6 +9,7 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -207,6 +208,26 @@ def test_token_files_return_the_library_ids(spark):
         start += len(ids)
 
 
+def library_ids(encoder, texts):
+    return [np.array(encoder.tokenizer.encode(t, add_special_tokens=False).ids, encoder.kind).tobytes() for t in texts]
+
+
+def test_words_that_differ_in_marks_alone_are_encoded_once():
+    encoder, given = token_files.TextEncoder(token_files.vocabulary_file()), []
+    texts = [" ".join(w + mark for w in words(1, 200)) for mark in ("", ",", ".", "!", "?;")]
+    own = encoder._ids
+    encoder._ids = lambda parts: given.extend(parts) or own(parts)
+    assert encoder.encode(pa.array(texts)) == library_ids(encoder, texts)
+    assert sum(map(len, given)) < 1.5 * len(texts[0])
+
+
+def test_cut_words_keep_the_library_ids():
+    encoder, draw = token_files.TextEncoder(token_files.vocabulary_file()), random.Random(8)
+    parts = [" ", " ", " ", "\n", "a", "Bc", "'s", "'", "12", "!", ".", ",", "é", "ß", "×", "ª", "漢字", "\u0301", "—", "_"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(3_000)]
+    assert encoder.encode(pa.array(texts)) == library_ids(encoder, texts)
+
+
 def test_code_is_optimal_and_limited():
     counts = np.array([1, 1, 2, 3, 5, 8, 13, 21, 34])
     assert code_bits(counts, 16) == 1 * 8 + 1 * 8 + 2 * 7 + 3 * 6 + 5 * 5 + 8 * 4 + 13 * 3 + 21 * 2 + 34 * 1
