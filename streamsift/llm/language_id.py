@@ -45,6 +45,8 @@ KNOWN_TAIL = 0.01
 # This share of a left-out language's texts is passed over: some hold passages in another language.
 STRANGE_TAIL = 0.05
 CHUNK = 1 << 20
+# One trigram of a sampled text: buckets count down from the last, so texts sort by these bytes as by their whole vectors.
+WEIGHT = np.dtype([("from_last", ">u2"), ("weight", "<f2")])
 
 
 @lru_cache(1)
@@ -110,13 +112,14 @@ def _clustered(rows: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
     centres = rows[chosen]
     for _ in range(rounds):
         own = (rows @ centres.T).argmax(axis=1)
-        centres = _unit(np.stack([rows[own == c].sum(axis=0) if (own == c).any() else centres[c] for c in range(len(centres))]))
+        sums = [rows.sum(axis=0, where=(own == c)[:, None]) if (own == c).any() else centres[c] for c in range(len(centres))]
+        centres = _unit(np.stack(sums))
     held = np.bincount((rows @ centres.T).argmax(axis=1), minlength=len(centres))
     return centres[held >= LEAST_SHARE * len(rows)]
 
 
 def _floors(rows: np.ndarray, langs: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Text lengths and the cosine below which a text of each length is rejected.
+    """Text lengths and the cosine below which a text of each length is rejected; rows are sorted by language.
 
     Every other text is held out.  It is compared with the centroids of the rest, with and without those of its own language.
     """
@@ -124,9 +127,10 @@ def _floors(rows: np.ndarray, langs: np.ndarray, length: np.ndarray) -> tuple[np
     if not held_out.any():
         return np.zeros(1), np.zeros(1)
     known, strange = np.zeros(len(rows)), np.zeros(len(rows))
-    present = np.unique(langs[~held_out])
-    for lang in present:
-        cosines = (rows @ _clustered(rows[~held_out & (langs == lang)], CENTROIDS).T).max(axis=1)
+    seen = rows[::2]
+    present, starts = np.unique(langs[::2], return_index=True)
+    for lang, start, stop in zip(present, starts, [*starts[1:], len(seen)], strict=True):
+        cosines = (rows @ _clustered(seen[start:stop], CENTROIDS).T).max(axis=1)
         known = np.maximum(known, cosines)
         strange = np.where(langs == lang, strange, np.maximum(strange, cosines))
     known, strange, langs, length = known[held_out], strange[held_out], langs[held_out], length[held_out]
@@ -140,15 +144,33 @@ def _floors(rows: np.ndarray, langs: np.ndarray, length: np.ndarray) -> tuple[np
     return steps, usual * (1 + min(1.0, reached)) / 2
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """The weights of the trigrams that a text holds, a few bytes each."""
+    held = np.flatnonzero(counts)
+    entries = np.zeros(len(held), WEIGHT)
+    entries["from_last"], entries["weight"] = BUCKETS - 1 - held, np.log1p(counts[held])
+    return entries.tobytes()
+
+
 def _fit(sample: pd.DataFrame) -> pd.DataFrame:
-    """The model's parts as rows (part, lang, numbers)."""
+    """The model's parts as rows (part, lang, numbers).
+
+    The sample's vectors are by far the largest thing here, so there is one
+    array of them, changed in place, and its parts are read without a copy.
+    """
     sample = sample.sort_values(["lang", "weights"], ignore_index=True)
-    weights = np.stack([np.frombuffer(b, np.float16) for b in sample["weights"]]).astype(np.float32)
-    idf = (np.log((1 + len(weights)) / (1 + (weights > 0).sum(axis=0))) + 1).astype(np.float32)
-    rows = _unit(weights * idf)
+    rows, texts_with = np.zeros((len(sample), BUCKETS), np.float32), np.zeros(BUCKETS, np.int64)
+    for row, packed in zip(rows, sample["weights"], strict=True):
+        entries = np.frombuffer(packed, WEIGHT)
+        held = BUCKETS - 1 - entries["from_last"].astype(np.int64)
+        row[held] = entries["weight"]
+        texts_with[held] += 1
+    idf = (np.log((1 + len(rows)) / (1 + texts_with)) + 1).astype(np.float32)
+    for start in range(0, len(rows), 256):
+        rows[start : start + 256] = _unit(rows[start : start + 256] * idf)
     parts = [("idf", None, idf.tobytes())]
     for lang, own in sample.groupby("lang").indices.items():
-        parts += [("centroid", lang, c.tobytes()) for c in _clustered(rows[own], CENTROIDS).astype(np.float32)]
+        parts += [("centroid", lang, c.tobytes()) for c in _clustered(rows[own[0] : own[-1] + 1], CENTROIDS).astype(np.float32)]
     steps, floors = _floors(rows, sample["lang"].to_numpy(), np.log2(1 + sample["grams"].to_numpy()))
     parts += [("lengths", None, steps.astype(np.float32).tobytes()), ("floors", None, floors.astype(np.float32).tobytes())]
     return pd.DataFrame(parts, columns=["part", "lang", "numbers"])
@@ -156,9 +178,11 @@ def _fit(sample: pd.DataFrame) -> pd.DataFrame:
 
 def _sampled_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        counts = [trigram_counts(t) for t in batch["text"]]
-        packed = [np.log1p(c).astype(np.float16).tobytes() for c in counts]
-        yield pd.DataFrame({"lang": batch["lang"], "grams": [float(c.sum()) for c in counts], "weights": packed})
+        grams, weights = [], []
+        for counts in map(trigram_counts, batch["text"]):
+            grams.append(float(counts.sum()))
+            weights.append(_packed(counts))
+        yield pd.DataFrame({"lang": batch["lang"], "grams": grams, "weights": weights})
 
 
 def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:

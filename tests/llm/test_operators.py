@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -270,6 +272,19 @@ def test_copies_of_a_text_count_once_in_the_sample(spark, spoken, monkeypatch):
     assert 150 <= sizes.value <= 161
 
 
+def test_language_fit_needs_little_more_memory_than_its_vectors():
+    texts = [" ".join(words(i, 30, "abcdefghijklmnop")) for i in range(1500)]
+    sample = next(language_id._sampled_counts(iter([pd.DataFrame({"lang": "xx", "text": texts})])))
+    assert sample["weights"].map(len).sum() < len(texts) * language_id.BUCKETS / 4
+    tracemalloc.start()
+    try:
+        language_id._fit(sample)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * len(texts) * language_id.BUCKETS * 4
+
+
 def test_unseen_language_in_the_same_script_is_rejected(spark):
     # Made-up languages: each has its own syllables and shares a third of its words with the others.
     own = {lang: words(lang, 150, "abcdefghijklmnop") for lang in ("xx", "yy", "zz", "shared")}
