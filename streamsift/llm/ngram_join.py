@@ -102,14 +102,14 @@ def _signatures(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame
     return docs.select("doc_id", F.unhex(F.md5("text")).alias("text_key"), signature("text").alias("s")).select("doc_id", "text_key", "s.*")
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
-    """class and neighbourhood of every class that shares a band with another."""
+def _candidates(classes: DataFrame, most: int) -> DataFrame:
+    """class and neighbourhood of every class that shares a band with another; the classes have ``most`` bands or fewer."""
     banded = classes.select("class", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
-    shared = saved(shared, "shared_bands")
+    shared = saved(shared, "shared_bands", most)
     banded = _marked(banded, shared, "band").where("maybe")
     edges = banded.join(shared, "band").select(F.col("class").alias("a"), F.col("low").alias("b")).where("a <> b")
-    return connected_components(edges).select(F.col("node").alias("class"), F.col("component").alias("neighbourhood"))
+    return connected_components(edges, most).select(F.col("node").alias("class"), F.col("component").alias("neighbourhood"))
 
 
 def verified_links(sets: list[np.ndarray], copies: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float):
@@ -197,13 +197,14 @@ def near_duplicates(
     """
     bands, rows = bands_and_rows(threshold, recall)
     signed = saved(_signatures(docs, words, bands, rows), "signatures")
+    count = signed.count()
     classes = (
         signed.where("class is not null")
         .groupBy("class")
         .agg(F.count("*").alias("copies"), F.min("text_key").alias("text_key"), F.first("bands").alias("bands"))
     )
-    near = saved(_candidates(classes), "neighbourhoods")
-    wanted = saved(near.join(classes.select("class", "copies", "text_key"), "class"), "candidates")
+    near = saved(_candidates(classes, count * bands), "neighbourhoods", count)
+    wanted = saved(near.join(classes.select("class", "copies", "text_key"), "class"), "candidates", count)
 
     @F.pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:
@@ -213,7 +214,7 @@ def near_duplicates(
     texts = texts.where("maybe").join(wanted, "text_key")
     members = texts.dropDuplicates(["class"]).select("class", "neighbourhood", "copies", packed("text").alias("set"))
     links = saved(_links(saved(members, "members"), threshold), "links")
-    groups = connected_components(links.select(F.col("class").alias("a"), F.col("linked").alias("b")))
+    groups = connected_components(links.select(F.col("class").alias("a"), F.col("linked").alias("b")), links.count())
     counts = links.groupBy("class").agg(F.sum("links").alias("links"))
     facts = (
         classes.select("class", "copies")
@@ -222,9 +223,9 @@ def near_duplicates(
         .select("class", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "class").alias("component"))
         .where("links > 0")
     )
-    placed = signed.select("doc_id", "text_key", "class").join(saved(facts, "linked_classes"), "class", "left")
+    placed = signed.select("doc_id", "text_key", "class").join(saved(facts, "linked_classes", count), "class", "left")
     own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
-    lowest = saved(placed.where("component is not null").groupBy("component").agg(F.min(own).alias("lowest")), "class_ids")
+    lowest = saved(placed.where("component is not null").groupBy("component").agg(F.min(own).alias("lowest")), "class_ids", count)
     return placed.join(lowest, "component", "left").select(
         "doc_id",
         F.coalesce("lowest.doc_id", "doc_id").alias("class_id"),
@@ -240,10 +241,11 @@ def without_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> Da
     A row is known by its id and text together, so other texts under the same
     id stay.  Rows that repeat both count as one document.
     """
-    found = saved(near_duplicates(docs, threshold), "near_duplicates").where("links > 0")
+    count = docs.count()
+    found = saved(near_duplicates(docs, threshold), "near_duplicates", count).where("links > 0")
     key = ["doc_id", "text_key"]
-    spare = saved(found.where("not first").select(*key).distinct(), "spare_documents")
-    again = saved(found.where("first").groupBy(*key).count().where("count > 1").select(*key), "repeated_documents")
+    spare = saved(found.where("not first").select(*key).distinct(), "spare_documents", count)
+    again = saved(found.where("first").groupBy(*key).count().where("count > 1").select(*key), "repeated_documents", count)
     rows = docs.select(F.struct("*").alias("row"), "doc_id", F.unhex(F.md5("text")).alias("text_key"))
     rows = _marked(rows, spare.unionByName(again), *key)
     # Only rows that may have to go are shuffled; the others stay where they are.

@@ -8,6 +8,7 @@ import re
 import tracemalloc
 import zlib
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,7 @@ from streamsift.llm import (
     url_filters,
 )
 from streamsift.llm.components import connected_components
+from streamsift.session import checkpoint_root
 
 DOCS = "doc_id bigint, text string, lang string, source string, row string, language string, topic string"
 LONG = "word " * 30_000
@@ -344,6 +346,25 @@ def test_hub_with_many_neighbours_is_one_component(spark):
     assert {r.node: r.component for r in found.collect()} == want
 
 
+def test_small_tables_of_edges_are_saved_in_few_files(spark):
+    cores = spark.sparkContext.defaultParallelism
+    changed = {"spark.sql.shuffle.partitions": str(5 * cores), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in changed}
+    saved = Path(checkpoint_root(spark).removeprefix("file:"), "streamsift", "edges")
+    old = set(saved.glob("*"))
+    try:
+        for k, v in changed.items():
+            spark.conf.set(k, v)
+        edges = spark.range(2000).selectExpr("2 * id as a", "2 * id + 1 as b")
+        found = connected_components(edges, 2000)
+        assert found.where("component = node - node % 2").count() == found.count() == 4000
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    new = set(saved.glob("*")) - old
+    assert new and all(len(list(folder.glob("part-*"))) <= cores for folder in new)
+
+
 def test_common_spellings_of_personal_data_are_replaced(spark):
     # Made-up or documentation values.
     private = ["555-123-4567", "030 1234567", "01 23 45 67 89", "2001:db8::8a2e:370:7334", "2001:db8:0:0:1:0:0:1", "DE89370400440532013000"]
